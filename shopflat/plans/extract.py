@@ -46,9 +46,12 @@ def carrier_rows(classified: DataFrame) -> DataFrame:
     """One row per valid record and accepted carrier, with the summary columns
     and the record's partition columns. A record with no accepted carrier gives
     no rows."""
-    return (classified.where(F.col("reject_reason").isNull())
-            .select(*summary_columns(), *PARTITION_COLUMNS,
-                    F.inline(F.col("carriers"))))
+    # inline_outer plus a filter on the generated share (never null for a real
+    # carrier) keeps Spark from pushing an inferred "carriers is not empty"
+    # predicate below the generator, which would evaluate the tally twice.
+    return (classified.select(*summary_columns(), *PARTITION_COLUMNS,
+                              F.inline_outer(F.col("carriers")))
+            .where(F.col("carriershare").isNotNull()))
 
 
 def carrier_extract(shops: DataFrame, indicators: DataFrame,

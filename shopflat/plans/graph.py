@@ -18,12 +18,13 @@ from shopflat.session import ensure_checkpoint_dir
 def accepted_flight_edges(classified: DataFrame) -> DataFrame:
     """Distinct directed (from_airport, to_airport) pairs over every non-null
     flight of an accepted itinerary, both codes non-null, as written."""
-    valid = classified.where(F.col("reject_reason").isNull())
+    valid = classified
     pairs = F.arrays_zip(F.col("screened").alias("s"),
                          F.col("responseitineraries").alias("it"))
     flights = F.flatten(F.transform(
         F.filter(pairs, lambda p: p["s"]["verdict"] == ACCEPTED), lambda p: p["it"]["flights"]))
-    edges = (valid.select(F.explode(flights).alias("f"))
+    edges = (valid.select(F.explode_outer(flights).alias("f"))
+             .where(F.col("f").isNotNull())
              .select(F.col("f.departureairportcode").alias("from_airport"),
                      F.col("f.arrivalairportcode").alias("to_airport"))
              .where(F.col("from_airport").isNotNull() & F.col("to_airport").isNotNull()))

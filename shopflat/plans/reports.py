@@ -52,8 +52,8 @@ def request_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFra
 
 def itinerary_screening(classified: DataFrame) -> DataFrame:
     """One row per itinerary of a valid record with its screening verdict."""
-    return (classified.where(F.col("reject_reason").isNull())
-            .select("shopid", *PARTITION_COLUMNS, F.inline("screened")))
+    return (classified.select("shopid", *PARTITION_COLUMNS, F.inline_outer("screened"))
+            .where(F.col("itinerary_pos").isNotNull()))
 
 
 def itinerary_screening_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def itinerary_screening_from_tables(spark: SparkSession, tables_dir: str) -> Dat
 
 def carrier_rank_share(classified: DataFrame) -> DataFrame:
     """Per valid record and accepted carrier: its rank and share."""
-    return (classified.where(F.col("reject_reason").isNull())
-            .select("shopid", *PARTITION_COLUMNS, F.inline("carriers")))
+    return (classified.select("shopid", *PARTITION_COLUMNS, F.inline_outer("carriers"))
+            .where(F.col("carriershare").isNotNull()))
 
 
 def carrier_rank_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,7 +213,7 @@ def heavy_hitter_routes(summary: DataFrame, share: float = 0.01) -> DataFrame:
 def hub_connection_counts(classified: DataFrame) -> DataFrame:
     """Connections (consecutive non-null flights with equal rph) inside
     accepted itineraries, counted per connecting airport."""
-    valid = classified.where(F.col("reject_reason").isNull())
+    valid = classified
     pairs = F.arrays_zip(F.col("screened").alias("s"),
                          F.col("responseitineraries").alias("it"))
     accepted_flights = F.transform(
@@ -227,7 +227,8 @@ def hub_connection_counts(classified: DataFrame) -> DataFrame:
         return F.filter(hubs, lambda a: a.isNotNull())
 
     hubs = F.flatten(F.transform(accepted_flights, connections))
-    return (valid.select(F.explode(hubs).alias("airport"))
+    return (valid.select(F.explode_outer(hubs).alias("airport"))
+            .where(F.col("airport").isNotNull())
             .groupBy("airport").agg(F.count(F.lit(1)).alias("connections")))
 
 
