@@ -35,6 +35,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, name)
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path a file stream can watch for the table: its folder, or, for a
+    table stored as one file beside others, a glob matching only that file."""
+    path = table_path(tables_dir, name)
+    if os.path.isfile(path):
+        return path[:-1] + "[" + path[-1] + "]"
+    return path
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
