@@ -21,32 +21,39 @@ def _itinerary_count(counter: str) -> Column:
     return F.sum(F.when(screened.isNotNull(), F.size(hits))).cast("long")
 
 
-def counter_values(classified: DataFrame) -> DataFrame:
-    """One row with a column per counter (plus NULL_SHOP_ID and VALID_RECORDS)."""
+def counter_values(classified: DataFrame, with_latest_day: bool = False) -> DataFrame:
+    """One row with a column per counter (plus NULL_SHOP_ID and VALID_RECORDS,
+    and LATEST_DAY, the latest partition day as yyyyMMdd, when asked)."""
     aggs = [F.sum(F.when(F.col("carriers").isNotNull(), F.size("carriers"))).cast("long").alias("RECORDS_NUMBER")]
     for rule in REQUEST_RULES:
         aggs.append(F.count_if(F.col("reject_reason") == rule).alias(rule))
     for counter in ITINERARY_COUNTERS:
         aggs.append(_itinerary_count(counter).alias(counter))
     aggs.append(F.count_if(F.col("reject_reason").isNull()).alias("VALID_RECORDS"))
+    if with_latest_day:
+        aggs.append(F.max(F.concat("year", "month", "day")).alias("LATEST_DAY"))
     return classified.agg(*aggs).na.fill(0)
 
 
-def _unpivot(values: DataFrame, names: list[str], label: str, value: str) -> DataFrame:
+def _unpivot(values: DataFrame, names: list[str], label: str, value: str,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias(label),
                               F.col(n).cast("long").alias(value))
                      for i, n in enumerate(names)])
-    return values.select(F.inline(rows))
+    return values.select(*keep, F.inline(rows))
 
 
-def run_audit(classified: DataFrame, run_date: str) -> DataFrame:
+def run_audit(classified: DataFrame, run_date: str | None) -> DataFrame:
     """The 21 counters in declared order with zeros, then NULL_SHOP_ID as
-    position 22 only when some record had no shop id."""
+    position 22 only when some record had no shop id. Without a run date the
+    latest partition day (yyyyMMdd) is used, taken in the same aggregation."""
     names = list(RUN_COUNTERS) + [_NULL_SHOP_ID]
-    audit = _unpivot(counter_values(classified), names, "counter", "value")
+    values = counter_values(classified, with_latest_day=run_date is None)
+    date = F.col("LATEST_DAY") if run_date is None else F.lit(run_date)
+    audit = _unpivot(values.withColumn("run_date", date), names, "counter", "value",
+                     keep=("run_date",))
     audit = audit.where((F.col("counter") != _NULL_SHOP_ID) | (F.col("value") > 0))
-    return audit.select(F.lit(run_date).alias("run_date"), F.col("position").cast("int"),
-                        "counter", "value")
+    return audit.select("run_date", F.col("position").cast("int"), "counter", "value")
 
 
 def reject_counts(classified: DataFrame) -> DataFrame:

@@ -83,13 +83,7 @@ def itinerary_defect_counts_from_tables(spark: SparkSession, tables_dir: str) ->
 def extract_run_audit_from_tables(spark: SparkSession, tables_dir: str,
                                   run_date: str | None = None) -> DataFrame:
     """The run's counters; the run date defaults to the latest partition day."""
-    classified = classified_from_tables(spark, tables_dir)
-    if run_date is None:
-        latest = classified.agg(F.max(F.concat(*PARTITION_COLUMNS)).alias("run_date"))
-        audit = run_audit(classified, "")
-        return (audit.drop("run_date").join(F.broadcast(latest), how="inner")
-                .select("run_date", "position", "counter", "value"))
-    return run_audit(classified, run_date)
+    return run_audit(classified_from_tables(spark, tables_dir), run_date)
 
 
 def extract_text_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
