@@ -55,3 +55,15 @@ def extract_days_to_rerun(job_runs: DataFrame) -> DataFrame:
         F.substring("run_date", 1, 4).alias("year"),
         F.substring("run_date", 5, 2).alias("month"),
         F.substring("run_date", 7, 2).alias("day"))
+
+
+# Reference SQL: run date text read from each landed path.
+LANDED_FILE_DATES_SQL = """
+SELECT file_path,
+       CASE WHEN regexp_matches(file_path, '^.*year=([0-9]+).*month=([0-9]+).*day=([0-9]+)$')
+            THEN regexp_extract(file_path, '^.*year=([0-9]+).*month=([0-9]+).*day=([0-9]+)$', 1)
+              || regexp_extract(file_path, '^.*year=([0-9]+).*month=([0-9]+).*day=([0-9]+)$', 2)
+              || regexp_extract(file_path, '^.*year=([0-9]+).*month=([0-9]+).*day=([0-9]+)$', 3)
+       END AS path_date
+FROM landed_files
+"""

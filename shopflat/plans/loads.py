@@ -91,8 +91,12 @@ def request_load_reconcile(loaded: DataFrame, new_rows: DataFrame) -> DataFrame:
                     F.coalesce(F.col("common_rows"), F.lit(0)).cast("long").alias("common_rows")))
 
 
-__all__ = [
-    "DEFAULT_BATCH_SIZE", "REQUEST_TABLE_COLUMNS", "RESPONSE_TABLE_COLUMNS", "append_jdbc",
-    "loaded_duplicate_rows", "read_jdbc", "request_load_reconcile", "request_rows",
-    "response_rows", "upsert_by_search", "write_table_version",
-]
+
+
+# Reference SQL: request-table rows repeated by retried batches.
+LOADED_DUPLICATE_ROWS_SQL = """
+SELECT shopid, airlinecd, shopdate, paxcount, roboticshoppingind, count(*) AS copies
+FROM request_loaded
+GROUP BY shopid, airlinecd, shopdate, paxcount, roboticshoppingind
+HAVING count(*) >= 2
+"""

@@ -38,3 +38,19 @@ def duplicate_search_ids(shops: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("versions"),
         F.count_distinct(F.struct(*PARTITION_COLUMNS)).alias("partitions"))
     return per_id.where(F.col("records") >= 2)
+
+
+# Reference SQL: distinct full records with their number of copies.
+SHOP_RECORD_DEDUPE_SQL = """
+SELECT shopid, year, month, day, copies
+FROM (SELECT *, count(*) AS copies FROM shop_records GROUP BY ALL)
+"""
+
+# Reference SQL: shop ids carried by two or more records.
+DUPLICATE_SEARCH_IDS_SQL = """
+WITH versions AS (
+  SELECT *, count(*) AS copies FROM shop_records WHERE shopid IS NOT NULL GROUP BY ALL)
+SELECT shopid, CAST(sum(copies) AS BIGINT) AS records, count(*) AS versions,
+       count(DISTINCT year || '-' || month || '-' || day) AS partitions
+FROM versions GROUP BY shopid HAVING sum(copies) >= 2
+"""

@@ -279,3 +279,20 @@ def daily_extract_overview(classified: DataFrame, rows_with_partition: DataFrame
             .select(*PARTITION_COLUMNS, "records", "valid_records",
                     F.coalesce("extract_rows", F.lit(0)).alias("extract_rows"),
                     F.coalesce("robot_rows", F.lit(0)).alias("robot_rows")))
+
+
+# Reference SQL: the 20 busiest agency codes per partition day.
+TOP_AGENCIES_SQL = """
+WITH per AS (
+  SELECT year, month, day, request.pospcc AS pospcc, count(*) AS records
+  FROM shop_records GROUP BY year, month, day, request.pospcc),
+totals AS (SELECT year, month, day, sum(records) AS n FROM per GROUP BY year, month, day),
+ranked AS (
+  SELECT per.year, per.month, per.day, per.pospcc, per.records, per.records / totals.n AS share,
+         row_number() OVER (PARTITION BY per.year, per.month, per.day
+                            ORDER BY per.records DESC, per.pospcc) AS position
+  FROM per JOIN totals USING (year, month, day)
+  WHERE per.pospcc IS NOT NULL)
+SELECT year, month, day, CAST(position AS INTEGER) AS position, pospcc, records, share
+FROM ranked WHERE position <= 20
+"""

@@ -92,3 +92,34 @@ def robot_verdict_disagreement(parsed_feed: DataFrame, verdicts: DataFrame) -> D
     both = feed.join(table, "shopid", "full")
     return both.where(~F.col("feed_verdict").eqNullSafe(F.col("table_verdict"))).select(
         "shopid", "feed_verdict", "table_verdict")
+
+
+# Reference SQL: shop ids with two or more distinct verdicts.
+VERDICT_CONFLICTS_SQL = """
+SELECT shopid, list_sort(list(DISTINCT roboticshopindicator)) AS indicators,
+       count(*) AS rows
+FROM robotic_shopping
+WHERE shopid IS NOT NULL AND roboticshopindicator IS NOT NULL
+GROUP BY shopid
+HAVING count(DISTINCT roboticshopindicator) >= 2
+"""
+
+# Reference SQL: verdicts naming no logged search.
+ORPHAN_VERDICTS_SQL = """
+SELECT v.shopid, v.roboticshopindicator, v.year, v.month, v.day
+FROM robotic_shopping v
+WHERE v.shopid IS NULL
+   OR NOT EXISTS (SELECT 1 FROM shop_records s WHERE s.shopid = v.shopid)
+"""
+
+# Reference SQL: logged searches and robot searches per day and channel.
+ROBOT_SHARE_BY_CHANNEL_DAY_SQL = """
+WITH robots AS (
+  SELECT DISTINCT shopid FROM robotic_shopping
+  WHERE shopid IS NOT NULL AND roboticshopindicator = 'Y')
+SELECT s.year, s.month, s.day, s.request.posbookingchannel AS posbookingchannel,
+       count(*) AS records, count(r.shopid) AS robot_records,
+       count(r.shopid) / count(*) AS robot_share
+FROM shop_records s LEFT JOIN robots r ON s.shopid = r.shopid
+GROUP BY s.year, s.month, s.day, s.request.posbookingchannel
+"""

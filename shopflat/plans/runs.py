@@ -39,3 +39,13 @@ def days_to_rerun(job_runs: DataFrame) -> DataFrame:
     return (latest.where(~F.col("status").eqNullSafe("SUCCESS"))
             .select("pipeline", "run_date", F.col("status").alias("last_status"),
                     F.col("run_id").cast("long").alias("last_run_id")))
+
+
+# Reference SQL: days whose latest attempt of a pipeline did not succeed.
+DAYS_TO_RERUN_SQL = """
+SELECT pipeline, run_date, status AS last_status, run_id AS last_run_id
+FROM (SELECT *, row_number() OVER (PARTITION BY pipeline, run_date
+                                   ORDER BY started_at DESC, run_id DESC) AS attempt
+      FROM job_runs)
+WHERE attempt = 1 AND status IS DISTINCT FROM 'SUCCESS'
+"""
