@@ -192,6 +192,13 @@ def robot_verdict_disagreement(spark: SparkSession, tables_dir: str) -> DataFram
                                              read_robotic_shopping(spark, tables_dir))
 
 
+def write_robotic_table(rows: DataFrame, path: str) -> None:
+    """Write verdict rows partitioned by year, month and day, replacing only
+    the partitions present in ``rows``."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*PARTITION_COLUMNS).parquet(path))
+
+
 def robotic_feed_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed verdict lines dated by the year, month and day of their file's folder."""
     lines = parse_indicator_lines(read_table(spark, tables_dir, ROBOTIC_FEED_LINES))
@@ -336,6 +343,17 @@ def days_to_rerun_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
 
 
+def write_restarted_days(rows: DataFrame, out_dir: str, sep: str = "|") -> None:
+    """Replace each restarted day's output folder whole: lines are written
+    under ``run_date=<day>`` with dynamic partition overwrite, which stages
+    the files and swaps each day's folder in at commit, so no partial files
+    of an earlier attempt survive and other days are untouched."""
+    from shopflat.plans.extract import extract_line_column
+    lines = rows.select("run_date", extract_line_column(sep).alias("line"))
+    (lines.repartition("run_date").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").text(out_dir))
+
+
 def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract rows of every day whose last extract attempt did not succeed,
     with that day's run date. The days come from the run history, a handful
