@@ -18,17 +18,32 @@ def _itinerary_count(counter: str) -> Column:
         hits = F.filter(screened, lambda x: x["null_flight"])
     else:
         hits = F.filter(screened, lambda x: x["verdict"] == counter)
-    return F.sum(F.when(screened.isNotNull(), F.size(hits))).cast("long")
+    return F.when(screened.isNotNull(), F.size(hits))
+
+
+def record_counts(classified: DataFrame) -> list[Column]:
+    """Per-record counter inputs: ``n_rows`` (carrier rows the record gives)
+    and one column per itinerary counter. Aggregating these instead of the
+    arrays lets a job keep only these few integers per record."""
+    cols = [F.when(F.col("carriers").isNotNull(), F.size("carriers")).alias("n_rows")]
+    cols += [_itinerary_count(c).alias(f"n_{c}") for c in ITINERARY_COUNTERS]
+    return cols
 
 
 def counter_values(classified: DataFrame, with_latest_day: bool = False) -> DataFrame:
     """One row with a column per counter (plus NULL_SHOP_ID and VALID_RECORDS,
-    and LATEST_DAY, the latest partition day as yyyyMMdd, when asked)."""
-    aggs = [F.sum(F.when(F.col("carriers").isNotNull(), F.size("carriers"))).cast("long").alias("RECORDS_NUMBER")]
+    and LATEST_DAY, the latest partition day as yyyyMMdd, when asked).
+
+    ``classified`` either holds ``screened`` and ``carriers`` or the columns
+    of :func:`record_counts`."""
+    if "n_rows" not in classified.columns:
+        classified = classified.select("reject_reason", "year", "month", "day",
+                                       *record_counts(classified))
+    aggs = [F.sum("n_rows").cast("long").alias("RECORDS_NUMBER")]
     for rule in REQUEST_RULES:
         aggs.append(F.count_if(F.col("reject_reason") == rule).alias(rule))
     for counter in ITINERARY_COUNTERS:
-        aggs.append(_itinerary_count(counter).alias(counter))
+        aggs.append(F.sum(f"n_{counter}").cast("long").alias(counter))
     aggs.append(F.count_if(F.col("reject_reason").isNull()).alias("VALID_RECORDS"))
     if with_latest_day:
         aggs.append(F.max(F.concat("year", "month", "day")).alias("LATEST_DAY"))

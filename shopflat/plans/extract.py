@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from shopflat.functions.text import delimited_line
 from shopflat.operators.indicators import DEFAULT_ROBOTIC_SEP, attach_indicator, parse_indicator_lines
 from shopflat.operators.screening import with_carrier_tally, with_screening
-from shopflat.operators.summary import summary_columns
+from shopflat.operators.summary import SUMMARY_COLUMNS, summary_columns
 from shopflat.operators.validate import classify_requests
 from shopflat.schema import DEFAULT_CHANNELS, DEFAULT_DATE_RANGE_DAYS, EXTRACT_COLUMNS
 from shopflat.sources.tables import (
@@ -129,7 +129,7 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
     Records the run as RUNNING, writes the delimited files, stores the run's
     counters beside them, then records SUCCESS (or FAIL and re-raises).
     """
-    from shopflat.plans.audit import run_audit, write_run_audit
+    from shopflat.plans.audit import record_counts, run_audit, write_run_audit
     from shopflat.plans.runs import record_status
 
     shops = read_shop_records(spark, tables_dir, days)
@@ -137,12 +137,19 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
         run_date = latest_partition_day(shops)
     record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")
     try:
+        # One classification pass: each record is reduced to its summary, its
+        # carrier tally and a few counter inputs, kept for the rows and the audit.
         classified = classified_records(shops, channels, date_range_days)
+        compact = classified.select(
+            *summary_columns(), *PARTITION_COLUMNS, "reject_reason", "carriers",
+            *record_counts(classified)).persist(StorageLevel.MEMORY_AND_DISK)
         indicators = read_indicator_feed(spark, tables_dir, robotic_sep)
-        rows = carrier_extract(shops, indicators, channels, date_range_days) \
-            .persist(StorageLevel.MEMORY_AND_DISK)
+        rows = attach_indicator(
+            compact.select(*SUMMARY_COLUMNS, *PARTITION_COLUMNS, F.inline_outer("carriers"))
+            .where(F.col("carriershare").isNotNull()),
+            indicators.select("shopid", "roboticshopindicator")).select(*EXTRACT_COLUMNS)
         write_extract_files(rows, out_dir, sep, num_files, compress)
-        write_run_audit(run_audit(classified, run_date), out_dir)
+        write_run_audit(run_audit(compact, run_date), out_dir)
         record_status(spark, out_dir, run_date, "extract", tables_dir, "SUCCESS")
         return rows
     except Exception:

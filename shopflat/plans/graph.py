@@ -38,23 +38,34 @@ def airport_reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     ensure_checkpoint_dir(spark)
     hop = edges.where(F.col("from_airport") != F.col("to_airport")) \
         .select(F.col("from_airport").alias("src"), F.col("to_airport").alias("dst")) \
-        .checkpoint()
-    known = hop.withColumn("min_hops", F.lit(1)).checkpoint()
+        .distinct().checkpoint()
+    # Each round's new pairs are checkpointed once; the pairs known so far are
+    # the union of those checkpoints, so no round rewrites earlier results.
+    rounds = [hop.withColumn("min_hops", F.lit(1))]
     frontier = hop
     links = edges.select(F.col("from_airport").alias("a"), F.col("to_airport").alias("b"))
     hops = 1
     while hops < max_rounds:
         hops += 1
+        known = _union(rounds).select("src", "dst")
         step = (frontier.join(links, frontier["dst"] == links["a"])
                 .select(frontier["src"], links["b"].alias("dst"))
                 .where(F.col("src") != F.col("dst")).distinct())
         fresh = step.join(known, ["src", "dst"], "left_anti").checkpoint()
         if fresh.isEmpty():
             break
-        known = known.unionByName(fresh.withColumn("min_hops", F.lit(hops))).checkpoint()
+        rounds.append(fresh.withColumn("min_hops", F.lit(hops)))
         frontier = fresh
-    return known.select(F.col("src").alias("from_airport"), F.col("dst").alias("to_airport"),
-                        F.col("min_hops").cast("int"))
+    return _union(rounds).select(F.col("src").alias("from_airport"),
+                                 F.col("dst").alias("to_airport"),
+                                 F.col("min_hops").cast("int"))
+
+
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
 
 
 def route_graph_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
