@@ -27,6 +27,20 @@ def signed_long(text: Column) -> Column:
     return F.when(text.rlike(_SIGNED_DIGITS), text.try_cast("long"))
 
 
+def epoch_millis_to_instant(text: Column, unsigned: bool = False) -> Column:
+    """The instant of an epoch-millisecond text; null unless it is (optionally
+    signed) ASCII digits naming a time in years 1 to 9999."""
+    millis = signed_long(text)
+    if unsigned:
+        millis = F.when(text.rlike(r"^[0-9]+$"), millis)
+    return F.when(millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS)), F.timestamp_millis(millis))
+
+
+def utc_midnight(date: Column) -> Column:
+    """The instant starting a calendar date in UTC."""
+    return F.timestamp_seconds(F.unix_date(date).cast("long") * SECONDS_PER_DAY)
+
+
 def epoch_millis_to_day(text: Column) -> Column:
     """UTC midnight starting the day of an epoch-millisecond text.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflat.functions.dates import signed_long
+from shopflat.functions.dates import epoch_millis_to_instant
 from shopflat.operators.indicators import parse_indicator_lines
 from shopflat.operators.sampling import sample_per_group
 from shopflat.operators.sessions import gap_sessions
@@ -278,9 +278,9 @@ def rejected_record_sample(spark: SparkSession, tables_dir: str, size: int = 50,
 def pcc_search_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bursts of searches per agency code split by gaps over 30 minutes."""
     shops = read_shop_records(spark, tables_dir, narrow=False)
-    text = F.col("rqsystimestamp")
-    millis = F.when(text.rlike(r"^[0-9]+$"), signed_long(text))
-    rows = shops.select(F.col("request.pospcc").alias("pospcc"), millis.alias("ms")) \
+    instant = epoch_millis_to_instant(F.col("rqsystimestamp"), unsigned=True)
+    rows = shops.select(F.col("request.pospcc").alias("pospcc"),
+                        F.unix_millis(instant).alias("ms")) \
         .where(F.col("pospcc").isNotNull())
     sessions = gap_sessions(rows, "pospcc", F.col("ms"), 30 * 60 * 1000)
     return sessions.select("pospcc",

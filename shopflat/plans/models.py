@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopflat.functions.dates import days_between, signed_long
+from shopflat.functions.dates import days_between, epoch_millis_to_instant, signed_long
 from shopflat.operators.summary import passenger_count_column, summary_columns
 from shopflat.plans.extract import PARTITION_COLUMNS, classified_records
 from shopflat.session import run_dir
@@ -32,7 +32,7 @@ def robot_features(classified: DataFrame) -> DataFrame:
     """Request-summary rows of valid records with model features taken only
     from the record itself (never its id or verdicts)."""
     valid = classified.where(F.col("reject_reason").isNull())
-    request_ms = signed_long(F.col("rqsystimestamp"))
+    request_ts = epoch_millis_to_instant(F.col("rqsystimestamp"))
     pax = passenger_count_column(F.col("request.passenger"))
     return valid.select(
         *summary_columns(), *PARTITION_COLUMNS,
@@ -40,7 +40,7 @@ def robot_features(classified: DataFrame) -> DataFrame:
         pax.cast("double").alias("pax"),
         F.size("responseitineraries").cast("double").alias("itineraries"),
         F.col("is_round_trip").cast("double").alias("round_trip"),
-        F.coalesce(F.hour(F.timestamp_millis(request_ms)), F.lit(-1)).cast("double")
+        F.coalesce(F.hour(request_ts), F.lit(-1)).cast("double")
         .alias("search_hour"),
         F.coalesce(days_between(F.col("out_dep_ts"), F.col("shop_ts")), F.lit(-1))
         .cast("double").alias("lead_days"),
@@ -135,7 +135,7 @@ def pcc_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agency code: searches per day, share of searches in each of four
     six-hour blocks of the day, mean offers returned and mean passengers."""
     shops = read_shop_records(spark, tables_dir)
-    hour = F.hour(F.timestamp_millis(signed_long(F.col("rqsystimestamp"))))
+    hour = F.hour(epoch_millis_to_instant(F.col("rqsystimestamp")))
     rows = shops.where(F.col("request.pospcc").isNotNull()).select(
         F.col("request.pospcc").alias("pospcc"), *PARTITION_COLUMNS,
         F.coalesce(F.size("responseitineraries"), F.lit(0)).alias("offers"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopflat.functions.dates import signed_long
+from shopflat.functions.dates import epoch_millis_to_instant, utc_date, utc_midnight
 from shopflat.operators.indicators import DEFAULT_ROBOTIC_SEP
 from shopflat.operators.validate import classify_requests
 from shopflat.plans.audit import counter_values
@@ -59,7 +59,7 @@ def _await(query) -> None:
 
 def _partition_date(df: DataFrame) -> DataFrame:
     """Add ``partition_ts``: the UTC midnight of the record's partition day."""
-    return df.withColumn("partition_ts", F.to_timestamp(
+    return df.withColumn("partition_ts", utc_midnight(
         F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
                     F.col("day").cast("int"))))
 
@@ -145,10 +145,9 @@ def run_streaming_hourly_channel_counts(spark: SparkSession, shops_path: str,
     windows are written per batch; the final count of a window is its value
     in the latest batch that updated it.
     """
-    text = F.col("request.systemtimestamp")
-    millis = F.when(text.rlike(r"^[0-9]+$"), signed_long(text))
     events = (_partition_date(shop_record_stream(spark, shops_path))
-              .withColumn("t", F.timestamp_millis(millis))
+              .withColumn("t", epoch_millis_to_instant(F.col("request.systemtimestamp"),
+                                                       unsigned=True))
               .where(F.col("t").isNotNull()
                      & (F.col("t") >= F.col("partition_ts") - F.expr("INTERVAL 1 DAY"))
                      & (F.col("t") < F.col("partition_ts") + F.expr("INTERVAL 1 DAY"))))
@@ -197,8 +196,8 @@ def run_streaming_verdict_join(spark: SparkSession, shops_path: str, verdicts_pa
     joined = searches.join(verdicts, F.expr(
         "s_shopid = v_shopid AND v_ts >= s_ts AND v_ts <= s_ts + INTERVAL 1 DAY"))
     out = joined.select(F.col("s_shopid").alias("shopid"),
-                        F.to_date("s_ts").alias("search_date"),
-                        F.to_date("v_ts").alias("verdict_date"), "roboticshopindicator")
+                        utc_date(F.col("s_ts")).alias("search_date"),
+                        utc_date(F.col("v_ts")).alias("verdict_date"), "roboticshopindicator")
     query = (out.writeStream.format("parquet").option("path", f"{out_dir}/rows")
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
