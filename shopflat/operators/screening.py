@@ -54,7 +54,6 @@ def _own_view(itinerary: Column, pos: Column) -> Column:
     return F.struct(
         pos.cast("int").alias("pos"),
         itinerary["itineraryseqnbr"].alias("seq"),
-        flights.alias("f"),
         n.alias("n"),
         F.coalesce(empty, F.lit(False)).alias("empty"),
         own_carrier.alias("own_carrier"),
@@ -62,24 +61,34 @@ def _own_view(itinerary: Column, pos: Column) -> Column:
     )
 
 
-def _cut_view(x: Column) -> Column:
-    """Stage 2: the itinerary's own last rph change and how its run was cut."""
-    f, stop, n = x["f"], x["stop"], x["n"]
-    own_turn = F.array_max(F.transform(f, lambda fl, i: F.when(
-        (i >= 1) & (i < stop)
-        & (text_or_empty(fl["rph"]) != text_or_empty(F.get(f, i - 1)["rph"])), i)))
-    stopper_present = F.get(f, stop).isNotNull()
-    cut = ~x["empty"] & (stop < n)
-    return F.struct(
-        x["pos"].alias("pos"), x["seq"].alias("seq"), f.alias("f"), n.alias("n"),
-        x["empty"].alias("empty"), x["own_carrier"].alias("own_carrier"),
-        F.when(~x["empty"], own_turn).cast("int").alias("own_turn"),
-        (cut & stopper_present).alias("mixed"),
-        (cut & ~stopper_present).alias("null_flight"),
-    )
+def _flights_at(itineraries: Column, pos: Column) -> Column:
+    """The flights of the itinerary at ``pos``, read from the record's own
+    column rather than copied through every stage."""
+    return F.get(itineraries, pos)["flights"]
 
 
-def _walk(views: Column, round_trip: Column) -> Column:
+def _cut_view(itineraries: Column):
+    """Stage 2: the itinerary's own last rph change and how its run was cut."""
+
+    def view(x: Column) -> Column:
+        f, stop, n = _flights_at(itineraries, x["pos"]), x["stop"], x["n"]
+        own_turn = F.array_max(F.transform(f, lambda fl, i: F.when(
+            (i >= 1) & (i < stop)
+            & (text_or_empty(fl["rph"]) != text_or_empty(F.get(f, i - 1)["rph"])), i)))
+        stopper_present = F.get(f, stop).isNotNull()
+        cut = ~x["empty"] & (stop < n)
+        return F.struct(
+            x["pos"].alias("pos"), x["seq"].alias("seq"), n.alias("n"),
+            x["empty"].alias("empty"), x["own_carrier"].alias("own_carrier"),
+            F.when(~x["empty"], own_turn).cast("int").alias("own_turn"),
+            (cut & stopper_present).alias("mixed"),
+            (cut & ~stopper_present).alias("null_flight"),
+        )
+
+    return view
+
+
+def _walk(views: Column, itineraries: Column, round_trip: Column) -> Column:
     """Stage 3: carry the carrier and turnaround index and judge each itinerary."""
     init = F.struct(
         F.lit(None).cast("string").alias("c"),
@@ -90,7 +99,7 @@ def _walk(views: Column, round_trip: Column) -> Column:
     def step(acc: Column, x: Column) -> Column:
         c = F.coalesce(x["own_carrier"], acc["c"])
         t = F.coalesce(x["own_turn"], acc["t"])
-        f, n = x["f"], x["n"]
+        f, n = _flights_at(itineraries, x["pos"]), x["n"]
         first_dep = text_or_empty(F.get(f, 0)["departureairportcode"])
         last_arr = text_or_empty(F.get(f, n - 1)["arrivalairportcode"])
         turn_arr = text_or_empty(F.get(f, t - 1)["arrivalairportcode"])
@@ -127,9 +136,10 @@ def with_screening(classified: DataFrame, itineraries: str = "responseitinerarie
 def _screening_columns(itineraries: str, round_trip: str) -> tuple[Column, Column, Column]:
     """The three stage expressions, built once per process."""
     valid = F.col("reject_reason").isNull()
-    own = F.when(valid, F.transform(F.col(itineraries), _own_view))
-    cut = F.transform(F.col("_own"), _cut_view)
-    return own, cut, _walk(F.col("_cut"), F.col(round_trip))
+    its = F.col(itineraries)
+    own = F.when(valid, F.transform(its, _own_view))
+    cut = F.transform(F.col("_own"), _cut_view(its))
+    return own, cut, _walk(F.col("_cut"), its, F.col(round_trip))
 
 
 def with_carrier_tally(screened: DataFrame) -> DataFrame:

@@ -36,6 +36,9 @@ def airport_reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     edges on one (breadth-first, one join per round)."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    # Edges are read every round; checkpoint them once so their derivation
+    # from the search log runs a single time.
+    edges = edges.checkpoint()
     hop = edges.where(F.col("from_airport") != F.col("to_airport")) \
         .select(F.col("from_airport").alias("src"), F.col("to_airport").alias("dst")) \
         .distinct().checkpoint()
