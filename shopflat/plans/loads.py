@@ -52,7 +52,9 @@ def upsert_by_search(loaded: DataFrame, new_rows: DataFrame) -> DataFrame:
 
     An anti-join against the distinct new shop ids (a hash shuffle, or a
     broadcast when Spark measures them small) then a union; loading the same
-    run twice gives the same table."""
+    run twice gives the same table. The new rows are read twice, so they are
+    staged once (checkpointed to the shared folder) rather than recomputed."""
+    new_rows = new_rows.checkpoint()
     run_ids = new_rows.select("shopid").where(F.col("shopid").isNotNull()).distinct()
     kept = loaded.join(run_ids, "shopid", "left_anti")
     return kept.select(*loaded.columns).unionByName(new_rows.select(*loaded.columns))

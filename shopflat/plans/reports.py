@@ -246,15 +246,22 @@ def carrier_share_trend(offer_share: DataFrame) -> DataFrame:
 
 def carrier_first_offer_wins(rows: DataFrame) -> DataFrame:
     """Per shop date and carrier, searches where the carrier holds the smallest
-    non-null rank (ties all win). The per-search minimum is an aggregate joined
-    back on the search key, so a heavily repeated shop id is split by the
-    skew-join handling rather than landing in one window task."""
-    best = rows.where(F.col("carrierrank").isNotNull()).groupBy("shopid", "shopdate").agg(
-        F.min("carrierrank").alias("best_rank"))
-    winners = (rows.join(best, ["shopid", "shopdate"])
-               .where(F.col("carrierrank") == F.col("best_rank"))
-               .select("shopdate", "airlinecd", "shopid").distinct())
-    return winners.groupBy("shopdate", "airlinecd").agg(F.count(F.lit(1)).alias("wins"))
+    non-null rank (ties all win).
+
+    One pass over the rows: the best rank of each (search, carrier) is
+    aggregated map-side, so a heavily repeated shop id shrinks to one row per
+    carrier before its shuffle; each search then holds one entry per distinct
+    carrier (bounded by the carriers of one response) to pick its winners."""
+    per_carrier = (rows.where(F.col("carrierrank").isNotNull())
+                   .groupBy("shopid", "shopdate", "airlinecd")
+                   .agg(F.min("carrierrank").alias("rank")))
+    per_search = per_carrier.groupBy("shopid", "shopdate").agg(
+        F.collect_list(F.struct("rank", "airlinecd")).alias("offers"))
+    best = F.array_min(F.transform("offers", lambda o: o["rank"]))
+    winners = per_search.select(
+        "shopdate", F.explode(F.filter("offers", lambda o: o["rank"] == best)).alias("w"))
+    return (winners.groupBy("shopdate", F.col("w.airlinecd").alias("airlinecd"))
+            .agg(F.count(F.lit(1)).alias("wins")))
 
 
 def route_top_carriers(rows: DataFrame, top: int = 3) -> DataFrame:
