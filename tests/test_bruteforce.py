@@ -173,3 +173,59 @@ def test_rules_screening_and_tally_match_walk(spark, tables_dir):
     assert got_reasons == want_reasons
     assert got_screen == want_screen
     assert got_tally == want_tally
+
+
+def _text(v):
+    return "" if v is None else v
+
+
+def summary(rec):
+    req = rec["request"]
+    legs = req["origdest"]
+    s = shop_ts(req)
+    pax = sum((p.get("paxquantity") or 0) for p in (req.get("passenger") or []) if p)
+    leg1 = legs[1] if len(legs) > 1 else None
+    return (rec["shopid"], _text(req.get("pospcc")), s.date(),
+            _text(legs[0].get("origairportcode")), _text(legs[0].get("destairportcode")),
+            _text(legs[0].get("departuredatetime"))[:10],
+            _text(leg1.get("departuredatetime"))[:10] if leg1 else "",
+            pax, len(rec["responseitineraries"]))
+
+
+def parsed_feed(lines):
+    smallest = {}
+    for line in lines:
+        fields = [re.sub(r"^\s+|\s+$", "", f) for f in line.split(",")]
+        if len(fields) > 1:
+            shop, ind = fields[0], fields[1]
+            smallest[shop] = min(smallest.get(shop, ind), ind)
+    return smallest
+
+
+def test_extract_rows_and_counters_match_walk(spark, tables_dir):
+    from shopflat.plans.audit import run_audit
+    from shopflat.plans.extract import extract_from_tables
+
+    records = pq.read_table(os.path.join(tables_dir, "shop_records.parquet")).to_pylist()
+    lines = [r["line"] for r in
+             pq.read_table(os.path.join(tables_dir, "robotic_feed_lines.parquet")).to_pylist()]
+    feed = parsed_feed(lines)
+    want_rows, counters = Counter(), Counter()
+    for r in records:
+        why = reason(r)
+        if why is not None:
+            counters[why] += 1
+            continue
+        screened = walk(r)
+        for _, _, _, verdict, null_flight in screened:
+            if verdict != "ACCEPTED":
+                counters[verdict] += 1
+            counters["NULL_FLIGHT"] += int(null_flight)
+        for carrier, rank, share in tally(screened):
+            want_rows[summary(r) + (carrier, rank, share, feed.get(r["shopid"], ""))] += 1
+            counters["RECORDS_NUMBER"] += 1
+    got_rows = Counter(tuple(row) for row in extract_from_tables(spark, tables_dir).collect())
+    assert got_rows == want_rows
+    audit = {row.counter: row.value for row in run_audit(
+        classified_records(read_shop_records(spark, tables_dir)), "x").collect()}
+    assert {k: v for k, v in audit.items() if v} == {k: v for k, v in counters.items() if v}
