@@ -11,7 +11,10 @@ later stages only read struct fields:
 1. ``transform``: what each itinerary says on its own (is it empty, its first
    flight's carrier, where its single-carrier run stops);
 2. ``transform``: its own last ``rph`` change and how it was cut short;
-3. ``aggregate``: carry ``c`` and ``t`` forward and give each itinerary its verdict.
+3. pointer jumping over the own carriers and turns: for each itinerary, the
+   index of the last one that set ``c`` and ``t`` (O(n log n), see
+   :func:`last_present_index`);
+4. ``transform``: give each itinerary its verdict.
 
 Nothing is exploded before the carriers are tallied, so the work per record is
 local to the scan's stage and there is no shuffle.
@@ -88,17 +91,36 @@ def _cut_view(itineraries: Column):
     return view
 
 
-def _walk(views: Column, itineraries: Column, round_trip: Column) -> Column:
-    """Stage 3: carry the carrier and turnaround index and judge each itinerary."""
-    init = F.struct(
-        F.lit(None).cast("string").alias("c"),
-        F.lit(1).alias("t"),
-        F.array().cast(f"array<{SCREENED_ELEMENT}>").alias("out"),
-    )
+def last_present_index(values: Column) -> Column:
+    """For each position of ``values``, the index of the last non-null value at
+    or before it (-1 when there is none).
+
+    Pointer jumping: every position starts at itself (non-null) or its left
+    neighbour, and each round replaces a pointer to a null by that null's own
+    pointer, doubling the distance covered. ``ceil(log2(n + 1))`` rounds
+    resolve an array of ``n``, so the cost is O(n log n) per record, with no
+    accumulator that grows and is copied at every step.
+    """
+    start = F.transform(values, lambda v, i: F.when(v.isNotNull(), i).otherwise(i - 1))
+    rounds = F.sequence(F.lit(1), F.greatest(
+        F.lit(1), F.ceil(F.log2(F.size(values) + 1)).cast("int")))
+
+    def jump(idx: Column, _round: Column) -> Column:
+        return F.transform(idx, lambda p, i: F.when(
+            (p >= 0) & F.get(values, p).isNull(), F.get(idx, p)).otherwise(p))
 
-    def step(acc: Column, x: Column) -> Column:
-        c = F.coalesce(x["own_carrier"], acc["c"])
-        t = F.coalesce(x["own_turn"], acc["t"])
+    return F.aggregate(rounds, start, jump)
+
+
+def _judge(itineraries: Column, round_trip: Column):
+    """Stage 4: the verdict of each itinerary, given the carried carrier and
+    turnaround index found by :func:`last_present_index`."""
+    carriers, turns = F.col("_carrier_own"), F.col("_turn_own")
+    carrier_at, turn_at = F.col("_carrier_at"), F.col("_turn_at")
+
+    def judge(x: Column, i: Column) -> Column:
+        c = F.get(carriers, F.get(carrier_at, i))
+        t = F.coalesce(F.get(turns, F.get(turn_at, i)), F.lit(1))
         f, n = _flights_at(itineraries, x["pos"]), x["n"]
         first_dep = text_or_empty(F.get(f, 0)["departureairportcode"])
         last_arr = text_or_empty(F.get(f, n - 1)["arrivalairportcode"])
@@ -109,13 +131,11 @@ def _walk(views: Column, itineraries: Column, round_trip: Column) -> Column:
                    .when(x["mixed"], F.lit(DIFFERENT_MARKETING_CARRIER))
                    .when(mismatch, F.lit(AIRPORT_MISMATCH))
                    .otherwise(F.lit(ACCEPTED)))
-        judged = F.struct(x["pos"].alias("itinerary_pos"), x["seq"].alias("itineraryseqnbr"),
-                          c.alias("carrier"), verdict.alias("verdict"),
-                          x["null_flight"].alias("null_flight"))
-        return F.struct(c.alias("c"), t.alias("t"),
-                        F.concat(acc["out"], F.array(judged)).alias("out"))
+        return F.struct(x["pos"].alias("itinerary_pos"), x["seq"].alias("itineraryseqnbr"),
+                        c.alias("carrier"), verdict.alias("verdict"),
+                        x["null_flight"].alias("null_flight"))
 
-    return F.aggregate(views, init, step, lambda acc: acc["out"])
+    return judge
 
 
 def with_screening(classified: DataFrame, itineraries: str = "responseitineraries",
@@ -127,19 +147,28 @@ def with_screening(classified: DataFrame, itineraries: str = "responseitinerarie
     DIFFERENT_MARKETING_CARRIER, AIRPORT_MISMATCH or ACCEPTED) and
     ``null_flight`` (a null flight cut the itinerary short; not a rejection).
     """
-    own, cut, walk = _screening_columns(itineraries, round_trip)
-    staged = classified.withColumn("_own", own).withColumn("_cut", cut)
-    return staged.withColumn("screened", walk).drop("_own", "_cut")
+    stages = _screening_columns(itineraries, round_trip)
+    staged = classified
+    for name, column in stages:
+        staged = staged.withColumn(name, column)
+    return staged.drop(*[name for name, _ in stages if name != "screened"])
 
 
 @lru_cache(maxsize=8)
-def _screening_columns(itineraries: str, round_trip: str) -> tuple[Column, Column, Column]:
-    """The three stage expressions, built once per process."""
+def _screening_columns(itineraries: str, round_trip: str) -> tuple[tuple[str, Column], ...]:
+    """The stage expressions, each a separate column so later stages read it
+    as a plain array; built once per process."""
     valid = F.col("reject_reason").isNull()
     its = F.col(itineraries)
-    own = F.when(valid, F.transform(its, _own_view))
-    cut = F.transform(F.col("_own"), _cut_view(its))
-    return own, cut, _walk(F.col("_cut"), its, F.col(round_trip))
+    return (
+        ("_own", F.when(valid, F.transform(its, _own_view))),
+        ("_cut", F.transform(F.col("_own"), _cut_view(its))),
+        ("_carrier_own", F.transform(F.col("_cut"), lambda x: x["own_carrier"])),
+        ("_turn_own", F.transform(F.col("_cut"), lambda x: x["own_turn"])),
+        ("_carrier_at", last_present_index(F.col("_carrier_own"))),
+        ("_turn_at", last_present_index(F.col("_turn_own"))),
+        ("screened", F.transform(F.col("_cut"), _judge(its, F.col(round_trip)))),
+    )
 
 
 def with_carrier_tally(screened: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from shopflat.sources.tables import (
     Day,
     read_shop_records,
     read_table,
+    spread_small_input,
 )
 
 PARTITION_COLUMNS = ("year", "month", "day")
@@ -37,9 +38,12 @@ PARTITION_COLUMNS = ("year", "month", "day")
 
 def classified_records(shops: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS,
                        date_range_days: int = DEFAULT_DATE_RANGE_DAYS) -> DataFrame:
-    """Records with ``reject_reason``, ``screened`` itineraries and ``carriers`` tally."""
+    """Records with ``reject_reason``, ``screened`` itineraries and ``carriers`` tally.
+
+    The per-record work is CPU-bound, so a small input read by fewer tasks
+    than the cluster has cores is spread first."""
     return with_carrier_tally(with_screening(
-        classify_requests(shops, channels, date_range_days)))
+        classify_requests(spread_small_input(shops), channels, date_range_days)))
 
 
 def carrier_rows(classified: DataFrame) -> DataFrame:

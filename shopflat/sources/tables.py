@@ -44,6 +44,17 @@ def stream_path(tables_dir: str, name: str) -> str:
     return path
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer
+    partitions than that (a small table stored as one row group is read by a
+    single task). Large inputs already split into many partitions are left
+    as they are, so this adds a shuffle only where the data is small."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
