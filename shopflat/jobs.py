@@ -103,6 +103,21 @@ def loaded_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.loaded_duplicate_rows(read_table(spark, tables_dir, REQUEST_LOADED))
 
 
+def latest_day(spark: SparkSession, tables_dir: str) -> tuple[str, str, str]:
+    """The latest partition day of the search log (one small aggregate)."""
+    shops = read_shop_records(spark, tables_dir)
+    row = shops.select(F.max(F.struct(
+        F.col("year").try_cast("int"), F.col("month").try_cast("int"),
+        F.col("day").try_cast("int"), "year", "month", "day")).alias("d")).first()["d"]
+    return row["year"], row["month"], row["day"]
+
+
+def extract_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract of the latest partition day only, the job's daily unit:
+    only that day's partitions of the log are read."""
+    return extract_from_tables(spark, tables_dir, days=[latest_day(spark, tables_dir)])
+
+
 # --- the flatten and its parts ------------------------------------------------
 
 def first_flight_carrier_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,6 +138,12 @@ def itinerary_flatten_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flatten_from_tables(spark, tables_dir)
 
 
+def flatten_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The flatten of the latest partition day only (that day's partitions of
+    the log and of the verdict table), the job's daily unit."""
+    return flatten_from_tables(spark, tables_dir, latest_day(spark, tables_dir))
+
+
 def flatten_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flatten's table lines with their 1-based place in the global order.
 
@@ -131,7 +152,10 @@ def flatten_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbering needs no single-task window.
     """
     from shopflat.operators.numbering import number_in_order
-    ordered = flatten_ordered(flatten_from_tables(spark, tables_dir))
+    # The range sort samples its input before sorting it; staging the rows
+    # once keeps the three-scan flatten from being computed twice.
+    staged = flatten_from_tables(spark, tables_dir).checkpoint()
+    ordered = flatten_ordered(staged)
     lines = ordered.select(flatten_line_column().alias("line"))
     return number_in_order(lines, "position").select("position", "line")
 
