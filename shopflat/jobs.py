@@ -388,6 +388,41 @@ def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS]))
 
 
+def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Re-run the extract for every day whose last extract attempt stopped or
+    failed, replacing each such day's output whole.
+
+    A new attempt per day is recorded as RUNNING, then SUCCESS or FAIL. Lines
+    go to ``out_dir/lines/run_date=<day>`` and counters to
+    ``out_dir/COUNTERS/run_date=<day>``, both with dynamic partition
+    overwrite, so only the restarted days are replaced and no partial files
+    of an earlier attempt remain. Returns the restarted rows.
+    """
+    from shopflat.plans.audit import run_audit_by_day, write_run_audit
+    from shopflat.plans.runs import record_status
+
+    days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
+    run_dates = [r.run_date for r in days.select("run_date").collect()]
+    for run_date in run_dates:
+        record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")
+    try:
+        shops = read_shop_records(spark, tables_dir).join(
+            F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
+        rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir),
+                               keep_partition=True)
+        rows = rows.join(F.broadcast(days), list(PARTITION_COLUMNS)).select(
+            "run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS])
+        write_restarted_days(rows, f"{out_dir}/lines")
+        write_run_audit(run_audit_by_day(classified_records(shops)), out_dir)
+    except Exception:
+        for run_date in run_dates:
+            record_status(spark, out_dir, run_date, "extract", tables_dir, "FAIL")
+        raise
+    for run_date in run_dates:
+        record_status(spark, out_dir, run_date, "extract", tables_dir, "SUCCESS")
+    return rows
+
+
 # --- airport graph ------------------------------------------------------------
 
 def airport_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:

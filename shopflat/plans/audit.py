@@ -30,14 +30,16 @@ def record_counts(classified: DataFrame) -> list[Column]:
     return cols
 
 
-def counter_values(classified: DataFrame, with_latest_day: bool = False) -> DataFrame:
+def counter_values(classified: DataFrame, with_latest_day: bool = False,
+                   group_by: tuple[str, ...] = ()) -> DataFrame:
     """One row with a column per counter (plus NULL_SHOP_ID and VALID_RECORDS,
     and LATEST_DAY, the latest partition day as yyyyMMdd, when asked).
 
     ``classified`` either holds ``screened`` and ``carriers`` or the columns
     of :func:`record_counts`."""
     if "n_rows" not in classified.columns:
-        classified = classified.select("reject_reason", "year", "month", "day",
+        extra = [c for c in group_by if c not in ("year", "month", "day")]
+        classified = classified.select("reject_reason", "year", "month", "day", *extra,
                                        *record_counts(classified))
     aggs = [F.sum("n_rows").cast("long").alias("RECORDS_NUMBER")]
     for rule in REQUEST_RULES:
@@ -47,7 +49,8 @@ def counter_values(classified: DataFrame, with_latest_day: bool = False) -> Data
     aggs.append(F.count_if(F.col("reject_reason").isNull()).alias("VALID_RECORDS"))
     if with_latest_day:
         aggs.append(F.max(F.concat("year", "month", "day")).alias("LATEST_DAY"))
-    return classified.agg(*aggs).na.fill(0)
+    grouped = classified.groupBy(*group_by) if group_by else classified
+    return grouped.agg(*aggs).na.fill(0)
 
 
 def _unpivot(values: DataFrame, names: list[str], label: str, value: str,
@@ -71,6 +74,17 @@ def run_audit(classified: DataFrame, run_date: str | None) -> DataFrame:
     return audit.select("run_date", F.col("position").cast("int"), "counter", "value")
 
 
+def run_audit_by_day(classified: DataFrame) -> DataFrame:
+    """:func:`run_audit` for each partition day at once (one grouped
+    aggregation), with the day as yyyyMMdd ``run_date``."""
+    names = list(RUN_COUNTERS) + [_NULL_SHOP_ID]
+    values = counter_values(classified, group_by=("year", "month", "day"))
+    dated = values.withColumn("run_date", F.concat("year", "month", "day"))
+    audit = _unpivot(dated, names, "counter", "value", keep=("run_date",))
+    audit = audit.where((F.col("counter") != _NULL_SHOP_ID) | (F.col("value") > 0))
+    return audit.select("run_date", F.col("position").cast("int"), "counter", "value")
+
+
 def reject_counts(classified: DataFrame) -> DataFrame:
     """Records rejected under each request rule, zeros included; NULL_SHOP_ID
     only when non-zero."""

@@ -102,6 +102,9 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     labels = held_out.select("label").distinct().count()
     auc = (BinaryClassificationEvaluator(rawPredictionCol="robot_probability", labelCol="label")
            .evaluate(scored) if labels == 2 else float("nan"))
+    # The evaluation is reported beside the model it judges.
+    spark.createDataFrame([(float(auc), labels)], "auc double, labels_present int") \
+        .coalesce(1).write.mode("overwrite").json(model_path.rstrip("/") + "_evaluation")
     return model, scored, auc
 
 
@@ -118,10 +121,15 @@ def robot_classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "robot_probability")
 
 
-def robot_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid searches with no verdict row at all, scored by a model trained
-    and judged as in :func:`robot_classifier_train`."""
-    model, _, _ = train_robot_model(spark, tables_dir)
+def robot_scoring(spark: SparkSession, tables_dir: str,
+                  model_path: str | None = None) -> DataFrame:
+    """Valid searches with no verdict row at all, scored by the model saved at
+    ``model_path`` by :func:`train_robot_model`, or by one trained and judged
+    the same way now when no path is given."""
+    if model_path:
+        model = PipelineModel.load(model_path)
+    else:
+        model, _, _ = train_robot_model(spark, tables_dir)
     features = robot_features(classified_records(read_shop_records(spark, tables_dir)))
     with_verdict = read_robotic_shopping(spark, tables_dir).where(
         F.col("shopid").isNotNull()).select("shopid").distinct()
@@ -135,7 +143,8 @@ def pcc_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per agency code: searches per day, share of searches in each of four
     six-hour blocks of the day, mean offers returned and mean passengers."""
     shops = read_shop_records(spark, tables_dir)
-    hour = F.hour(epoch_millis_to_instant(F.col("rqsystimestamp")))
+    hour = F.pmod(F.floor(F.unix_millis(epoch_millis_to_instant(F.col("rqsystimestamp")))
+                          / 3_600_000), 24)
     rows = shops.where(F.col("request.pospcc").isNotNull()).select(
         F.col("request.pospcc").alias("pospcc"), *PARTITION_COLUMNS,
         F.coalesce(F.size("responseitineraries"), F.lit(0)).alias("offers"),

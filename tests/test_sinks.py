@@ -89,6 +89,18 @@ def test_restarted_days_replace_their_folder(spark, tables_root, scratch):
     assert spark.read.text(out).count() == rows.count()
 
 
+def test_restart_job_writes_days_counters_and_status(spark, tables_root, scratch):
+    out = os.path.join(scratch, "restart-job")
+    rows = jobs.run_extract_restart_job(spark, _tables(tables_root), out)
+    again = jobs.run_extract_restart_job(spark, _tables(tables_root), out)
+    assert spark.read.text(os.path.join(out, "lines")).count() == again.count() == rows.count()
+    counters = spark.read.parquet(os.path.join(out, "COUNTERS"))
+    days = {r.run_date for r in rows.select("run_date").distinct().collect()}
+    assert {str(r.run_date) for r in counters.select("run_date").distinct().collect()} >= days
+    status = spark.read.parquet(os.path.join(out, "_runs"))
+    assert status.where("status = 'SUCCESS'").count() == 2 * status.select("run_date").distinct().count()
+
+
 def test_avro_round_trip(spark, tables_root, scratch):
     tables = _tables(tables_root)
     path = os.path.join(scratch, "avro")
