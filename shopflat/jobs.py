@@ -47,7 +47,7 @@ from shopflat.sources.tables import (
     read_shop_records,
     read_table,
 )
-from shopflat.functions.paths import directory_of, partition_number
+from shopflat.sources.text import dated_verdicts
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,12 +225,7 @@ def write_robotic_table(rows: DataFrame, path: str) -> None:
 
 def robotic_feed_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed verdict lines dated by the year, month and day of their file's folder."""
-    lines = parse_indicator_lines(read_table(spark, tables_dir, ROBOTIC_FEED_LINES))
-    folder = directory_of(F.col("file_path"))
-    dated = lines.select("shopid", "roboticshopindicator",
-                         *[partition_number(folder, k).alias(k) for k in PARTITION_COLUMNS])
-    return dated.where(F.col("year").isNotNull() & F.col("month").isNotNull()
-                       & F.col("day").isNotNull())
+    return dated_verdicts(parse_indicator_lines(read_table(spark, tables_dir, ROBOTIC_FEED_LINES)))
 
 
 # --- the classified log -------------------------------------------------------

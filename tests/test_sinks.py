@@ -101,6 +101,25 @@ def test_restart_job_writes_days_counters_and_status(spark, tables_root, scratch
     assert status.where("status = 'SUCCESS'").count() == 2 * status.select("run_date").distinct().count()
 
 
+def test_verdict_text_files_match_feed_table(spark, tables_root, scratch):
+    from shopflat.sources.text import dated_verdicts, read_indicator_files
+
+    tables = _tables(tables_root)
+    feed = spark.read.parquet(os.path.join(tables, "robotic_feed_lines.parquet"))
+    root = os.path.join(scratch, "landing")
+    # lay the table's lines out as the files they came from, under the same folders
+    for row in feed.select("file_path").distinct().collect():
+        lines = [r.line for r in feed.where(F.col("file_path") == row.file_path)
+                 .orderBy("line_no").collect()]
+        path = os.path.join(root, row.file_path.lstrip("/"))
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+    got = dated_verdicts(read_indicator_files(spark, root))
+    want = jobs.robotic_feed_load_rows(spark, tables)
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
+
+
 def test_avro_round_trip(spark, tables_root, scratch):
     tables = _tables(tables_root)
     path = os.path.join(scratch, "avro")
