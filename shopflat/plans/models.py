@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
@@ -24,6 +24,9 @@ from shopflat.plans.extract import PARTITION_COLUMNS, classified_records
 from shopflat.session import run_dir
 from shopflat.sources.tables import read_robotic_shopping, read_shop_records
 
+# Models trained in this process, by tables folder, for scoring to reuse.
+_TRAINED: dict[str, str] = {}
+
 NUMERIC_FEATURES = ["pax", "itineraries", "round_trip", "search_hour", "lead_days",
                     "single_pax"]
 
@@ -59,15 +62,17 @@ def robot_labels(verdicts: DataFrame) -> DataFrame:
                                                               F.col("any_y").alias("label"))
 
 
-def robot_pipeline(seed: int = 7) -> Pipeline:
+def robot_pipeline() -> Pipeline:
+    """Channel one-hot plus numeric features into a regularised logistic
+    regression (distributed L-BFGS)."""
     indexer = StringIndexer(inputCol="channel", outputCol="channel_idx", handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=["channel_idx"], outputCols=["channel_vec"],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=NUMERIC_FEATURES + ["channel_vec"],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=4,
-                        seed=seed)
-    return Pipeline(stages=[indexer, encoder, assembler, gbt])
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50,
+                               regParam=0.01)
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def evaluation_days(rows: DataFrame, last: int = 2) -> DataFrame:
@@ -98,6 +103,7 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     model = robot_pipeline().fit(train)
     model_path = model_path or os.path.join(run_dir(spark, "robot-model"), "model")
     model.write().overwrite().save(model_path)
+    _TRAINED[tables_dir] = model_path
     scored = score(model, held_out)
     labels = held_out.select("label").distinct().count()
     auc = (BinaryClassificationEvaluator(rawPredictionCol="robot_probability", labelCol="label")
@@ -124,8 +130,10 @@ def robot_classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 def robot_scoring(spark: SparkSession, tables_dir: str,
                   model_path: str | None = None) -> DataFrame:
     """Valid searches with no verdict row at all, scored by the model saved at
-    ``model_path`` by :func:`train_robot_model`, or by one trained and judged
-    the same way now when no path is given."""
+    ``model_path`` by :func:`train_robot_model` (by default the one this
+    process last trained on the same tables), or by one trained and judged the
+    same way now."""
+    model_path = model_path or _TRAINED.get(tables_dir)
     if model_path:
         model = PipelineModel.load(model_path)
     else:
