@@ -122,7 +122,3 @@ def epoch_millis_to_text(text: Column) -> Column:
     in_range = millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS))
     return F.when(in_range, epoch_seconds_to_text(seconds))
 
-
-def utc_timestamp_text(ts: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text of an instant, in UTC."""
-    return epoch_seconds_to_text(F.unix_seconds(ts))

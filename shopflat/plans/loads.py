@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopflat.schema import REQUEST_TABLE_COLUMNS, RESPONSE_TABLE_COLUMNS
+from shopflat.schema import REQUEST_TABLE_COLUMNS
 
 DEFAULT_BATCH_SIZE = 10_000
 

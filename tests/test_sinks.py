@@ -120,6 +120,44 @@ def test_verdict_text_files_match_feed_table(spark, tables_root, scratch):
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
 
+def test_flatten_job_reports_ok(spark, tables_root, scratch):
+    from shopflat.plans.flatten import run_flatten_job
+
+    tables = _tables(tables_root)
+    day = read_shop_records(spark, tables).select("year", "month", "day").first()
+    location = os.path.join(scratch, "flat-job")
+    status = run_flatten_job(spark, tables, day.year, day.month, day.day,
+                             "flatten_job_test", location)
+    assert status == "OK"
+    assert spark.read.text(location).count() == flatten_from_tables(
+        spark, tables, (day.year, day.month, day.day)).count()
+
+
+def test_deduplicated_log_keeps_each_distinct_record_once(spark, tables_root, scratch):
+    from shopflat.plans.logs import write_deduplicated_log
+
+    tables = _tables(tables_root)
+    full = spark.read.parquet(os.path.join(tables, "shop_records.parquet"))
+    path = os.path.join(scratch, "dedup")
+    write_deduplicated_log(full, path)
+    back = spark.read.parquet(path).select(*full.columns)
+    assert back.count() == full.distinct().count()
+    assert back.exceptAll(full.distinct()).count() == 0
+
+
+def test_upsert_writes_a_whole_table_version(spark, tables_root, scratch):
+    from shopflat.plans.loads import upsert_by_search, write_table_version
+
+    tables = _tables(tables_root)
+    loaded = spark.read.parquet(os.path.join(tables, "request_loaded.parquet"))
+    new_rows = request_rows(extract_from_tables(spark, tables))
+    path = os.path.join(scratch, "request-v1")
+    write_table_version(upsert_by_search(loaded, new_rows), path)
+    again = upsert_by_search(spark.read.parquet(path), new_rows)
+    assert Counter(map(tuple, again.collect())) == Counter(
+        map(tuple, spark.read.parquet(path).collect()))
+
+
 def test_avro_round_trip(spark, tables_root, scratch):
     tables = _tables(tables_root)
     path = os.path.join(scratch, "avro")
