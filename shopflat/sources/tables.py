@@ -44,14 +44,21 @@ def stream_path(tables_dir: str, name: str) -> str:
     return path
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input arrives in fewer
-    partitions than that (a small table stored as one row group is read by a
-    single task). Large inputs already split into many partitions are left
-    as they are, so this adds a shuffle only where the data is small."""
+def spread_small_input(df: DataFrame, bytes_per_partition: int = 1 << 20) -> DataFrame:
+    """Spread rows over more tasks when the input arrives in fewer partitions
+    than it deserves for CPU-heavy per-row work (a small table stored as one
+    row group is read by a single task).
+
+    The target is about ``bytes_per_partition`` of input per task, by Spark's
+    size estimate, and never more than the cluster's default parallelism. An
+    input already split into at least that many partitions is left as it is,
+    so large inputs are never reshuffled.
+    """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+    estimate = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(parallelism, max(1, -(-estimate // bytes_per_partition)))
+    if df.rdd.getNumPartitions() < wanted:
+        return df.repartition(wanted)
     return df
 
 
