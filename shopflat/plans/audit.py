@@ -100,8 +100,14 @@ def itinerary_defect_counts(classified: DataFrame) -> DataFrame:
         .select("counter", "value")
 
 
-def write_run_audit(audit: DataFrame, out_dir: str) -> None:
-    """Store the counters beside the output, one folder per run date."""
-    (audit.coalesce(1).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_date").parquet(f"{out_dir}/COUNTERS"))
+def write_run_audit(audit: DataFrame, out_dir: str, replace: bool = True) -> None:
+    """Store the counters beside the output, one folder per run date.
+
+    With ``replace`` the folders of the run dates present are replaced whole
+    (a restarted day); otherwise the counters folder must not exist yet."""
+    writer = audit.coalesce(1).write.partitionBy("run_date")
+    if replace:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.mode("errorifexists")
+    writer.parquet(f"{out_dir}/COUNTERS")

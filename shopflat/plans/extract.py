@@ -107,7 +107,8 @@ def extract_from_tables(spark: SparkSession, tables_dir: str,
 
 def write_extract_files(rows: DataFrame, out_dir: str, sep: str = "|",
                         num_files: int | None = None, compress: bool = False) -> None:
-    """Write the rows as text lines under ``out_dir/REQ``.
+    """Write the rows as text lines under ``out_dir/REQ``, which must not
+    exist yet (a finished run's output is never written over).
 
     All rows of one shop id land in the same file, and each file is sorted by
     shop id. The default file count is left to Spark (adaptive coalescing
@@ -116,7 +117,7 @@ def write_extract_files(rows: DataFrame, out_dir: str, sep: str = "|",
     keyed = rows.repartition(num_files, "shopid") if num_files else rows.repartition("shopid")
     writer = (keyed.sortWithinPartitions("shopid")
               .select(extract_line_column(sep).alias("line"))
-              .write.mode("overwrite"))
+              .write.mode("errorifexists"))
     if compress:
         writer = writer.option("compression", "gzip")
     writer.text(f"{out_dir}/REQ")
@@ -153,7 +154,7 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
             .where(F.col("carriershare").isNotNull()),
             indicators.select("shopid", "roboticshopindicator")).select(*EXTRACT_COLUMNS)
         write_extract_files(rows, out_dir, sep, num_files, compress)
-        write_run_audit(run_audit(compact, run_date), out_dir)
+        write_run_audit(run_audit(compact, run_date), out_dir, replace=False)
         record_status(spark, out_dir, run_date, "extract", tables_dir, "SUCCESS")
         return rows
     except Exception:

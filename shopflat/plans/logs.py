@@ -24,9 +24,10 @@ def shop_record_dedupe(shops: DataFrame) -> DataFrame:
 
 
 def write_deduplicated_log(shops: DataFrame, path: str) -> None:
-    """Write each distinct record once, all columns kept, partitioned by day."""
+    """Write each distinct record once, all columns kept, partitioned by day,
+    to a folder that must not exist yet."""
     (distinct_records(shops).drop("copies")
-     .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(path))
+     .write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(path))
 
 
 def duplicate_search_ids(shops: DataFrame) -> DataFrame:

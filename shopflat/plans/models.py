@@ -102,7 +102,7 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     train, held_out = split_by_day(labelled)
     model = robot_pipeline().fit(train)
     model_path = model_path or os.path.join(run_dir(spark, "robot-model"), "model")
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
     _TRAINED[tables_dir] = model_path
     scored = score(model, held_out)
     labels = held_out.select("label").distinct().count()
@@ -110,7 +110,7 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
            .evaluate(scored) if labels == 2 else float("nan"))
     # The evaluation is reported beside the model it judges.
     spark.createDataFrame([(float(auc), labels)], "auc double, labels_present int") \
-        .coalesce(1).write.mode("overwrite").json(model_path.rstrip("/") + "_evaluation")
+        .coalesce(1).write.mode("errorifexists").json(model_path.rstrip("/") + "_evaluation")
     return model, scored, auc
 
 

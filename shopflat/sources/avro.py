@@ -23,17 +23,22 @@ DEFAULT_MAX_SPLIT_BYTES = 1 << 30
 
 def read_avro_shop_records(spark: SparkSession, path: str, days: Sequence[Day] | None = None,
                            schema: str = SHOP_RECORD_NARROW_DDL,
-                           max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES) -> DataFrame:
+                           max_split_bytes: int | None = None) -> DataFrame:
     """Search records from Avro files under ``path`` (day folders
-    ``year=/month=/day=`` become partition columns and are pruned by ``days``)."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
+    ``year=/month=/day=`` become partition columns and are pruned by ``days``).
+
+    ``max_split_bytes`` (for example ``DEFAULT_MAX_SPLIT_BYTES``, 1 GiB) sets the
+    session's ``spark.sql.files.maxPartitionBytes``, the largest split small
+    files are packed into; left alone when not given."""
+    if max_split_bytes is not None:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
     shops = spark.read.format(AVRO_FORMAT).schema(schema).load(path)
     cond = day_filter(days)
     return shops if cond is None else shops.where(cond)
 
 
 def write_avro(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.format(AVRO_FORMAT).mode("overwrite")
+    writer = df.write.format(AVRO_FORMAT).mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)

@@ -243,7 +243,8 @@ def run_streaming_request_upsert(spark: SparkSession, shops_path: str, indicator
     same version and readers always see a complete table.
     """
     indicators = indicators.select("shopid", "roboticshopindicator")
-    loaded.write.mode("overwrite").parquet(f"{out_dir}/versions/version=-1")
+    # The starting table is written once; a resumed run keeps the one it wrote.
+    loaded.write.mode("ignore").parquet(f"{out_dir}/versions/version=-1")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         versions = spark.read.parquet(f"{out_dir}/versions")
