@@ -60,6 +60,19 @@ def itinerary_screening_from_tables(spark: SparkSession, tables_dir: str) -> Dat
     return itinerary_screening(classified_from_tables(spark, tables_dir))
 
 
+def itinerary_verdicts_by_carrier(classified: DataFrame) -> DataFrame:
+    """Screening outcomes per carried carrier (null its own value) and verdict:
+    itineraries, and those cut short by a null flight."""
+    return (itinerary_screening(classified)
+            .groupBy("carrier", "verdict")
+            .agg(F.count(F.lit(1)).alias("itineraries"),
+                 F.count_if("null_flight").alias("null_flights")))
+
+
+def itinerary_verdicts_by_carrier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return itinerary_verdicts_by_carrier(classified_from_tables(spark, tables_dir))
+
+
 def carrier_rank_share(classified: DataFrame) -> DataFrame:
     """Per valid record and accepted carrier: its rank and share."""
     return (classified.select("shopid", *PARTITION_COLUMNS, F.inline_outer("carriers"))

@@ -194,3 +194,15 @@ def test_daily_overview_and_hubs(spark, world):
                     hubs[(f[i]["arrivalairportcode"],)] += 1
     assert _got(reports.hub_connection_counts(
         jobs._classified(spark, folder))) == Counter({k + (v,): 1 for k, v in hubs.items()})
+
+
+def test_itinerary_verdicts_by_carrier(spark, world):
+    folder, _, valid, _, _, _ = world
+    per = defaultdict(lambda: [0, 0])
+    for r in valid:
+        for _, _, carrier, verdict, null_flight in walk(r):
+            per[(carrier, verdict)][0] += 1
+            per[(carrier, verdict)][1] += int(null_flight)
+    want = Counter(k + tuple(v) for k, v in per.items())
+    got = _got(reports.itinerary_verdicts_by_carrier_from_tables(spark, folder))
+    assert got == want
