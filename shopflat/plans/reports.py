@@ -99,6 +99,13 @@ def extract_run_audit_from_tables(spark: SparkSession, tables_dir: str,
     return run_audit(classified_from_tables(spark, tables_dir), run_date)
 
 
+def extract_counters_by_day_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The run counters of every partition day, as each daily run reports
+    them, from one grouped aggregation over the whole log."""
+    from shopflat.plans.audit import run_audit_by_day
+    return run_audit_by_day(classified_from_tables(spark, tables_dir))
+
+
 def extract_text_lines_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_text_lines(extract_from_tables(spark, tables_dir))
 

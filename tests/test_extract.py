@@ -225,3 +225,20 @@ def test_indicator_lines(spark):
     rows = parse_indicator_lines(lines_frame(spark, lines)).orderBy("line_id").collect()
     assert [(r.shopid, r.roboticshopindicator) for r in rows] == [
         ("S1", "Y"), ("S1", ""), ("shopid", "indicator")]
+
+
+def test_counters_by_day_add_up_to_the_whole_log(spark, tables_root):
+    import os
+    from collections import Counter
+
+    from shopflat.plans.reports import (
+        extract_counters_by_day_from_tables,
+        extract_run_audit_from_tables,
+    )
+
+    tables = os.path.join(tables_root, "sf0.01")
+    per_day = Counter()
+    for row in extract_counters_by_day_from_tables(spark, tables).collect():
+        per_day[row.counter] += row.value
+    whole = {row.counter: row.value for row in extract_run_audit_from_tables(spark, tables).collect()}
+    assert dict(per_day) == whole
