@@ -313,7 +313,8 @@ TOP_AGENCIES_SQL = """
 WITH per AS (
   SELECT year, month, day, request.pospcc AS pospcc, count(*) AS records
   FROM shop_records GROUP BY year, month, day, request.pospcc),
-totals AS (SELECT year, month, day, sum(records) AS n FROM per GROUP BY year, month, day),
+totals AS (SELECT year, month, day, CAST(sum(records) AS BIGINT) AS n
+           FROM per GROUP BY year, month, day),
 ranked AS (
   SELECT per.year, per.month, per.day, per.pospcc, per.records, per.records / totals.n AS share,
          row_number() OVER (PARTITION BY per.year, per.month, per.day
