@@ -378,7 +378,10 @@ def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     with that day's run date. The days come from the run history, a handful
     of rows, so joining them to the extract rows is a broadcast."""
     days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
-    rows = extract_from_tables(spark, tables_dir, keep_partition=True)
+    # Keep only the days to rerun before any per-record work.
+    shops = read_shop_records(spark, tables_dir).join(
+        F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
+    rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
     return (rows.join(F.broadcast(days), list(PARTITION_COLUMNS))
             .select("run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS]))
 
