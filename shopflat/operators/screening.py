@@ -112,13 +112,13 @@ def last_present_index(values: Column) -> Column:
     return F.aggregate(rounds, start, jump)
 
 
-def _judge(itineraries: Column, round_trip: Column):
+def _verdict_of(itineraries: Column, round_trip: Column):
     """Stage 4: the verdict of each itinerary, given the carried carrier and
     turnaround index found by :func:`last_present_index`."""
     carriers, turns = F.col("_carrier_own"), F.col("_turn_own")
     carrier_at, turn_at = F.col("_carrier_at"), F.col("_turn_at")
 
-    def judge(x: Column, i: Column) -> Column:
+    def verdict_of(x: Column, i: Column) -> Column:
         c = F.get(carriers, F.get(carrier_at, i))
         t = F.coalesce(F.get(turns, F.get(turn_at, i)), F.lit(1))
         f, n = _flights_at(itineraries, x["pos"]), x["n"]
@@ -135,7 +135,7 @@ def _judge(itineraries: Column, round_trip: Column):
                         c.alias("carrier"), verdict.alias("verdict"),
                         x["null_flight"].alias("null_flight"))
 
-    return judge
+    return verdict_of
 
 
 def with_screening(classified: DataFrame, itineraries: str = "responseitineraries",
@@ -167,7 +167,7 @@ def _screening_columns(itineraries: str, round_trip: str) -> tuple[tuple[str, Co
         ("_turn_own", F.transform(F.col("_cut"), lambda x: x["own_turn"])),
         ("_carrier_at", last_present_index(F.col("_carrier_own"))),
         ("_turn_at", last_present_index(F.col("_turn_own"))),
-        ("screened", F.transform(F.col("_cut"), _judge(its, F.col(round_trip)))),
+        ("screened", F.transform(F.col("_cut"), _verdict_of(its, F.col(round_trip)))),
     )
 
 

@@ -91,7 +91,7 @@ def split_by_day(labelled: DataFrame, last: int = 2) -> tuple[DataFrame, DataFra
 
 def train_robot_model(spark: SparkSession, tables_dir: str,
                       model_path: str | None = None) -> tuple[PipelineModel, DataFrame, float]:
-    """Train on all but the last two partition days and judge on those two.
+    """Train on all but the last two partition days and evaluate on those two.
 
     Returns the model, the scored evaluation rows and their ROC AUC (NaN when
     only one label occurs there). The model is saved to ``model_path`` (a new
@@ -108,7 +108,7 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     labels = held_out.select("label").distinct().count()
     auc = (BinaryClassificationEvaluator(rawPredictionCol="robot_probability", labelCol="label")
            .evaluate(scored) if labels == 2 else float("nan"))
-    # The evaluation is reported beside the model it judges.
+    # The evaluation is reported beside the model it describes.
     spark.createDataFrame([(float(auc), labels)], "auc double, labels_present int") \
         .coalesce(1).write.mode("errorifexists").json(model_path.rstrip("/") + "_evaluation")
     return model, scored, auc
@@ -131,7 +131,7 @@ def robot_scoring(spark: SparkSession, tables_dir: str,
                   model_path: str | None = None) -> DataFrame:
     """Valid searches with no verdict row at all, scored by the model saved at
     ``model_path`` by :func:`train_robot_model` (by default the one this
-    process last trained on the same tables), or by one trained and judged the
+    process last trained on the same tables), or by one trained and evaluated the
     same way now."""
     model_path = model_path or _TRAINED.get(tables_dir)
     if model_path:
@@ -141,8 +141,8 @@ def robot_scoring(spark: SparkSession, tables_dir: str,
     features = robot_features(classified_records(read_shop_records(spark, tables_dir)))
     with_verdict = read_robotic_shopping(spark, tables_dir).where(
         F.col("shopid").isNotNull()).select("shopid").distinct()
-    unjudged = features.join(with_verdict, "shopid", "left_anti")
-    return score(model, unjudged).select("shopid", *PARTITION_COLUMNS, "robot_probability")
+    unverified = features.join(with_verdict, "shopid", "left_anti")
+    return score(model, unverified).select("shopid", *PARTITION_COLUMNS, "robot_probability")
 
 
 # --- agency behaviour ---------------------------------------------------------
