@@ -51,7 +51,7 @@ from shopflat.sources.text import dated_verdicts
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classified_records(read_shop_records(spark, tables_dir))
+    return classified_records(read_shop_records(spark, tables_dir, spread=True))
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +327,7 @@ def route_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_extract_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shops = read_shop_records(spark, tables_dir)
+    shops = read_shop_records(spark, tables_dir, spread=True)
     classified = classified_records(shops)
     rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
     return reports.daily_extract_overview(classified, rows)
@@ -379,7 +379,7 @@ def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     of rows, so joining them to the extract rows is a broadcast."""
     days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
     # Keep only the days to rerun before any per-record work.
-    shops = read_shop_records(spark, tables_dir).join(
+    shops = read_shop_records(spark, tables_dir, spread=True).join(
         F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
     rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
     return (rows.join(F.broadcast(days), list(PARTITION_COLUMNS))
@@ -404,7 +404,7 @@ def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str)
     for run_date in run_dates:
         record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")
     try:
-        shops = read_shop_records(spark, tables_dir).join(
+        shops = read_shop_records(spark, tables_dir, spread=True).join(
             F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
         rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir),
                                keep_partition=True)

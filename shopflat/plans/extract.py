@@ -30,7 +30,6 @@ from shopflat.sources.tables import (
     Day,
     read_shop_records,
     read_table,
-    spread_small_input,
 )
 
 PARTITION_COLUMNS = ("year", "month", "day")
@@ -38,12 +37,11 @@ PARTITION_COLUMNS = ("year", "month", "day")
 
 def classified_records(shops: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS,
                        date_range_days: int = DEFAULT_DATE_RANGE_DAYS) -> DataFrame:
-    """Records with ``reject_reason``, ``screened`` itineraries and ``carriers`` tally.
-
-    The per-record work is CPU-bound, so a small input read by fewer tasks
-    than the cluster has cores is spread first."""
+    """Records with ``reject_reason``, ``screened`` itineraries and ``carriers``
+    tally. The work is CPU-bound per record; readers pass ``spread=True`` so a
+    small input read by few tasks is spread over the cores first."""
     return with_carrier_tally(with_screening(
-        classify_requests(spread_small_input(shops), channels, date_range_days)))
+        classify_requests(shops, channels, date_range_days)))
 
 
 def carrier_rows(classified: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def extract_from_tables(spark: SparkSession, tables_dir: str,
                         robotic_sep: str = DEFAULT_ROBOTIC_SEP,
                         keep_partition: bool = False) -> DataFrame:
     """The extract over the tables folder, optionally for some partition days."""
-    return carrier_extract(read_shop_records(spark, tables_dir, days),
+    return carrier_extract(read_shop_records(spark, tables_dir, days, spread=True),
                            read_indicator_feed(spark, tables_dir, robotic_sep),
                            channels, date_range_days, keep_partition)
 
@@ -137,7 +135,7 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
     from shopflat.plans.audit import record_counts, run_audit, write_run_audit
     from shopflat.plans.runs import record_status
 
-    shops = read_shop_records(spark, tables_dir, days)
+    shops = read_shop_records(spark, tables_dir, days, spread=True)
     if run_date is None:
         run_date = latest_partition_day(shops)
     record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")

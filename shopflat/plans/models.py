@@ -97,7 +97,8 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     only one label occurs there). The model is saved to ``model_path`` (a new
     folder under the shared folder by default) for later scoring.
     """
-    features = robot_features(classified_records(read_shop_records(spark, tables_dir)))
+    shops = read_shop_records(spark, tables_dir, spread=True)
+    features = robot_features(classified_records(shops))
     labelled = features.join(robot_labels(read_robotic_shopping(spark, tables_dir)), "shopid")
     train, held_out = split_by_day(labelled)
     model = robot_pipeline().fit(train)
@@ -138,7 +139,8 @@ def robot_scoring(spark: SparkSession, tables_dir: str,
         model = PipelineModel.load(model_path)
     else:
         model, _, _ = train_robot_model(spark, tables_dir)
-    features = robot_features(classified_records(read_shop_records(spark, tables_dir)))
+    shops = read_shop_records(spark, tables_dir, spread=True)
+    features = robot_features(classified_records(shops))
     with_verdict = read_robotic_shopping(spark, tables_dir).where(
         F.col("shopid").isNotNull()).select("shopid").distinct()
     unverified = features.join(with_verdict, "shopid", "left_anti")

@@ -28,7 +28,7 @@ PCC_RULES = ("WRONG_PCC_LEN", "INCORRECT_PCC", "WRONG_PCC_EXTENSION")
 
 
 def classified_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classified_records(read_shop_records(spark, tables_dir))
+    return classified_records(read_shop_records(spark, tables_dir, spread=True))
 
 
 # --- per record ---------------------------------------------------------------

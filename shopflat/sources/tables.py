@@ -82,18 +82,21 @@ def day_filter(days: Iterable[Day] | None, year: str = "year", month: str = "mon
 
 
 def read_shop_records(spark: SparkSession, tables_dir: str,
-                      days: Sequence[Day] | None = None, narrow: bool = True) -> DataFrame:
+                      days: Sequence[Day] | None = None, narrow: bool = True,
+                      spread: bool = False) -> DataFrame:
     """Search records, optionally only some partition days.
 
     ``narrow`` reads just the fields the extract and flatten need; pass False
-    for jobs that compare or copy whole records.
+    for jobs that compare or copy whole records. ``spread`` applies
+    :func:`spread_small_input` to the scan, for CPU-heavy per-record work.
     """
     reader = spark.read
     if narrow:
         reader = reader.schema(SHOP_RECORD_NARROW_DDL)
     shops = reader.parquet(table_path(tables_dir, SHOP_RECORDS))
     cond = day_filter(days)
-    return shops if cond is None else shops.where(cond)
+    shops = shops if cond is None else shops.where(cond)
+    return spread_small_input(shops) if spread else shops
 
 
 def read_robotic_shopping(spark: SparkSession, tables_dir: str,
