@@ -41,10 +41,14 @@ from shopflat.sources.tables import (
 )
 
 
+FILES_PER_BATCH = 1000
+
+
 def shop_record_stream(spark: SparkSession, path: str,
                        schema: str | StructType | None = SHOP_RECORD_NARROW_DDL,
-                       max_files_per_trigger: int = 1) -> DataFrame:
-    """The search log as a stream of newly landed Parquet files."""
+                       max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """The search log as a stream of newly landed Parquet files, at most
+    ``max_files_per_trigger`` files per micro-batch, oldest first."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
     if schema is None:
         schema = spark.read.parquet(path).schema
@@ -67,7 +71,8 @@ def _partition_date(df: DataFrame) -> DataFrame:
 # --- the extract --------------------------------------------------------------
 
 def run_streaming_extract(spark: SparkSession, shops_path: str, indicators: DataFrame,
-                          out_dir: str, sep: str = "|") -> DataFrame:
+                          out_dir: str, sep: str = "|",
+                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Extract each micro-batch as it arrives, with the indicators as a static
     table. Each batch writes its rows, its text lines and its counters under
     ``batch=<id>`` (overwritten on replay); returns all rows written."""
@@ -82,8 +87,8 @@ def run_streaming_extract(spark: SparkSession, shops_path: str, indicators: Data
         counter_values(classified).write.mode("overwrite").parquet(
             f"{out_dir}/counters/batch={batch_id}")
 
-    query = (shop_record_stream(spark, shops_path).writeStream
-             .foreachBatch(extract_batch)
+    query = (shop_record_stream(spark, shops_path, max_files_per_trigger=files_per_batch)
+             .writeStream.foreachBatch(extract_batch)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
@@ -105,10 +110,12 @@ def streaming_carrier_extract(spark: SparkSession, tables_dir: str) -> DataFrame
 
 # --- live counts --------------------------------------------------------------
 
-def run_streaming_reject_counts(spark: SparkSession, shops_path: str, out_dir: str) -> DataFrame:
+def run_streaming_reject_counts(spark: SparkSession, shops_path: str, out_dir: str,
+                                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Rejected records per partition day and rule, re-emitted after every
     batch (complete snapshots, bounded by days x rules)."""
-    rejected = (classify_requests(shop_record_stream(spark, shops_path))
+    rejected = (classify_requests(shop_record_stream(spark, shops_path,
+                                                     max_files_per_trigger=files_per_batch))
                 .where(F.col("reject_reason").isNotNull())
                 .groupBy(*PARTITION_COLUMNS, "reject_reason")
                 .agg(F.count(F.lit(1)).alias("records")))
@@ -136,7 +143,8 @@ def streaming_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_streaming_hourly_channel_counts(spark: SparkSession, shops_path: str,
-                                        out_dir: str, lateness: str = "48 hours") -> DataFrame:
+                                        out_dir: str, lateness: str = "48 hours",
+                                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Searches per UTC hour of search time and booking channel.
 
     Event time is the request's epoch-millisecond ``systemtimestamp``; rows
@@ -145,7 +153,8 @@ def run_streaming_hourly_channel_counts(spark: SparkSession, shops_path: str,
     windows are written per batch; the final count of a window is its value
     in the latest batch that updated it.
     """
-    events = (_partition_date(shop_record_stream(spark, shops_path))
+    events = (_partition_date(shop_record_stream(spark, shops_path,
+                                                 max_files_per_trigger=files_per_batch))
               .withColumn("t", epoch_millis_to_instant(F.col("request.systemtimestamp"),
                                                        unsigned=True))
               .where(F.col("t").isNotNull()
@@ -179,15 +188,16 @@ def streaming_hourly_channel_counts(spark: SparkSession, tables_dir: str) -> Dat
 # --- joins and dedupe ---------------------------------------------------------
 
 def run_streaming_verdict_join(spark: SparkSession, shops_path: str, verdicts_path: str,
-                               out_dir: str) -> DataFrame:
+                               out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream-stream join of searches and verdicts on shop id, where the
     verdict's partition day is the search's or the next one. Watermarks on
     both partition dates bound the join state to that one-day allowance."""
-    searches = (_partition_date(shop_record_stream(spark, shops_path))
+    searches = (_partition_date(shop_record_stream(spark, shops_path,
+                                                   max_files_per_trigger=files_per_batch))
                 .where(F.col("shopid").isNotNull())
                 .select(F.col("shopid").alias("s_shopid"), F.col("partition_ts").alias("s_ts"))
                 .withWatermark("s_ts", "2 days"))
-    verdicts = (_partition_date(spark.readStream.option("maxFilesPerTrigger", 1)
+    verdicts = (_partition_date(spark.readStream.option("maxFilesPerTrigger", files_per_batch)
                                 .schema(ROBOTIC_TABLE_DDL).parquet(verdicts_path))
                 .where(F.col("shopid").isNotNull())
                 .select(F.col("shopid").alias("v_shopid"), F.col("partition_ts").alias("v_ts"),
@@ -213,11 +223,13 @@ def streaming_robot_verdict_join(spark: SparkSession, tables_dir: str) -> DataFr
                                       run_dir(spark, "streaming-verdict-join"))
 
 
-def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str) -> DataFrame:
+def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
+                         files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Drop exact re-deliveries as the log streams in. Copies share a partition
     day, so the dedupe key includes the day's timestamp and the watermark on it
     lets each day's dedupe state go once the day is past."""
-    records = _partition_date(shop_record_stream(spark, shops_path, schema=None))
+    records = _partition_date(shop_record_stream(spark, shops_path, schema=None,
+                                                 max_files_per_trigger=files_per_batch))
     kept = (records.withWatermark("partition_ts", "1 day")
             .dropDuplicates([c for c in records.columns]))
     query = (kept.drop("partition_ts").writeStream.format("parquet")
@@ -234,7 +246,8 @@ def streaming_search_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_streaming_request_upsert(spark: SparkSession, shops_path: str, indicators: DataFrame,
-                                 loaded: DataFrame, out_dir: str) -> DataFrame:
+                                 loaded: DataFrame, out_dir: str,
+                                 files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Upsert each micro-batch's request rows into the request table.
 
     The table is kept as immutable versions ``version=<batch id>``; each batch
@@ -255,7 +268,8 @@ def run_streaming_request_upsert(spark: SparkSession, shops_path: str, indicator
         upsert_by_search(current, new_rows).write.mode("overwrite").parquet(
             f"{out_dir}/versions/version={batch_id}")
 
-    query = (shop_record_stream(spark, shops_path).writeStream.foreachBatch(upsert)
+    query = (shop_record_stream(spark, shops_path, max_files_per_trigger=files_per_batch)
+             .writeStream.foreachBatch(upsert)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)

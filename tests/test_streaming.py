@@ -43,12 +43,12 @@ def test_streaming_extract_equals_batch_and_resumes(spark, split_log, scratch):
     tables, folder = split_log
     indicators = read_indicator_feed(spark, tables)
     out = os.path.join(scratch, "extract")
-    got = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out)
+    got = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out, files_per_batch=1)
     want = carrier_extract(read_shop_records(spark, tables), indicators)
     cols = want.columns
     assert _rows(got.select(*cols)) == _rows(want)
     assert spark.read.parquet(os.path.join(out, "rows")).select("batch").distinct().count() > 1
-    again = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out)
+    again = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out, files_per_batch=1)
     assert _rows(again.select(*cols)) == _rows(want)
     total = streaming.accumulated_counters(spark, out).first()
     assert total["RECORDS_NUMBER"] == want.count()
@@ -57,7 +57,7 @@ def test_streaming_extract_equals_batch_and_resumes(spark, split_log, scratch):
 def test_streaming_reject_counts(spark, split_log, scratch):
     tables, folder = split_log
     got = streaming.run_streaming_reject_counts(spark, os.path.join(folder, "shops"),
-                                                os.path.join(scratch, "rejects"))
+                                                os.path.join(scratch, "rejects"), files_per_batch=1)
     want = (classify_requests(read_shop_records(spark, tables))
             .where(F.col("reject_reason").isNotNull())
             .groupBy("year", "month", "day", "reject_reason").count())
@@ -67,7 +67,7 @@ def test_streaming_reject_counts(spark, split_log, scratch):
 def test_streaming_hourly_counts(spark, split_log, scratch):
     tables, folder = split_log
     got = streaming.run_streaming_hourly_channel_counts(spark, os.path.join(folder, "shops"),
-                                                        os.path.join(scratch, "hourly"))
+                                                        os.path.join(scratch, "hourly"), files_per_batch=1)
     shops = read_shop_records(spark, tables)
     t = epoch_millis_to_instant(F.col("request.systemtimestamp"), unsigned=True)
     midnight = F.timestamp_seconds(F.unix_date(F.make_date(
@@ -84,7 +84,7 @@ def test_streaming_verdict_join(spark, split_log, scratch):
     tables, folder = split_log
     got = streaming.run_streaming_verdict_join(spark, os.path.join(folder, "shops"),
                                                os.path.join(folder, "verdicts"),
-                                               os.path.join(scratch, "join"))
+                                               os.path.join(scratch, "join"), files_per_batch=1)
     shops = read_shop_records(spark, tables).where(F.col("shopid").isNotNull()).select(
         "shopid", F.make_date(F.col("year").cast("int"), F.col("month").cast("int"),
                               F.col("day").cast("int")).alias("search_date"))
@@ -101,7 +101,7 @@ def test_streaming_verdict_join(spark, split_log, scratch):
 def test_streaming_dedupe(spark, split_log, scratch):
     tables, folder = split_log
     got = streaming.run_streaming_dedupe(spark, os.path.join(folder, "shops"),
-                                         os.path.join(scratch, "dedupe"))
+                                         os.path.join(scratch, "dedupe"), files_per_batch=1)
     want = spark.read.parquet(os.path.join(tables, "shop_records.parquet")).distinct()
     assert _rows(got) == _rows(want.select("shopid", "year", "month", "day"))
 
@@ -112,7 +112,7 @@ def test_streaming_request_upsert(spark, split_log, scratch):
     loaded = read_table(spark, tables, "request_loaded")
     got = streaming.run_streaming_request_upsert(spark, os.path.join(folder, "shops"),
                                                  indicators, loaded,
-                                                 os.path.join(scratch, "upsert"))
+                                                 os.path.join(scratch, "upsert"), files_per_batch=1)
     want = upsert_by_search(loaded, request_rows(
         carrier_extract(read_shop_records(spark, tables), indicators)))
     assert _rows(got.select(*want.columns)) == _rows(want)
