@@ -179,3 +179,17 @@ def test_jdbc_append_round_trip_with_embedded_derby(spark, tables_root, scratch)
     append_jdbc(rows, url, "REQUEST_ROWS", batch_size=100, properties=props)
     back = read_jdbc(spark, url, "REQUEST_ROWS", props)
     assert back.count() == rows.count()
+
+
+def test_command_line_jobs(spark, tables_root, scratch):
+    from shopflat.__main__ import main
+
+    tables = _tables(tables_root)
+    day = read_shop_records(spark, tables).select("year", "month", "day").first()
+    out = os.path.join(scratch, "cli")
+    assert main(["extract", "--tables", tables, "--out", out,
+                 "--day", day.year, day.month, day.day, "--files", "2"]) == 0
+    assert glob.glob(os.path.join(out, "REQ", "part-*"))
+    assert main(["flatten", "--tables", tables, "--day", day.year, day.month, day.day,
+                 "--table", "flatten_cli_test", "--location",
+                 os.path.join(scratch, "cli-flat")]) == 0
