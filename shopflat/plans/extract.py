@@ -137,7 +137,9 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
 
     shops = read_shop_records(spark, tables_dir, days, spread=True)
     if run_date is None:
-        run_date = latest_partition_day(shops)
+        # Named days give the run date directly; otherwise the log is asked.
+        run_date = (max(y + m + d for y, m, d in days) if days
+                    else latest_partition_day(shops))
     record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")
     try:
         # One classification pass: each record is reduced to its summary, its

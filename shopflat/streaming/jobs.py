@@ -227,12 +227,17 @@ def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Drop exact re-deliveries as the log streams in. Copies share a partition
     day, so the dedupe key includes the day's timestamp and the watermark on it
-    lets each day's dedupe state go once the day is past."""
+    lets each day's dedupe state go once the day is past. The state holds a
+    SHA-256 of each row's full JSON text (every column and nested value,
+    nulls written out) rather than the nested row itself."""
     records = _partition_date(shop_record_stream(spark, shops_path, schema=None,
                                                  max_files_per_trigger=files_per_batch))
-    kept = (records.withWatermark("partition_ts", "1 day")
-            .dropDuplicates([c for c in records.columns]))
-    query = (kept.drop("partition_ts").writeStream.format("parquet")
+    row_text = F.to_json(F.struct(*[F.col(c) for c in records.columns if c != "partition_ts"]),
+                         {"ignoreNullFields": "false"})
+    kept = (records.withColumn("_row_key", F.sha2(row_text, 256))
+            .withWatermark("partition_ts", "1 day")
+            .dropDuplicates(["_row_key", "partition_ts"]))
+    query = (kept.drop("partition_ts", "_row_key").writeStream.format("parquet")
              .option("path", f"{out_dir}/log")
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
