@@ -50,8 +50,7 @@ from shopflat.sources.tables import (
 from shopflat.sources.text import dated_verdicts
 
 
-def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classified_records(read_shop_records(spark, tables_dir, spread=True))
+_classified = reports.classified_from_tables
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ def test_daily_overview_and_hubs(spark, world):
                         and f[i]["arrivalairportcode"] is not None):
                     hubs[(f[i]["arrivalairportcode"],)] += 1
     assert _got(reports.hub_connection_counts(
-        jobs._classified(spark, folder))) == Counter({k + (v,): 1 for k, v in hubs.items()})
+        reports.classified_from_tables(spark, folder))) == Counter({k + (v,): 1 for k, v in hubs.items()})
 
 
 def test_itinerary_verdicts_by_carrier(spark, world):
