@@ -3,6 +3,7 @@
     python -m shopflat extract --tables DIR --out DIR [--day YYYY MM DD] [--gzip] [--files N]
     python -m shopflat flatten --tables DIR --day YYYY MM DD --table NAME --location DIR
     python -m shopflat restart --tables DIR --out DIR
+    python -m shopflat load --tables DIR --url JDBC_URL --request-table T --response-table T
 
 Run it with ``spark-submit`` (or plain ``python`` for a local session); the
 session's ``spark.checkpoint.dir`` should name a shared folder on a cluster.
@@ -41,6 +42,15 @@ def _parser() -> argparse.ArgumentParser:
     restart = jobs.add_parser("restart", help="re-run extract days that stopped or failed")
     restart.add_argument("--tables", required=True)
     restart.add_argument("--out", required=True)
+
+    load = jobs.add_parser("load", help="append an extract run to the database tables")
+    load.add_argument("--tables", required=True)
+    load.add_argument("--url", required=True, help="JDBC URL of the database")
+    load.add_argument("--request-table", required=True)
+    load.add_argument("--response-table", required=True)
+    load.add_argument("--batch-size", type=int, default=10_000)
+    load.add_argument("--driver", help="JDBC driver class, when the URL does not imply one")
+    load.add_argument("--day", nargs=3, metavar=("YYYY", "MM", "DD"))
     return parser
 
 
@@ -65,6 +75,14 @@ def main(argv: list[str] | None = None) -> int:
         if status != "OK":
             print(f"For input params: {'/'.join(args.day)}")
         return 0 if status == "OK" else 1
+    if args.job == "load":
+        from shopflat.jobs import run_table_load_job
+        props = {"driver": args.driver} if args.driver else None
+        days = [tuple(args.day)] if args.day else None
+        loaded = run_table_load_job(spark, args.tables, args.url, args.request_table,
+                                    args.response_table, args.batch_size, props, days)
+        print(f"load: {loaded} rows appended to each table")
+        return 0
     from shopflat.jobs import run_extract_restart_job
     rows = run_extract_restart_job(spark, args.tables, args.out)
     print(f"restart: {rows.count()} rows written under {args.out}")

@@ -83,6 +83,22 @@ def response_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.response_rows(extract_from_tables(spark, tables_dir))
 
 
+def run_table_load_job(spark: SparkSession, tables_dir: str, url: str, request_table: str,
+                       response_table: str, batch_size: int = loads.DEFAULT_BATCH_SIZE,
+                       properties: dict[str, str] | None = None,
+                       days: list[tuple[str, str, str]] | None = None) -> int:
+    """Append one extract run to the request and response database tables in
+    batches of ``batch_size``; returns the number of extract rows loaded.
+
+    The extract is staged once (checkpointed to the shared folder) and both
+    tables are written from it. A retried task can append its batch again;
+    :func:`request_table_upsert` rebuilds a table without such repeats."""
+    rows = extract_from_tables(spark, tables_dir, days=days).checkpoint()
+    loads.append_jdbc(loads.request_rows(rows), url, request_table, batch_size, properties)
+    loads.append_jdbc(loads.response_rows(rows), url, response_table, batch_size, properties)
+    return rows.count()
+
+
 def request_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.upsert_by_search(read_table(spark, tables_dir, REQUEST_LOADED),
                                   request_table_load(spark, tables_dir))

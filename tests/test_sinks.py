@@ -193,3 +193,17 @@ def test_command_line_jobs(spark, tables_root, scratch):
     assert main(["flatten", "--tables", tables, "--day", day.year, day.month, day.day,
                  "--table", "flatten_cli_test", "--location",
                  os.path.join(scratch, "cli-flat")]) == 0
+
+
+def test_table_load_job_fills_both_tables(spark, tables_root, scratch):
+    tables = _tables(tables_root)
+    url = f"jdbc:derby:{os.path.join(scratch, 'loaddb')};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    loaded = jobs.run_table_load_job(spark, tables, url, "REQUEST_TABLE", "RESPONSE_TABLE",
+                                     batch_size=50, properties=props)
+    requests = read_jdbc(spark, url, "REQUEST_TABLE", props)
+    responses = read_jdbc(spark, url, "RESPONSE_TABLE", props)
+    assert requests.count() == responses.count() == loaded > 0
+    want = jobs.request_table_load(spark, tables)
+    assert Counter(map(tuple, requests.select(*want.columns).collect())) == Counter(
+        map(tuple, want.collect()))
