@@ -10,6 +10,7 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -167,9 +168,12 @@ def flatten_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbering needs no single-task window.
     """
     from shopflat.operators.numbering import number_in_order
-    # The range sort samples its input before sorting it; staging the rows
-    # once keeps the three-scan flatten from being computed twice.
-    staged = flatten_from_tables(spark, tables_dir).checkpoint()
+    # The range sort samples its input before sorting it; keeping the rows
+    # (memory, spilling to disk) stops the three-scan flatten from being
+    # computed twice. Recomputing them after a lost executor gives the same
+    # rows, and the sort fixes their order, so a cache is enough here; the
+    # sorted lines themselves are checkpointed by the numbering.
+    staged = flatten_from_tables(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     ordered = flatten_ordered(staged)
     lines = ordered.select(flatten_line_column().alias("line"))
     return number_in_order(lines, "position").select("position", "line")
