@@ -355,11 +355,12 @@ def daily_extract_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- log hygiene --------------------------------------------------------------
 
 def shop_record_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.shop_record_dedupe(read_shop_records(spark, tables_dir, narrow=False))
+    return logs.shop_record_dedupe(read_shop_records(spark, tables_dir, narrow=False, spread=True))
 
 
 def duplicate_search_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.duplicate_search_ids(read_shop_records(spark, tables_dir, narrow=False))
+    return logs.duplicate_search_ids(read_shop_records(spark, tables_dir, narrow=False,
+                                                        spread=True))
 
 
 # --- landing and runs ---------------------------------------------------------
