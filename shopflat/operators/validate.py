@@ -69,8 +69,10 @@ def reject_reason_column(channels: Sequence[str] = DEFAULT_CHANNELS,
     legs = request["origdest"]
     leg0, leg1 = _leg(0), _leg(1)
     shop_ts = shop_ts if shop_ts is not None else shop_ts_column()
-    out_dep = out_dep if out_dep is not None else parse_datetime(text_or_empty(leg0["departuredatetime"]))
-    in_dep = in_dep if in_dep is not None else parse_datetime(text_or_empty(leg1["departuredatetime"]))
+    if out_dep is None:
+        out_dep = parse_datetime(text_or_empty(leg0["departuredatetime"]))
+    if in_dep is None:
+        in_dep = parse_datetime(text_or_empty(leg1["departuredatetime"]))
     has_return = leg1.isNotNull()
     open_jaw = ~(equals_ignore_case(text_or_empty(leg1["origairportcode"]),
                                     text_or_empty(leg0["destairportcode"]))
@@ -97,7 +99,8 @@ def reject_reason_column(channels: Sequence[str] = DEFAULT_CHANNELS,
     ]
     chain = None
     for name, condition in rules:
-        chain = F.when(condition, F.lit(name)) if chain is None else chain.when(condition, F.lit(name))
+        label = F.lit(name)
+        chain = F.when(condition, label) if chain is None else chain.when(condition, label)
     return chain
 
 

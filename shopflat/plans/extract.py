@@ -20,7 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflat.functions.text import delimited_line
-from shopflat.operators.indicators import DEFAULT_ROBOTIC_SEP, attach_indicator, parse_indicator_lines
+from shopflat.operators.indicators import (
+    DEFAULT_ROBOTIC_SEP,
+    attach_indicator,
+    parse_indicator_lines,
+)
 from shopflat.operators.screening import with_carrier_tally, with_screening
 from shopflat.operators.summary import SUMMARY_COLUMNS, summary_columns
 from shopflat.operators.validate import classify_requests

@@ -77,7 +77,8 @@ def route_graph_components(edges: DataFrame, max_rounds: int = 1000) -> DataFram
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     undirected = edges.select(F.col("from_airport").alias("a"), F.col("to_airport").alias("b")) \
-        .unionByName(edges.select(F.col("to_airport").alias("a"), F.col("from_airport").alias("b"))) \
+        .unionByName(edges.select(F.col("to_airport").alias("a"),
+                                  F.col("from_airport").alias("b"))) \
         .distinct().checkpoint()
     labels = undirected.select(F.col("a").alias("airport")).distinct() \
         .withColumn("component", F.col("airport")).checkpoint()

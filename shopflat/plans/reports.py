@@ -236,7 +236,8 @@ def hub_connection_counts(classified: DataFrame) -> DataFrame:
     def connections(flights):
         hubs = F.transform(flights, lambda f, i: F.when(
             f.isNotNull() & F.get(flights, i + 1).isNotNull()
-            & (F.coalesce(f["rph"], F.lit("")) == F.coalesce(F.get(flights, i + 1)["rph"], F.lit(""))),
+            & (F.coalesce(f["rph"], F.lit(""))
+               == F.coalesce(F.get(flights, i + 1)["rph"], F.lit(""))),
             f["arrivalairportcode"]))
         return F.filter(hubs, lambda a: a.isNotNull())
 

@@ -17,7 +17,8 @@ from shopflat.schema import DEFAULT_CHANNELS
 from shopflat.sources.tables import read_shop_records
 
 UTC = dt.timezone.utc
-DT_TEXT = re.compile(r"(?!0{1,4}-)([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})")
+DT_TEXT = re.compile(r"(?!0{1,4}-)([0-9]{1,4})-([0-9]{1,2})-([0-9]{1,2})"
+                     r"T([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})")
 
 
 def parse(text):

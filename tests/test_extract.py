@@ -240,5 +240,6 @@ def test_counters_by_day_add_up_to_the_whole_log(spark, tables_root):
     per_day = Counter()
     for row in extract_counters_by_day_from_tables(spark, tables).collect():
         per_day[row.counter] += row.value
-    whole = {row.counter: row.value for row in extract_run_audit_from_tables(spark, tables).collect()}
+    audit = extract_run_audit_from_tables(spark, tables).collect()
+    whole = {row.counter: row.value for row in audit}
     assert dict(per_day) == whole

@@ -110,7 +110,8 @@ def test_share_trend_and_feed_disagreement(spark, folder):
         table.setdefault(v["shopid"], None)
         if v["roboticshopindicator"] is not None:
             cur = table[v["shopid"]]
-            table[v["shopid"]] = min(cur, v["roboticshopindicator"]) if cur else v["roboticshopindicator"]
+            ind = v["roboticshopindicator"]
+            table[v["shopid"]] = min(cur, ind) if cur else ind
     want = Counter((s, feed.get(s), table.get(s)) for s in set(feed) | set(table)
                    if feed.get(s) != table.get(s))
     assert _got(jobs.robot_verdict_disagreement(spark, folder)) == want

@@ -52,7 +52,8 @@ def test_robot_reports(spark, world):
     for v in verdicts:
         if v["shopid"] is not None and v["roboticshopindicator"] is not None:
             s = smallest.get(v["shopid"])
-            smallest[v["shopid"]] = min(s, v["roboticshopindicator"]) if s else v["roboticshopindicator"]
+            ind = v["roboticshopindicator"]
+            smallest[v["shopid"]] = min(s, ind) if s else ind
 
     by_pcc = defaultdict(lambda: [0, 0])
     for r in valid:
@@ -192,8 +193,8 @@ def test_daily_overview_and_hubs(spark, world):
                         and (f[i]["rph"] or "") == (f[i + 1]["rph"] or "")
                         and f[i]["arrivalairportcode"] is not None):
                     hubs[(f[i]["arrivalairportcode"],)] += 1
-    assert _got(reports.hub_connection_counts(
-        reports.classified_from_tables(spark, folder))) == Counter({k + (v,): 1 for k, v in hubs.items()})
+    got = _got(reports.hub_connection_counts(reports.classified_from_tables(spark, folder)))
+    assert got == Counter({k + (v,): 1 for k, v in hubs.items()})
 
 
 def test_itinerary_verdicts_by_carrier(spark, world):

@@ -98,7 +98,8 @@ def test_restart_job_writes_days_counters_and_status(spark, tables_root, scratch
     days = {r.run_date for r in rows.select("run_date").distinct().collect()}
     assert {str(r.run_date) for r in counters.select("run_date").distinct().collect()} >= days
     status = spark.read.parquet(os.path.join(out, "_runs"))
-    assert status.where("status = 'SUCCESS'").count() == 2 * status.select("run_date").distinct().count()
+    days_run = status.select("run_date").distinct().count()
+    assert status.where("status = 'SUCCESS'").count() == 2 * days_run
 
 
 def test_verdict_text_files_match_feed_table(spark, tables_root, scratch):

@@ -43,12 +43,14 @@ def test_streaming_extract_equals_batch_and_resumes(spark, split_log, scratch):
     tables, folder = split_log
     indicators = read_indicator_feed(spark, tables)
     out = os.path.join(scratch, "extract")
-    got = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out, files_per_batch=1)
+    got = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out,
+                                          files_per_batch=1)
     want = carrier_extract(read_shop_records(spark, tables), indicators)
     cols = want.columns
     assert _rows(got.select(*cols)) == _rows(want)
     assert spark.read.parquet(os.path.join(out, "rows")).select("batch").distinct().count() > 1
-    again = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators, out, files_per_batch=1)
+    again = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators,
+                                            out, files_per_batch=1)
     assert _rows(again.select(*cols)) == _rows(want)
     total = streaming.accumulated_counters(spark, out).first()
     assert total["RECORDS_NUMBER"] == want.count()
@@ -67,7 +69,8 @@ def test_streaming_reject_counts(spark, split_log, scratch):
 def test_streaming_hourly_counts(spark, split_log, scratch):
     tables, folder = split_log
     got = streaming.run_streaming_hourly_channel_counts(spark, os.path.join(folder, "shops"),
-                                                        os.path.join(scratch, "hourly"), files_per_batch=1)
+                                                        os.path.join(scratch, "hourly"),
+                                                        files_per_batch=1)
     shops = read_shop_records(spark, tables)
     t = epoch_millis_to_instant(F.col("request.systemtimestamp"), unsigned=True)
     midnight = F.timestamp_seconds(F.unix_date(F.make_date(
