@@ -119,19 +119,25 @@ def loaded_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.loaded_duplicate_rows(read_table(spark, tables_dir, REQUEST_LOADED))
 
 
-def latest_day(spark: SparkSession, tables_dir: str) -> tuple[str, str, str]:
-    """The latest partition day of the search log (one small aggregate)."""
+def latest_day(spark: SparkSession, tables_dir: str) -> tuple[str, str, str] | None:
+    """The latest partition day of the search log (one small aggregate), or
+    None for an empty log."""
     shops = read_shop_records(spark, tables_dir)
     row = shops.select(F.max(F.struct(
         F.col("year").try_cast("int"), F.col("month").try_cast("int"),
         F.col("day").try_cast("int"), "year", "month", "day")).alias("d")).first()["d"]
-    return row["year"], row["month"], row["day"]
+    return None if row is None else (row["year"], row["month"], row["day"])
+
+
+def _latest_days(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, str]]:
+    day = latest_day(spark, tables_dir)
+    return [] if day is None else [day]
 
 
 def extract_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The extract of the latest partition day only, the job's daily unit:
     only that day's partitions of the log are read."""
-    return extract_from_tables(spark, tables_dir, days=[latest_day(spark, tables_dir)])
+    return extract_from_tables(spark, tables_dir, days=_latest_days(spark, tables_dir))
 
 
 # --- the flatten and its parts ------------------------------------------------
@@ -157,7 +163,8 @@ def itinerary_flatten_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flatten_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flatten of the latest partition day only (that day's partitions of
     the log and of the verdict table), the job's daily unit."""
-    return flatten_from_tables(spark, tables_dir, latest_day(spark, tables_dir))
+    day = latest_day(spark, tables_dir)
+    return flatten_from_tables(spark, tables_dir, day if day is not None else ("0", "0", "0"))
 
 
 def flatten_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
