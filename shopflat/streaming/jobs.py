@@ -13,6 +13,7 @@ from what it wrote.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -43,6 +44,12 @@ from shopflat.sources.tables import (
 
 FILES_PER_BATCH = 1000
 
+# Column types of the extract's rows, for an empty result.
+EXTRACT_DDL = ("shopid string, pospcc string, shopdate date, origairportcd string, "
+               "destairportcd string, outdepdate string, indepdate string, totalpaxcount int, "
+               "itinerarycount int, airlinecd string, carrierrank int, carriershare int, "
+               "roboticshopindicator string")
+
 
 def shop_record_stream(spark: SparkSession, path: str,
                        schema: str | StructType | None = SHOP_RECORD_NARROW_DDL,
@@ -55,6 +62,17 @@ def shop_record_stream(spark: SparkSession, path: str,
     return reader.schema(schema).parquet(path)
 
 
+def _read_output(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+    """What a query wrote under ``path``; an empty frame of ``empty_schema``
+    when no batch ran (no input had landed)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
+            raise
+        return spark.createDataFrame([], empty_schema)
+
+
 def _await(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -92,7 +110,7 @@ def run_streaming_extract(spark: SparkSession, shops_path: str, indicators: Data
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
-    return spark.read.parquet(f"{out_dir}/rows").drop("batch")
+    return _read_output(spark, f"{out_dir}/rows", EXTRACT_DDL + ", batch int").drop("batch")
 
 
 def accumulated_counters(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -127,12 +145,15 @@ def run_streaming_reject_counts(spark: SparkSession, shops_path: str, out_dir: s
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
-    return latest_snapshot(spark, f"{out_dir}/snapshots")
+    return latest_snapshot(spark, f"{out_dir}/snapshots",
+                           "year string, month string, day string, reject_reason string, "
+                           "records bigint, batch int")
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, path: str,
+                    empty_schema: str = "batch int") -> DataFrame:
     """Rows of the highest batch id under ``path`` (a tiny aggregate picks it)."""
-    snapshots = spark.read.parquet(path)
+    snapshots = _read_output(spark, path, empty_schema)
     last = snapshots.agg(F.max("batch").alias("batch"))
     return snapshots.join(F.broadcast(last), "batch").drop("batch")
 
@@ -173,7 +194,9 @@ def run_streaming_hourly_channel_counts(spark: SparkSession, shops_path: str,
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
-    updates = spark.read.parquet(f"{out_dir}/updates")
+    updates = _read_output(spark, f"{out_dir}/updates",
+                           "window_start timestamp, posbookingchannel string, searches bigint, "
+                           "batch int")
     key = F.struct(F.col("window_start"), F.col("posbookingchannel"))
     return (updates.groupBy(key.alias("k"))
             .agg(F.max_by("searches", "batch").alias("searches"))
@@ -212,9 +235,9 @@ def run_streaming_verdict_join(spark: SparkSession, shops_path: str, verdicts_pa
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
-    return spark.read.schema(
-        "shopid string, search_date date, verdict_date date, roboticshopindicator string"
-    ).parquet(f"{out_dir}/rows")
+    return _read_output(
+        spark, f"{out_dir}/rows",
+        "shopid string, search_date date, verdict_date date, roboticshopindicator string")
 
 
 def streaming_robot_verdict_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -242,7 +265,10 @@ def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
-    return spark.read.parquet(f"{out_dir}/log").select("shopid", *PARTITION_COLUMNS)
+    return _read_output(
+        spark, f"{out_dir}/log",
+        "shopid string, year string, month string, day string").select(
+            "shopid", *PARTITION_COLUMNS)
 
 
 def streaming_search_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
