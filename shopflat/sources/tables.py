@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,11 +29,19 @@ Day = tuple[str, str, str]
 
 
 def table_path(tables_dir: str, name: str) -> str:
-    """``<tables_dir>/<name>.parquet`` when present, else ``<tables_dir>/<name>``."""
+    """``<tables_dir>/<name>.parquet`` when present, else ``<tables_dir>/<name>``.
+
+    A folder on another file system (``scheme://...``) is asked through Spark.
+    """
     candidate = os.path.join(tables_dir, f"{name}.parquet")
-    if "://" in tables_dir or os.path.exists(candidate):
-        return candidate
-    return os.path.join(tables_dir, name)
+    folder = os.path.join(tables_dir, name)
+    if "://" not in tables_dir:
+        return candidate if os.path.exists(candidate) else folder
+    try:
+        SparkSession.active().read.format("binaryFile").load(candidate)
+    except AnalysisException:
+        return folder
+    return candidate
 
 
 def stream_path(tables_dir: str, name: str) -> str:
