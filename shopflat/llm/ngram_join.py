@@ -17,7 +17,7 @@ without comparing all:
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflat.llm.components import link_by_keys
-from shopflat.llm.staging import staged
+from shopflat.llm.staging import narrowed, staged
 from shopflat.llm.words import mix, shingles
 from shopflat.sources.tables import read_table
 
@@ -44,18 +44,25 @@ class CommonRuns:
 
     def __init__(self, runs: np.ndarray, counts: np.ndarray):
         order = np.argsort(runs)
-        self.runs, self.counts = runs[order], counts[order]
+        self.runs, self.counts = runs[order], np.minimum(counts[order], (1 << 20) - 1)
+        self.marks = np.zeros(1 << 22, dtype=bool)   # by the runs' top bits: skips most lookups
+        self.marks[(self.runs >> np.uint64(42)).astype(np.int64)] = True
 
     def frequency(self, runs: np.ndarray) -> np.ndarray:
-        if not self.runs.size:
-            return np.zeros(runs.size, dtype=np.int64)
-        at = np.minimum(np.searchsorted(self.runs, runs), self.runs.size - 1)
-        return np.where(self.runs[at] == runs, self.counts[at], 0)
+        result = np.zeros(runs.size, dtype=np.uint64)
+        maybe = np.flatnonzero(self.marks[(runs >> np.uint64(42)).astype(np.int64)])
+        at = np.minimum(np.searchsorted(self.runs, runs[maybe]), self.runs.size - 1)
+        known = self.runs[at] == runs[maybe]
+        result[maybe[known]] = self.counts[at[known]]
+        return result
 
     def prefix(self, runs: np.ndarray, order: int) -> np.ndarray:
-        """The first runs of the set under one of the global orders."""
-        ranks = mix(runs ^ np.uint64(order * 0x9E3779B97F4A7C15 % 2**64))
-        return runs[np.lexsort((ranks, self.frequency(runs)))[:prefix_length(runs.size)]]
+        """The first runs of the set under one of the global orders: by frequency,
+        then by a hash that differs from order to order."""
+        ranks = mix(runs ^ np.uint64(order * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(20)
+        places = (self.frequency(runs) << np.uint64(44)) | ranks
+        length = prefix_length(runs.size)
+        return runs[np.argpartition(places, length - 1)[:length]]
 
 
 def common_runs(docs: DataFrame, size: int) -> CommonRuns:
@@ -109,50 +116,89 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, size: int, common: CommonRuns) -> DataFrame:
-    """(key, id): every run in a set's prefix under the first order, and the set."""
+    """(key, id): every run in a set's prefix under the first order, and the set.
+
+    A set that a task has seen before is not repeated.
+    """
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            sets = [s for s in (shingles(t, size) for t in batch["text"].to_pylist()) if s.size]
-            heads = [common.prefix(s, 0) for s in sets]
-            runs = np.concatenate(heads or [np.empty(0, np.uint64)]).view(np.int64)
-            ids = np.repeat(np.array([_set_id(s) for s in sets], dtype=np.int64),
-                            [h.size for h in heads])
-            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(ids)],
-                                             names=["key", "id"])
+            heads, ids = [np.empty(0, np.uint64)], [0]
+            for text in batch["text"].to_pylist():
+                runs = shingles(text, size)
+                if runs.size and (own := _set_id(runs)) not in seen:
+                    seen.add(own)
+                    heads.append(common.prefix(runs, 0))
+                    ids.append(own)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate(heads).view(np.int64)),
+                 pa.array(np.repeat(np.array(ids, dtype=np.int64), [h.size for h in heads]))],
+                names=["key", "id"])
 
     return docs.select("text").mapInArrow(prefixes, "key long, id long")
 
 
+def sketch(runs: np.ndarray) -> np.ndarray:
+    """How many runs start with each value of their top bits; about two each.
+
+    The counts of two sets can't differ by more than the sets do.
+    """
+    bits = max(1, int(runs.size).bit_length() - 1)
+    counts = np.bincount((runs >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint16)
+
+
+def may_be_similar(x: np.ndarray, y: np.ndarray) -> bool:
+    """False only if the sketched sets can't overlap by ``PERCENT``."""
+    while x.size > y.size:
+        x = x.reshape(-1, 2).sum(axis=1)
+    while y.size > x.size:
+        y = y.reshape(-1, 2).sum(axis=1)
+    total = int(x.sum()) + int(y.sum())
+    apart = int(np.abs(x.astype(np.int64) - y).sum())
+    return (100 + PERCENT) * apart <= (100 - PERCENT) * total
+
+
 def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
+            sets = [s for s in (shingles(t, size) for t in batch["text"].to_pylist()) if s.size]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["set_id", "runs"])
+                 pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([s.tobytes() for s in sets], pa.binary())],
+                names=["set_id", "sketch", "runs"])
 
-    return docs.select("text").mapInArrow(whole, "set_id long, runs binary")
+    return docs.select("text").mapInArrow(whole, "set_id long, sketch binary, runs binary")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, common: CommonRuns) -> DataFrame:
-    """The pairs (a, b) of set ids that are similar enough."""
+def _paired(pairs: DataFrame, sets: DataFrame, column: str, kind: type,
+            keep: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
+    """The pairs (a, b) of set ids whose two values of ``column`` pass ``keep``."""
 
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (x, y))
-                keep.append(100 * min(x.size, y.size) >= PERCENT * max(x.size, y.size) and all(
-                    np.intersect1d(common.prefix(x, k), common.prefix(y, k), True).size
-                    for k in range(1, ORDERS)) and _similar(x, y))
-            mask = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch["a"].filter(mask), batch["b"].filter(mask)],
+            kept = pa.array([keep(*(np.frombuffer(v.as_buffer(), dtype=kind) for v in pair))
+                             for pair in zip(batch["x"], batch["y"])], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)],
                                              names=["a", "b"])
 
-    return pairs.join(sets.select(F.col("set_id").alias("a"), F.col("runs").alias("x")), "a") \
-        .join(sets.select(F.col("set_id").alias("b"), F.col("runs").alias("y")), "b") \
-        .select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
+    return pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("x")), "a") \
+        .join(sets.select(F.col("set_id").alias("b"), F.col(column).alias("y")), "b") \
+        .select("a", "b", "x", "y").mapInArrow(judge, "a long, b long")
+
+
+def _verified(pairs: DataFrame, sets: DataFrame, common: CommonRuns) -> DataFrame:
+    """The pairs (a, b) of set ids that are similar enough: those that pass the
+    small sketches, then the prefixes of the other orders, then the whole sets."""
+
+    def similar(x: np.ndarray, y: np.ndarray) -> bool:
+        return all(np.intersect1d(common.prefix(x, k), common.prefix(y, k), True).size
+                   for k in range(1, ORDERS)) and _similar(x, y)
+
+    near = _paired(pairs, sets, "sketch", np.uint16, may_be_similar)
+    return _paired(near, sets, "runs", np.uint64, similar)
 
 
 def _similar(x: np.ndarray, y: np.ndarray) -> bool:
@@ -173,12 +219,15 @@ def link_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     common = common_runs(docs, size)
     known = staged(_sets(docs, size), "shingle-sets")
-    prefixes = _prefixes(docs.where("doc_id is not null"), size, common).distinct()
-    shared = prefixes.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    postings = staged(prefixes.join(shared, "key"), "shared-prefix-runs")
+    # One exchange by run serves both finding the shared ones and selecting them.
+    prefixes = _prefixes(docs.where("doc_id is not null"), size, common).repartition("key")
+    shared = prefixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
+        .where("low < high").select("key")
+    postings = staged(prefixes.join(shared, "key").distinct(), "shared-prefix-runs")
     owners = known.join(postings.select(F.col("id").alias("set_id")).distinct(), "set_id",
                         "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = staged(_whole_sets(docs.join(owners, "doc_id", "left_semi"), size), "candidate-sets")
+    wanted = staged(owners.select("doc_id"), "candidates")
+    sets = staged(_whole_sets(narrowed(docs, wanted, "doc_id"), size), "candidate-sets")
     groups = link_by_keys(postings, lambda pairs: _verified(pairs, sets, common))
     grouped = known.where("doc_id is not null and n_shingles > 0") \
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \

@@ -6,7 +6,12 @@ read by several later steps is computed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shopflat.session import run_dir
 
@@ -16,3 +21,28 @@ def staged(frame: DataFrame, name: str) -> DataFrame:
     folder = run_dir(frame.sparkSession, name)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def narrowed(frame: DataFrame, wanted: DataFrame, key: str, bits: int = 24) -> DataFrame:
+    """The rows of ``frame`` whose whole-number ``key`` is among those in ``wanted``.
+
+    A filter of fixed size (2**``bits`` bits) first drops most other rows where
+    they are read, so that the join moves few of them; it never drops a wanted one.
+    """
+    place = F.xxhash64(key).bitwiseAND(F.lit((1 << bits) - 1))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"),
+                          place.bitwiseAND(F.lit(31)).cast("int"))
+    words = wanted.select(F.shiftright(place, 5).alias("word"), bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bit")).toArrow()
+    columns = frame.columns
+    marks = np.zeros(1 << (bits - 5), dtype=np.uint32)
+    marks[words["word"].to_numpy()] = words["bit"].to_numpy().astype(np.uint32)
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch[-1].to_numpy()
+            hit = (marks[at >> 5] >> (at & 31).astype(np.uint32)) & 1
+            yield batch.filter(pa.array(hit.astype(bool))).select(columns)
+
+    likely = frame.where(F.col(key).isNotNull()).withColumn("_place", place) \
+        .mapInArrow(select, frame.schema)
+    return likely.join(wanted.select(key).distinct(), key, "left_semi")
