@@ -112,7 +112,7 @@ def _cells(text: Text) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 def _cell_names(text: Text, row: int, marks: np.ndarray) -> list[np.ndarray] | None:
     begin, end, aligned, owner = _cells(text)
-    slot = (text.sample_names(owner) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+    slot = (text.sample_names(owner) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
     maybe = np.flatnonzero((marks[slot >> 5] >> (slot & 31).astype(np.uint32)) & 1)
     if not maybe.size:
         return None
@@ -186,7 +186,8 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(F.col("text").cast("string"), row_key().alias("row"))
     types = [pa.int64(), pa.int64(), pa.int64()]
     samples = _each_text(texts.select("text"), "name long, n long", types[:2], length, _sampled)
-    slot = F.shiftrightunsigned("name", 64 - FILTER_BITS)
+    # By the low bits: samples are minimums, so their high bits are small.
+    slot = F.col("name").bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"),
                           slot.bitwiseAND(F.lit(31)).cast("int"))
     again = samples.groupBy("name").agg(F.sum("n").alias("n")).where("n > 1") \
