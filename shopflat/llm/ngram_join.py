@@ -65,24 +65,9 @@ class CommonRuns:
         return runs[np.argpartition(places, length - 1)[:length]]
 
 
-def common_runs(docs: DataFrame, size: int) -> CommonRuns:
-    """The up to ``COMMON_RUNS`` most frequent runs over all documents.
-
-    Runs are counted within each batch first, and those seen once in a batch are
-    left out: the counts only shape the global orders, and any order is right.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingles(t, size) for t in batch["text"].to_pylist()]
-            runs, many = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]),
-                                   return_counts=True)
-            often = many > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(runs[often].view(np.int64)), pa.array(many[often])], names=["run", "n"])
-
-    totals = staged(docs.select("text").mapInArrow(count, "run long, n long")
-                    .groupBy("run").agg(F.sum("n").alias("n")), "run-counts")
+def common_runs(counts: DataFrame) -> CommonRuns:
+    """The up to ``COMMON_RUNS`` most frequent runs of ``counts`` (``key``, ``n``)."""
+    totals = staged(counts.groupBy("key").agg(F.sum("n").alias("n")), "run-counts")
     # The least count that leaves no more than COMMON_RUNS runs.
     tiers = totals.groupBy(F.least("n", F.lit(10_000)).alias("n")).count().orderBy(F.desc("n"))
     least, kept = 10_001, 0
@@ -92,7 +77,7 @@ def common_runs(docs: DataFrame, size: int) -> CommonRuns:
             break
         least = tier["n"]
     table = totals.where(F.col("n") >= least).toArrow()
-    return CommonRuns(table["run"].to_numpy().view(np.uint64), table["n"].to_numpy())
+    return CommonRuns(table["key"].to_numpy().view(np.uint64), table["n"].to_numpy())
 
 
 def _set_id(runs: np.ndarray) -> int:
@@ -103,16 +88,30 @@ def _set_id(runs: np.ndarray) -> int:
                .view(np.int64)[0])
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
+def _described(docs: DataFrame, size: int) -> DataFrame:
+    """In one pass, two kinds of rows (``is_run``, ``doc_id``, ``key``, ``n``).
+
+    Every document with its set's id and size; and runs with how many sets of a
+    batch hold them. Those seen once in a batch are left out: the counts only
+    shape the global orders, and any order is right.
+    """
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["is_run", "doc_id", "key", "n"]
         for batch in batches:
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([_set_id(s) for s in sets], pa.int64()),
-                 pa.array([s.size for s in sets], pa.int64())],
-                names=["doc_id", "set_id", "n_shingles"])
+                [pa.array([False] * len(sets), pa.bool_()), batch["doc_id"],
+                 pa.array([_set_id(s) for s in sets], pa.int64()),
+                 pa.array([s.size for s in sets], pa.int64())], names=names)
+            runs, many = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]),
+                                   return_counts=True)
+            runs, many = runs[many > 1].view(np.int64), many[many > 1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([True] * runs.size, pa.bool_()), pa.nulls(runs.size, pa.int64()),
+                 pa.array(runs), pa.array(many, pa.int64())], names=names)
 
-    return docs.mapInArrow(describe, "doc_id long, set_id long, n_shingles long")
+    return docs.mapInArrow(describe, "is_run boolean, doc_id long, key long, n long")
 
 
 def _prefixes(docs: DataFrame, size: int, common: CommonRuns) -> DataFrame:
@@ -140,11 +139,11 @@ def _prefixes(docs: DataFrame, size: int, common: CommonRuns) -> DataFrame:
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
-    """How many runs start with each value of their top bits; about two each.
+    """How many runs start with each value of their top bits; some eight each.
 
     The counts of two sets can't differ by more than the sets do.
     """
-    bits = max(1, int(runs.size).bit_length() - 1)
+    bits = max(1, int(runs.size).bit_length() - 3)
     counts = np.bincount((runs >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
     return counts.astype(np.uint16)
 
@@ -160,22 +159,23 @@ def may_be_similar(x: np.ndarray, y: np.ndarray) -> bool:
     return (100 + PERCENT) * apart <= (100 - PERCENT) * total
 
 
-def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, size: int, shape: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``set_id`` and ``value``: what ``shape`` makes of each document's set."""
+
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for s in (shingles(t, size) for t in batch["text"].to_pylist()) if s.size]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in sets], pa.int64()),
-                 pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())],
-                names=["set_id", "sketch", "runs"])
+                 pa.array([shape(s).tobytes() for s in sets], pa.binary())],
+                names=["set_id", "value"])
 
-    return docs.select("text").mapInArrow(whole, "set_id long, sketch binary, runs binary")
+    return docs.select("text").mapInArrow(whole, "set_id long, value binary")
 
 
-def _paired(pairs: DataFrame, sets: DataFrame, column: str, kind: type,
+def _paired(pairs: DataFrame, sets: DataFrame, kind: type,
             keep: Callable[[np.ndarray, np.ndarray], bool]) -> DataFrame:
-    """The pairs (a, b) of set ids whose two values of ``column`` pass ``keep``."""
+    """The pairs (a, b) of set ids whose two values in ``sets`` pass ``keep``."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -184,21 +184,28 @@ def _paired(pairs: DataFrame, sets: DataFrame, column: str, kind: type,
             yield pa.RecordBatch.from_arrays([batch["a"].filter(kept), batch["b"].filter(kept)],
                                              names=["a", "b"])
 
-    return pairs.join(sets.select(F.col("set_id").alias("a"), F.col(column).alias("x")), "a") \
-        .join(sets.select(F.col("set_id").alias("b"), F.col(column).alias("y")), "b") \
+    return pairs.join(sets.select(F.col("set_id").alias("a"), F.col("value").alias("x")), "a") \
+        .join(sets.select(F.col("set_id").alias("b"), F.col("value").alias("y")), "b") \
         .select("a", "b", "x", "y").mapInArrow(judge, "a long, b long")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, common: CommonRuns) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, sketches: DataFrame, size: int,
+              common: CommonRuns) -> DataFrame:
     """The pairs (a, b) of set ids that are similar enough: those that pass the
-    small sketches, then the prefixes of the other orders, then the whole sets."""
+    small sketches, then the prefixes of the other orders, then the whole sets.
+
+    Whole sets are large, so only those of the pairs left are made, from a text
+    that has them (``owners``).
+    """
 
     def similar(x: np.ndarray, y: np.ndarray) -> bool:
         return all(np.intersect1d(common.prefix(x, k), common.prefix(y, k), True).size
                    for k in range(1, ORDERS)) and _similar(x, y)
 
-    near = _paired(pairs, sets, "sketch", np.uint16, may_be_similar)
-    return _paired(near, sets, "runs", np.uint64, similar)
+    near = staged(_paired(pairs, sketches, np.uint16, may_be_similar), "near-pairs")
+    ids = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    texts = narrowed(docs, staged(owners.join(ids, "set_id"), "near-documents"), "doc_id")
+    return _paired(near, _whole_sets(texts, size, lambda s: s), np.uint64, similar)
 
 
 def _similar(x: np.ndarray, y: np.ndarray) -> bool:
@@ -217,18 +224,20 @@ def link_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     one by one; rows without one link with nothing and have no ``component_id``.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    common = common_runs(docs, size)
-    known = staged(_sets(docs, size), "shingle-sets")
+    described = staged(_described(docs, size), "shingle-sets")
+    common = common_runs(described.where("is_run"))
+    known = described.where("not is_run").selectExpr("doc_id", "key AS set_id", "n AS n_shingles")
     # One exchange by run serves both finding the shared ones and selecting them.
     prefixes = _prefixes(docs.where("doc_id is not null"), size, common).repartition("key")
     shared = prefixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high").select("key")
     postings = staged(prefixes.join(shared, "key").distinct(), "shared-prefix-runs")
-    owners = known.join(postings.select(F.col("id").alias("set_id")).distinct(), "set_id",
-                        "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = staged(owners.select("doc_id"), "candidates")
-    sets = staged(_whole_sets(narrowed(docs, wanted, "doc_id"), size), "candidate-sets")
-    groups = link_by_keys(postings, lambda pairs: _verified(pairs, sets, common))
+    owners = staged(known.join(postings.select(F.col("id").alias("set_id")).distinct(), "set_id",
+                               "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
+                    "set-owners")
+    sketches = staged(_whole_sets(narrowed(docs, owners, "doc_id"), size, sketch), "sketches")
+    groups = link_by_keys(postings, lambda pairs: _verified(pairs, docs, owners, sketches, size,
+                                                            common))
     grouped = known.where("doc_id is not null and n_shingles > 0") \
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
