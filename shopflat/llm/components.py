@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopflat.llm.staging import staged
@@ -47,12 +47,13 @@ def _fingerprint(links: DataFrame) -> tuple:
                            F.bit_xor(F.xxhash64("small", "big"))).first())
 
 
-def link_by_keys(postings: DataFrame, verified: Callable[[DataFrame], DataFrame],
-                 leader_passes: int = 2) -> DataFrame:
+def link_by_keys(postings: DataFrame, least_ratio: float,
+                 verified: Callable[[DataFrame], DataFrame], leader_passes: int = 2) -> DataFrame:
     """Components over all similar pairs that share a key, without comparing all pairs.
 
-    ``postings`` has the columns ``key`` and ``id``; ``verified`` returns the
-    similar ones of the pairs (``a``, ``b``) that it is given. In the first
+    ``postings`` has the columns ``key``, ``id`` and ``size``; ids whose sizes differ
+    by more than ``least_ratio`` can't be similar. ``verified`` returns the similar
+    ones of the pairs (``a``, ``b``) that it is given. In the first
     passes each key compares its ids with one leader only. Ids that turn out
     connected need no more comparison with each other; the last pass takes all
     pairs left whose components differ, so no link between components is missed.
@@ -62,25 +63,33 @@ def link_by_keys(postings: DataFrame, verified: Callable[[DataFrame], DataFrame]
         if groups is not None:
             left = staged(_undecided(postings, groups), "undecided")
         if step < leader_passes:
-            leader = F.min(F.struct(F.xxhash64("id", F.lit(step)), "id"))["id"]
-            pairs = left.join(left.groupBy("key").agg(leader.alias("other")), "key") \
-                .where("id != other")
+            leader = F.min(F.struct(F.xxhash64("id", F.lit(step)), "id", "size"))
+            pairs = left.join(left.groupBy("key").agg(leader.alias("leader")), "key") \
+                .select("id", "size", F.col("leader.id").alias("other"),
+                        F.col("leader.size").alias("other_size")).where("id != other")
         else:
             x, y = left.alias("x"), left.alias("y")
             pairs = x.join(y, (F.col("x.key") == F.col("y.key"))
-                           & (F.col("x.group") < F.col("y.group"))) \
-                .select(F.col("x.id").alias("id"), F.col("y.id").alias("other"))
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+                           & (F.col("x.group") < F.col("y.group"))
+                           & _comparable(F.col("x.size"), F.col("y.size"), least_ratio)) \
+                .select(F.col("x.id").alias("id"), F.col("x.size").alias("size"),
+                        F.col("y.id").alias("other"), F.col("y.size").alias("other_size"))
+        pairs = pairs.where(_comparable(F.col("size"), F.col("other_size"), least_ratio)) \
+            .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
         found = staged(verified(pairs.distinct()), "similar")
         links = found if links is None else links.unionByName(found)
         groups = components(links)
     return groups
 
 
+def _comparable(x: Column, y: Column, least_ratio: float) -> Column:
+    return F.least(x, y) >= least_ratio * F.greatest(x, y)
+
+
 def _undecided(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The postings of keys that still meet several components."""
     marked = postings.join(groups.withColumnRenamed("node", "id"), "id", "left") \
-        .select("key", "id", F.coalesce("component", "id").alias("group"))
+        .select("key", "id", "size", F.coalesce("component", "id").alias("group"))
     several = marked.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")) \
         .where("low < high").select("key")
     return marked.join(several, "key")

@@ -231,13 +231,15 @@ def link_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     prefixes = _prefixes(docs.where("doc_id is not null"), size, common).repartition("key")
     shared = prefixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high").select("key")
-    postings = staged(prefixes.join(shared, "key").distinct(), "shared-prefix-runs")
+    sizes = known.select(F.col("set_id").alias("id"), F.col("n_shingles").alias("size")).distinct()
+    postings = staged(prefixes.join(shared, "key").distinct().join(sizes, "id"),
+                      "shared-prefix-runs")
     owners = staged(known.join(postings.select(F.col("id").alias("set_id")).distinct(), "set_id",
                                "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
                     "set-owners")
     sketches = staged(_whole_sets(narrowed(docs, owners, "doc_id"), size, sketch), "sketches")
-    groups = link_by_keys(postings, lambda pairs: _verified(pairs, docs, owners, sketches, size,
-                                                            common))
+    groups = link_by_keys(postings, PERCENT / 100, lambda pairs: _verified(
+        pairs, docs, owners, sketches, size, common))
     grouped = known.where("doc_id is not null and n_shingles > 0") \
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
