@@ -17,9 +17,9 @@ SECONDS_PER_DAY = 86_400
 MIN_MILLIS = -62_135_596_800_000
 MAX_MILLIS = 253_402_300_799_999
 
-_SIGNED_DIGITS = r"^[+-]?[0-9]+$"
+_SIGNED_DIGITS = r"\A[+-]?[0-9]+\z"
 # y-M-d'T'H:m:s with a 1-4 digit year and 1-2 digit other fields, nothing else.
-_DATETIME_TEXT = r"^(?!0{1,4}-)[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}$"
+_DATETIME_TEXT = r"\A(?!0{1,4}-)[0-9]{1,4}-[0-9]{1,2}-[0-9]{1,2}T[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}\z"
 
 
 def signed_long(text: Column) -> Column:
@@ -32,7 +32,7 @@ def epoch_millis_to_instant(text: Column, unsigned: bool = False) -> Column:
     signed) ASCII digits naming a time in years 1 to 9999."""
     millis = signed_long(text)
     if unsigned:
-        millis = F.when(text.rlike(r"^[0-9]+$"), millis)
+        millis = F.when(text.rlike(r"\A[0-9]+\z"), millis)
     return F.when(millis.between(F.lit(MIN_MILLIS), F.lit(MAX_MILLIS)), F.timestamp_millis(millis))
 
 
@@ -96,8 +96,9 @@ def days_between(later: Column, earlier: Column) -> Column:
 
 
 def in_day_window(ts: Column, start: Column, days: int) -> Column:
-    """``start <= ts < start + days``, a half-open window of whole days."""
-    return (ts >= start) & (ts < start + F.make_dt_interval(F.lit(days)))
+    """``start <= ts < start + days``, a half-open window of 24-hour days."""
+    end = F.unix_micros(start) + days * MILLIS_PER_DAY * 1000
+    return (ts >= start) & (F.unix_micros(ts) < end)
 
 
 def epoch_seconds_to_text(seconds: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopflat.functions.dates import utc_date
 
 # Whole path ending in the day digits; greedy prefixes make the last occurrences win.
-_RUN_DATE_PATH = r"^.*year=([0-9]+).*month=([0-9]+).*day=([0-9]+)$"
+_RUN_DATE_PATH = r"\A.*year=([0-9]+).*month=([0-9]+).*day=([0-9]+)\z"
 
 
 def path_run_date(path: Column, default: Column | None = None) -> Column:

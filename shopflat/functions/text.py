@@ -27,7 +27,7 @@ def utf16_length(c: Column) -> Column:
 
 def is_letters_or_digits(c: Column) -> Column:
     """Non-empty and made only of Unicode letters and decimal digits."""
-    return c.rlike("^" + _BMP_LETTER_OR_DIGIT + "+$")
+    return c.rlike(r"\A" + _BMP_LETTER_OR_DIGIT + r"+\z")
 
 
 def equals_ignore_case(a: Column, b: Column) -> Column:

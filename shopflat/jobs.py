@@ -10,6 +10,8 @@ under the session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -353,7 +355,7 @@ def route_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_extract_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shops = read_shop_records(spark, tables_dir, spread=True)
+    shops = read_shop_records(spark, tables_dir)
     classified = classified_records(shops)
     rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
     return reports.daily_extract_overview(classified, rows)
@@ -362,12 +364,11 @@ def daily_extract_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- log hygiene --------------------------------------------------------------
 
 def shop_record_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.shop_record_dedupe(read_shop_records(spark, tables_dir, narrow=False, spread=True))
+    return logs.shop_record_dedupe(read_shop_records(spark, tables_dir, narrow=False))
 
 
 def duplicate_search_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return logs.duplicate_search_ids(read_shop_records(spark, tables_dir, narrow=False,
-                                                        spread=True))
+    return logs.duplicate_search_ids(read_shop_records(spark, tables_dir, narrow=False))
 
 
 # --- landing and runs ---------------------------------------------------------
@@ -389,15 +390,16 @@ def days_to_rerun_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
 
 
-def write_restarted_days(rows: DataFrame, out_dir: str, sep: str = "|") -> None:
-    """Replace each restarted day's output folder whole: lines are written
-    under ``run_date=<day>`` with dynamic partition overwrite, which stages
-    the files and swaps each day's folder in at commit, so no partial files
-    of an earlier attempt survive and other days are untouched."""
+def write_restarted_days(rows: DataFrame, run_dates: list[str], out_dir: str,
+                         sep: str = "|") -> None:
+    """Replace each restarted day's folder ``run_date=<day>`` whole, also by no
+    lines, so nothing of an earlier attempt survives. The lines of a day are
+    spread over tasks by shop id."""
     from shopflat.plans.extract import extract_line_column
-    lines = rows.select("run_date", extract_line_column(sep).alias("line"))
-    (lines.repartition("run_date").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("run_date").text(out_dir))
+    lines = rows.select("run_date", "shopid", extract_line_column(sep).alias("line"))
+    for run_date in run_dates:
+        (lines.where(F.col("run_date") == run_date).repartition("shopid").select("line")
+         .write.mode("overwrite").text(f"{out_dir}/run_date={run_date}"))
 
 
 def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,7 +408,7 @@ def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     of rows, so joining them to the extract rows is a broadcast."""
     days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
     # Keep only the days to rerun before any per-record work.
-    shops = read_shop_records(spark, tables_dir, spread=True).join(
+    shops = read_shop_records(spark, tables_dir).join(
         F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
     rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
     return (rows.join(F.broadcast(days), list(PARTITION_COLUMNS))
@@ -417,34 +419,40 @@ def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str)
     """Re-run the extract for every day whose last extract attempt stopped or
     failed, replacing each such day's output whole.
 
-    A new attempt per day is recorded as RUNNING, then SUCCESS or FAIL. Lines
-    go to ``out_dir/lines/run_date=<day>`` and counters to
-    ``out_dir/COUNTERS/run_date=<day>``, both with dynamic partition
-    overwrite, so only the restarted days are replaced and no partial files
-    of an earlier attempt remain. Returns the restarted rows.
+    Every attempt is recorded under its own id as RUNNING, then SUCCESS or FAIL;
+    days that an earlier restart into ``out_dir`` finished are not run again.
+    Lines go to ``out_dir/lines/run_date=<day>`` and counters to
+    ``out_dir/COUNTERS/run_date=<day>``. Returns the restarted rows.
     """
     from shopflat.plans.audit import run_audit_by_day, write_run_audit
-    from shopflat.plans.runs import record_status
+    from shopflat.plans.runs import finished_days, record_status
 
-    days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
+    days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS)) \
+        .join(finished_days(spark, out_dir), "run_date", "left_anti")
     run_dates = [r.run_date for r in days.select("run_date").collect()]
-    for run_date in run_dates:
-        record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")
+    days = days.where(F.col("run_date").isin(run_dates))
+    attempt = uuid.uuid4().hex
+
+    def record(status: str) -> None:
+        for run_date in run_dates:
+            record_status(spark, out_dir, run_date, "extract", tables_dir, status,
+                          f"extract-{run_date}-{attempt}")
+
+    shops = read_shop_records(spark, tables_dir).join(
+        F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
+    rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
+    rows = rows.join(F.broadcast(days), list(PARTITION_COLUMNS)).select(
+        "run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS])
+    if not run_dates:
+        return rows
+    record("RUNNING")
     try:
-        shops = read_shop_records(spark, tables_dir, spread=True).join(
-            F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
-        rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir),
-                               keep_partition=True)
-        rows = rows.join(F.broadcast(days), list(PARTITION_COLUMNS)).select(
-            "run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS])
-        write_restarted_days(rows, f"{out_dir}/lines")
+        write_restarted_days(rows, run_dates, f"{out_dir}/lines")
         write_run_audit(run_audit_by_day(classified_records(shops)), out_dir)
     except Exception:
-        for run_date in run_dates:
-            record_status(spark, out_dir, run_date, "extract", tables_dir, "FAIL")
+        record("FAIL")
         raise
-    for run_date in run_dates:
-        record_status(spark, out_dir, run_date, "extract", tables_dir, "SUCCESS")
+    record("SUCCESS")
     return rows
 
 

@@ -42,8 +42,7 @@ PARTITION_COLUMNS = ("year", "month", "day")
 def classified_records(shops: DataFrame, channels: Sequence[str] = DEFAULT_CHANNELS,
                        date_range_days: int = DEFAULT_DATE_RANGE_DAYS) -> DataFrame:
     """Records with ``reject_reason``, ``screened`` itineraries and ``carriers``
-    tally. The work is CPU-bound per record; readers pass ``spread=True`` so a
-    small input read by few tasks is spread over the cores first."""
+    tally."""
     return with_carrier_tally(with_screening(
         classify_requests(shops, channels, date_range_days)))
 
@@ -102,7 +101,7 @@ def extract_from_tables(spark: SparkSession, tables_dir: str,
                         robotic_sep: str = DEFAULT_ROBOTIC_SEP,
                         keep_partition: bool = False) -> DataFrame:
     """The extract over the tables folder, optionally for some partition days."""
-    return carrier_extract(read_shop_records(spark, tables_dir, days, spread=True),
+    return carrier_extract(read_shop_records(spark, tables_dir, days),
                            read_indicator_feed(spark, tables_dir, robotic_sep),
                            channels, date_range_days, keep_partition)
 
@@ -139,7 +138,7 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
     from shopflat.plans.audit import record_counts, run_audit, write_run_audit
     from shopflat.plans.runs import record_status
 
-    shops = read_shop_records(spark, tables_dir, days, spread=True)
+    shops = read_shop_records(spark, tables_dir, days)
     if run_date is None:
         # Named days give the run date directly; otherwise the log is asked.
         run_date = (max(y + m + d for y, m, d in days) if days

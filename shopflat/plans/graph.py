@@ -31,7 +31,7 @@ def accepted_flight_edges(classified: DataFrame) -> DataFrame:
     return edges.distinct()
 
 
-def airport_reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def airport_reachability(edges: DataFrame) -> DataFrame:
     """Every ordered pair of different airports with a path, and the fewest
     edges on one (breadth-first, one join per round)."""
     spark = edges.sparkSession
@@ -48,7 +48,7 @@ def airport_reachability(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     frontier = hop
     links = edges.select(F.col("from_airport").alias("a"), F.col("to_airport").alias("b"))
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         known = _union(rounds).select("src", "dst")
         step = (frontier.join(links, frontier["dst"] == links["a"])
@@ -71,7 +71,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def route_graph_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def route_graph_components(edges: DataFrame) -> DataFrame:
     """Each airport with the smallest code among airports connected to it
     (edges taken as undirected), by min-label propagation."""
     spark = edges.sparkSession
@@ -82,7 +82,7 @@ def route_graph_components(edges: DataFrame, max_rounds: int = 1000) -> DataFram
         .distinct().checkpoint()
     labels = undirected.select(F.col("a").alias("airport")).distinct() \
         .withColumn("component", F.col("airport")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = (undirected.join(labels, undirected["b"] == labels["airport"])
                    .select(undirected["a"].alias("airport"), F.col("component").alias("offer")))
         best = offered.groupBy("airport").agg(F.min("offer").alias("offer"))

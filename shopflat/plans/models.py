@@ -97,7 +97,7 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     only one label occurs there). The model is saved to ``model_path`` (a new
     folder under the shared folder by default) for later scoring.
     """
-    shops = read_shop_records(spark, tables_dir, spread=True)
+    shops = read_shop_records(spark, tables_dir)
     features = robot_features(classified_records(shops))
     labelled = features.join(robot_labels(read_robotic_shopping(spark, tables_dir)), "shopid")
     train, held_out = split_by_day(labelled)
@@ -139,7 +139,7 @@ def robot_scoring(spark: SparkSession, tables_dir: str,
         model = PipelineModel.load(model_path)
     else:
         model, _, _ = train_robot_model(spark, tables_dir)
-    shops = read_shop_records(spark, tables_dir, spread=True)
+    shops = read_shop_records(spark, tables_dir)
     features = robot_features(classified_records(shops))
     with_verdict = read_robotic_shopping(spark, tables_dir).where(
         F.col("shopid").isNotNull()).select("shopid").distinct()
@@ -189,8 +189,12 @@ def search_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     dated the day after the last partition day."""
     shops = read_shop_records(spark, tables_dir)
     # UTC hour of the search instant, independent of the session time zone.
-    hour = F.pmod(F.floor(signed_long(F.col("request.systemtimestamp")) / 3_600_000), 24)
-    counted = (shops.where(hour.isNotNull())
+    millis = signed_long(F.col("request.systemtimestamp"))
+    hour = F.pmod(F.floor(millis / 3_600_000), 24)
+    # Times far from the partition day (zero, seconds for milliseconds) are junk.
+    day = F.unix_date(F.make_date(*(F.col(c).cast("int") for c in PARTITION_COLUMNS)))
+    near = F.abs(F.floor(millis / 86_400_000) - day) <= 31
+    counted = (shops.where(hour.isNotNull() & near)
                .groupBy(F.col("request.posbookingchannel").alias("posbookingchannel"),
                         hour.alias("hour"), *PARTITION_COLUMNS)
                .agg(F.count(F.lit(1)).alias("searches")))

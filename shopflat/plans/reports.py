@@ -28,7 +28,7 @@ PCC_RULES = ("WRONG_PCC_LEN", "INCORRECT_PCC", "WRONG_PCC_EXTENSION")
 
 
 def classified_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return classified_records(read_shop_records(spark, tables_dir, spread=True))
+    return classified_records(read_shop_records(spark, tables_dir))
 
 
 # --- per record ---------------------------------------------------------------
@@ -192,12 +192,13 @@ def passenger_mix_by_channel(classified: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("searches")))
 
 
-def approx_distinct_searches_by_pcc(shops: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct shop ids per day and agency code;
+def approx_distinct_searches_by_pcc(shops: DataFrame, lg_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct shop ids per day and agency code;
     mergeable sketches, so each task ships one small sketch per group."""
     return (shops.where(F.col("shopid").isNotNull())
             .groupBy(*PARTITION_COLUMNS, F.col("request.pospcc").alias("pospcc"))
-            .agg(F.approx_count_distinct("shopid", rsd).cast("double").alias("approx_searches")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("shopid", lg_size))
+                 .cast("double").alias("approx_searches")))
 
 
 def approx_itinerary_count_quantiles(summary: DataFrame, accuracy: int = 10000) -> DataFrame:

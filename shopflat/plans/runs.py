@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,15 @@ def record_status(spark: SparkSession, out_dir: str, run_date: str, pipeline: st
     event.coalesce(1).write.mode("append").parquet(f"{out_dir}/_runs")
 
 
+def finished_days(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The run dates that the run log under ``out_dir`` reports as SUCCESS."""
+    try:
+        log = spark.read.schema(RUN_LOG_DDL).parquet(f"{out_dir}/_runs")
+    except AnalysisException:
+        log = spark.createDataFrame([], RUN_LOG_DDL)
+    return log.where(F.col("status") == "SUCCESS").select("run_date").distinct()
+
+
 def latest_attempts(job_runs: DataFrame) -> DataFrame:
     """Latest attempt per pipeline and run date: greatest ``started_at``, ties
     by greatest ``run_id``. A max over a struct aggregates partially per task,

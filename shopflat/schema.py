@@ -61,9 +61,9 @@ RUN_COUNTERS = (
     "WRONG_PCC_EXTENSION",
     "UNKNOWN_TRIP_TYPE",
     "EMPTY_FLIGHTS",
-    "NULL_FLIGHT",
     "DIFFERENT_MARKETING_CARRIER",
     "AIRPORT_MISMATCH",
+    "NULL_FLIGHT",
 )
 
 # Itinerary screening verdicts.
@@ -71,7 +71,7 @@ EMPTY_FLIGHTS = "EMPTY_FLIGHTS"
 DIFFERENT_MARKETING_CARRIER = "DIFFERENT_MARKETING_CARRIER"
 AIRPORT_MISMATCH = "AIRPORT_MISMATCH"
 ACCEPTED = "ACCEPTED"
-ITINERARY_COUNTERS = (EMPTY_FLIGHTS, "NULL_FLIGHT", DIFFERENT_MARKETING_CARRIER, AIRPORT_MISMATCH)
+ITINERARY_COUNTERS = (EMPTY_FLIGHTS, DIFFERENT_MARKETING_CARRIER, AIRPORT_MISMATCH, "NULL_FLIGHT")
 
 # Everything the extract and the flatten read from a search record. Reading
 # through this schema keeps the scan narrow (nested fields included) and accepts

@@ -13,6 +13,8 @@ from what it wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -212,32 +214,51 @@ def streaming_hourly_channel_counts(spark: SparkSession, tables_dir: str) -> Dat
 
 def run_streaming_verdict_join(spark: SparkSession, shops_path: str, verdicts_path: str,
                                out_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Stream-stream join of searches and verdicts on shop id, where the
-    verdict's partition day is the search's or the next one. Watermarks on
-    both partition dates bound the join state to that one-day allowance."""
+    """Pairs of searches and verdicts on shop id, where the verdict's partition
+    day is the search's or the next one, whatever order the files arrive in.
+
+    Both logs run as one stream. Each batch stores its rows under its id and
+    matches them with those of the same and the neighbouring days that earlier
+    batches stored; a repeated batch writes the same folders again.
+    """
     searches = (_partition_date(shop_record_stream(spark, shops_path,
                                                    max_files_per_trigger=files_per_batch))
-                .where(F.col("shopid").isNotNull())
-                .select(F.col("shopid").alias("s_shopid"), F.col("partition_ts").alias("s_ts"))
-                .withWatermark("s_ts", "2 days"))
+                .select("shopid", F.col("partition_ts").alias("ts"), F.lit(True).alias("is_search"),
+                        F.lit(None).cast("string").alias("roboticshopindicator")))
     verdicts = (_partition_date(spark.readStream.option("maxFilesPerTrigger", files_per_batch)
                                 .schema(ROBOTIC_TABLE_DDL).parquet(verdicts_path))
-                .where(F.col("shopid").isNotNull())
-                .select(F.col("shopid").alias("v_shopid"), F.col("partition_ts").alias("v_ts"),
-                        "roboticshopindicator")
-                .withWatermark("v_ts", "2 days"))
-    joined = searches.join(verdicts, F.expr(
-        "s_shopid = v_shopid AND v_ts >= s_ts AND v_ts <= s_ts + INTERVAL 1 DAY"))
-    out = joined.select(F.col("s_shopid").alias("shopid"),
-                        utc_date(F.col("s_ts")).alias("search_date"),
-                        utc_date(F.col("v_ts")).alias("verdict_date"), "roboticshopindicator")
-    query = (out.writeStream.format("parquet").option("path", f"{out_dir}/rows")
+                .select("shopid", F.col("partition_ts").alias("ts"),
+                        F.lit(False).alias("is_search"), "roboticshopindicator"))
+    stored = "shopid string, ts timestamp, is_search boolean, roboticshopindicator string"
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        s, v = left.where("is_search").alias("s"), right.where("not is_search").alias("v")
+        return s.join(v, F.expr("s.shopid = v.shopid AND v.ts >= s.ts "
+                                "AND unix_seconds(v.ts) <= unix_seconds(s.ts) + 86400")).select(
+            F.col("s.shopid").alias("shopid"), utc_date(F.col("s.ts")).alias("search_date"),
+            utc_date(F.col("v.ts")).alias("verdict_date"), F.col("v.roboticshopindicator"))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
+        seen = spark.read.schema(f"{stored}, batch int").parquet(f"{out_dir}/seen")
+        new = seen.where(F.col("batch") == batch_id)
+        span = new.agg(F.min("ts"), F.max("ts")).first()
+        day = dt.timedelta(days=1)
+        old = seen.where(F.col("batch") < batch_id)
+        if span[0] is not None:
+            old = old.where(F.col("ts").between(span[0] - day, span[1] + day))
+        pairs(new, new.unionByName(old)).unionByName(pairs(old, new)) \
+            .write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+
+    query = (searches.unionByName(verdicts).where(F.col("shopid").isNotNull())
+             .writeStream.foreachBatch(match)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
     return _read_output(
         spark, f"{out_dir}/rows",
-        "shopid string, search_date date, verdict_date date, roboticshopindicator string")
+        "shopid string, search_date date, verdict_date date, roboticshopindicator string, "
+        "batch int").drop("batch")
 
 
 def streaming_robot_verdict_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,20 +269,28 @@ def streaming_robot_verdict_join(spark: SparkSession, tables_dir: str) -> DataFr
 
 def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
                          files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Drop exact re-deliveries as the log streams in. Copies share a partition
-    day, so the dedupe key includes the day's timestamp and the watermark on it
-    lets each day's dedupe state go once the day is past. The state holds a
-    SHA-256 of each row's full JSON text (every column and nested value,
-    nulls written out) rather than the nested row itself."""
-    records = _partition_date(shop_record_stream(spark, shops_path, schema=None,
-                                                 max_files_per_trigger=files_per_batch))
-    row_text = F.to_json(F.struct(*[F.col(c) for c in records.columns if c != "partition_ts"]),
-                         {"ignoreNullFields": "false"})
-    kept = (records.withColumn("_row_key", F.sha2(row_text, 256))
-            .withWatermark("partition_ts", "1 day")
-            .dropDuplicates(["_row_key", "partition_ts"]))
-    query = (kept.drop("partition_ts", "_row_key").writeStream.format("parquet")
-             .option("path", f"{out_dir}/log")
+    """Drop exact re-deliveries as the log streams in, however late they come.
+
+    Each batch keeps one of its own copies and leaves out rows that other batches
+    have written for the same days. Rows are compared by a SHA-256 of their full
+    JSON text (every column and nested value, nulls written out).
+    """
+    records = shop_record_stream(spark, shops_path, schema=None,
+                                 max_files_per_trigger=files_per_batch)
+    row_text = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
+    keys = "_row_key string, year string, month string, day string, batch int"
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        own = batch.withColumn("_row_key", F.sha2(row_text, 256)).dropDuplicates(["_row_key"])
+        if batch_id:
+            days = batch.select(*PARTITION_COLUMNS).distinct()
+            written = (spark.read.schema(keys).parquet(f"{out_dir}/log")
+                       .where(F.col("batch") < batch_id)
+                       .join(days, list(PARTITION_COLUMNS), "left_semi").select("_row_key"))
+            own = own.join(written, "_row_key", "left_anti")
+        own.write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
+
+    query = (records.writeStream.foreachBatch(keep_new)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
@@ -279,34 +308,26 @@ def streaming_search_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_streaming_request_upsert(spark: SparkSession, shops_path: str, indicators: DataFrame,
                                  loaded: DataFrame, out_dir: str,
                                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Upsert each micro-batch's request rows into the request table.
+    """Upsert the request rows of a stream of searches into the request table.
 
-    The table is kept as immutable versions ``version=<batch id>``; each batch
-    builds the next version from the previous one (rows of the batch's
-    searches replaced) and writes it whole, so a replayed batch rewrites the
-    same version and readers always see a complete table.
+    Each batch writes only its own new rows, under its id, so a repeated batch
+    replaces them and no batch rewrites the table. The table is all new rows and
+    the loaded rows of searches that have none.
     """
     indicators = indicators.select("shopid", "roboticshopindicator")
-    # The starting table is written once; a resumed run keeps the one it wrote.
-    loaded.write.mode("ignore").parquet(f"{out_dir}/versions/version=-1")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        versions = spark.read.parquet(f"{out_dir}/versions")
-        previous = versions.where(F.col("version") < batch_id)
-        last = previous.agg(F.max("version")).first()[0]
-        current = previous.where(F.col("version") == last).drop("version")
-        new_rows = request_rows(carrier_extract(batch, indicators))
-        upsert_by_search(current, new_rows).write.mode("overwrite").parquet(
-            f"{out_dir}/versions/version={batch_id}")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        request_rows(carrier_extract(batch, indicators)).write.mode("overwrite").parquet(
+            f"{out_dir}/rows/batch={batch_id}")
 
     query = (shop_record_stream(spark, shops_path, max_files_per_trigger=files_per_batch)
-             .writeStream.foreachBatch(upsert)
+             .writeStream.foreachBatch(add)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)
-    versions = spark.read.parquet(f"{out_dir}/versions")
-    last = versions.agg(F.max("version").alias("version"))
-    return versions.join(F.broadcast(last), "version").drop("version")
+    new_rows = _read_output(spark, f"{out_dir}/rows", ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in loaded.schema))
+    return upsert_by_search(loaded, new_rows.select(*loaded.columns))
 
 
 def streaming_request_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -84,22 +84,26 @@ def test_partitioned_verdict_load_replaces_only_loaded_days(spark, tables_root,
 def test_restarted_days_replace_their_folder(spark, tables_root, scratch):
     out = os.path.join(scratch, "restart")
     rows = jobs.extract_day_restart(spark, _tables(tables_root))
-    jobs.write_restarted_days(rows, out)
-    jobs.write_restarted_days(rows, out)
+    days = [r.run_date for r in rows.select("run_date").distinct().collect()]
+    jobs.write_restarted_days(rows, days, out)
     assert spark.read.text(out).count() == rows.count()
+    jobs.write_restarted_days(rows.limit(0), days, out)
+    assert spark.read.text(out).count() == 0
 
 
 def test_restart_job_writes_days_counters_and_status(spark, tables_root, scratch):
     out = os.path.join(scratch, "restart-job")
     rows = jobs.run_extract_restart_job(spark, _tables(tables_root), out)
-    again = jobs.run_extract_restart_job(spark, _tables(tables_root), out)
-    assert spark.read.text(os.path.join(out, "lines")).count() == again.count() == rows.count()
+    written = spark.read.text(os.path.join(out, "lines")).count()
     counters = spark.read.parquet(os.path.join(out, "COUNTERS"))
-    days = {r.run_date for r in rows.select("run_date").distinct().collect()}
-    assert {str(r.run_date) for r in counters.select("run_date").distinct().collect()} >= days
-    status = spark.read.parquet(os.path.join(out, "_runs"))
-    days_run = status.select("run_date").distinct().count()
-    assert status.where("status = 'SUCCESS'").count() == 2 * days_run
+    assert written > 0
+    assert jobs.run_extract_restart_job(spark, _tables(tables_root), out).count() == 0
+    assert spark.read.text(os.path.join(out, "lines")).count() == written
+    status = spark.read.parquet(os.path.join(out, "_runs")).where("status = 'SUCCESS'")
+    assert status.count() == status.select("run_date", "run_id").distinct().count() > 0
+    assert {str(r.run_date) for r in counters.select("run_date").distinct().collect()} \
+        <= {r.run_date for r in status.collect()}
+    assert rows.columns[0] == "run_date"
 
 
 def test_verdict_text_files_match_feed_table(spark, tables_root, scratch):
