@@ -30,7 +30,7 @@ from shopflat.llm.words import mix
 from shopflat.sources.tables import read_table
 
 SEED = 16                     # characters of an exact run that places a window
-SAMPLES = 4                   # sampled places of the walk per hash
+SAMPLES = 6                   # sampled places of the walk per hash
 REPEATS = 40                  # hashes per window
 ITEMS_PER_PASS = 20_000       # items whose runs are held by a task at once
 _PRIME = np.uint64(0x100000001B3)
