@@ -156,7 +156,8 @@ def _match(windows: DataFrame, items: DataFrame, most_edits: float) -> DataFrame
     left = windows.select("doc_id", "start", "window", F.posexplode("hashes").alias("n", "hash"))
     right = items.select("item_id", "item", F.posexplode("hashes").alias("n", "hash"))
     pairs = left.join(right, ["n", "hash"]) \
-        .select("doc_id", "start", "window", "item_id", "item").distinct()
+        .groupBy("doc_id", "start", F.length("window").alias("size"), "item_id") \
+        .agg(F.first("window").alias("window"), F.first("item").alias("item"))
     allowed = F.floor(F.length("item") * most_edits).cast("int")
     return pairs.withColumn("edits", F.levenshtein("window", "item")) \
         .where(F.col("edits") <= allowed) \
