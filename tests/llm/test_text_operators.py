@@ -12,7 +12,7 @@ from shopflat.llm.chat import render_conversations
 from shopflat.llm.decontamination import drop_contaminated, find_passages
 from shopflat.llm.language import document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
-from shopflat.llm.lines import drop_repeated_lines
+from shopflat.llm.lines import drop_repeated_lines, simhash
 from shopflat.llm.neighbours import embedding_neighbours, nearest_neighbours
 from shopflat.llm.pseudonyms import pseudonymise
 
@@ -75,6 +75,17 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_simhash_is_the_majority_for_every_length(spark):
+    rng = np.random.default_rng(5)
+    rows = [(n, [int(v) for v in rng.integers(-2**63, 2**63 - 1, n)])
+            for n in (1, 7, 8, 63, 64, 127, 128, 129, 200, 256)]
+    frame = spark.createDataFrame(rows, "n int, words array<long>")
+    found = {r.n: r.bits for r in frame.select("n", simhash(F.col("words")).alias("bits")).collect()}
+    for n, words in rows:
+        majority = sum(1 << k for k in range(63) if sum(w >> k & 1 for w in words) > n // 2)
+        assert found[n] == majority
+
+
 def test_pseudonyms_keep_format_and_come_back(spark):
     # All personal values are made up for the test.
     text = "+1 (017) 555-0100, 203.0.113.9, 2016-02-29, 4111111111111111 and 4111111111111111"
