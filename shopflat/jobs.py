@@ -178,14 +178,16 @@ def flatten_table_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from shopflat.operators.numbering import number_in_order
     # The range sort samples its input before sorting it; keeping the rows
-    # (memory, spilling to disk) stops the three-scan flatten from being
+    # (memory, spilling to disk) stops the flatten's joins from being
     # computed twice. Recomputing them after a lost executor gives the same
     # rows, and the sort fixes their order, so a cache is enough here; the
     # sorted lines themselves are checkpointed by the numbering.
     staged = flatten_from_tables(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
     ordered = flatten_ordered(staged)
     lines = ordered.select(flatten_line_column().alias("line"))
-    return number_in_order(lines, "position").select("position", "line")
+    numbered = number_in_order(lines, "position").select("position", "line")
+    staged.unpersist()
+    return numbered
 
 
 def flatten_extract_diff(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ from shopflat.operators.screening import with_carrier_tally, with_screening
 from shopflat.operators.summary import SUMMARY_COLUMNS, summary_columns
 from shopflat.operators.validate import classify_requests
 from shopflat.schema import DEFAULT_CHANNELS, DEFAULT_DATE_RANGE_DAYS, EXTRACT_COLUMNS
+from shopflat.session import ensure_checkpoint_dir
 from shopflat.sources.tables import (
     ROBOTIC_FEED_LINES,
     Day,
@@ -156,8 +157,12 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
             compact.select(*SUMMARY_COLUMNS, *PARTITION_COLUMNS, F.inline_outer("carriers"))
             .where(F.col("carriershare").isNotNull()),
             indicators.select("shopid", "roboticshopindicator")).select(*EXTRACT_COLUMNS)
+        # Checkpointed, the joined rows serve both the files and the caller.
+        ensure_checkpoint_dir(spark)
+        rows = rows.checkpoint()
         write_extract_files(rows, out_dir, sep, num_files, compress)
         write_run_audit(run_audit(compact, run_date), out_dir, replace=False)
+        compact.unpersist()
         record_status(spark, out_dir, run_date, "extract", tables_dir, "SUCCESS")
         return rows
     except Exception:
