@@ -12,7 +12,7 @@ from shopflat.llm.chat import render_conversations
 from shopflat.llm.decontamination import drop_contaminated, find_passages
 from shopflat.llm.language import document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
-from shopflat.llm.lines import drop_repeated_lines, simhash
+from shopflat.llm.lines import drop_repeated_lines, lane_sums, simhash
 from shopflat.llm.neighbours import embedding_neighbours, nearest_neighbours
 from shopflat.llm.pseudonyms import pseudonymise
 
@@ -77,15 +77,33 @@ def test_repeated_lines(spark):
 
 def test_simhash_is_the_majority_for_every_length(spark):
     rng = np.random.default_rng(5)
-    rows = [(n, [int(v) for v in rng.integers(-2**63, 2**63 - 1, n)])
-            for n in (1, 7, 8, 63, 64, 127, 128, 129, 200, 256)]
-    frame = spark.createDataFrame(rows, "n int, words array<long>")
-    found = {r.n: r.bits for r in frame.select("n", simhash(F.col("words")).alias("bits")).collect()}
-    for n, words in rows:
-        majority = sum(1 << k for k in range(63) if sum(w >> k & 1 for w in words) > n // 2)
+    lengths = (1, 7, 8, 63, 64, 127, 128, 129, 200, 256, 700)
+    hashes = {n: rng.integers(-2**63, 2**63 - 1, (n, 2)) for n in lengths}
+    frame = spark.createDataFrame([(n, int(a), int(b)) for n in lengths for a, b in hashes[n]],
+                                  "n int, a long, b long")
+    sums = frame.groupBy("n").agg(*lane_sums(F.col("a"), F.col("b")))
+    found = {r.n: r.bits for r in sums.select("n", simhash().alias("bits")).collect()}
+    # Bit 6 k + i is bit 8 i + k of the first hash, then 8 i + k - 8 of the second.
+    places = [(k // 8, 8 * i + k % 8) for k in range(10) for i in range(6)]
+    for n, pairs in hashes.items():
+        majority = sum(1 << at for at, (which, bit) in enumerate(places)
+                       if 2 * int((pairs[:, which] >> bit & 1).sum()) >= n)
         assert found[n] == majority
 
 
+def test_similar_lines_in_odd_documents(spark):
+    rng = np.random.default_rng(7)
+    words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne") for b in ("ra", "su", "ti", "vo", "we")]
+    line = " ".join(rng.choice(words, 60))
+    docs = texts(spark, "a " * 100_000, "b\n" * 5_000 + line, f"{line}\n{line}", f"x {line}\ny",
+                 "\n" * 50).unionByName(texts(spark, "a " * 100_000))
+    rows = [r for r in drop_repeated_lines(docs).collect()]
+    left = {r.doc_id: r for r in rows}
+    assert len(rows) == 6 and [r.lines_removed for r in rows if r.doc_id == 0] == [0, 0]
+    assert left[1].text.endswith(line) and (left[2].text, left[2].lines_removed) == ("", 2)
+    assert (left[3].text, left[4].text) == ("y", "\n" * 50)
+
+
 def test_pseudonyms_keep_format_and_come_back(spark):
     # All personal values are made up for the test.
     text = "+1 (017) 555-0100, 203.0.113.9, 2016-02-29, 4111111111111111 and 4111111111111111"
