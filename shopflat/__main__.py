@@ -1,6 +1,7 @@
 """Command line for the daily jobs.
 
     python -m shopflat extract --tables DIR --out DIR [--day YYYY MM DD] [--gzip] [--files N]
+    python -m shopflat extract --log AVRO_DIR --feed TEXT_DIR --out DIR [--split-bytes N]
     python -m shopflat flatten --tables DIR --day YYYY MM DD --table NAME --location DIR
     python -m shopflat restart --tables DIR --out DIR
     python -m shopflat load --tables DIR --url JDBC_URL --request-table T --response-table T
@@ -22,7 +23,11 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
 
     extract = jobs.add_parser("extract", help="validated searches to delimited carrier rows")
-    extract.add_argument("--tables", required=True, help="folder holding the input tables")
+    source = extract.add_mutually_exclusive_group(required=True)
+    source.add_argument("--tables", help="folder holding the input tables")
+    source.add_argument("--log", help="folder of Avro search logs (needs --feed)")
+    extract.add_argument("--feed", help="folder of indicator text files, with --log")
+    extract.add_argument("--split-bytes", type=int, help="largest input split, with --log")
     extract.add_argument("--out", required=True, help="new output folder")
     extract.add_argument("--day", nargs=3, metavar=("YYYY", "MM", "DD"),
                          help="partition day to read (default: every day)")
@@ -49,23 +54,32 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--request-table", required=True)
     load.add_argument("--response-table", required=True)
     load.add_argument("--batch-size", type=int, default=10_000)
+    load.add_argument("--response-batch-size", type=int,
+                      help="for the response table (default: --batch-size)")
     load.add_argument("--driver", help="JDBC driver class, when the URL does not imply one")
     load.add_argument("--day", nargs=3, metavar=("YYYY", "MM", "DD"))
     return parser
 
 
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.job == "extract" and bool(args.log) != bool(args.feed):
+        parser.error("--log and --feed belong together")
     from shopflat.session import build_session
 
     spark = build_session("shopflat-" + args.job)
     if args.job == "extract":
-        from shopflat.plans.extract import run_extract_job
+        from shopflat.plans.extract import run_extract_job, run_extract_job_on_files
         days = [tuple(args.day)] if args.day else None
-        rows = run_extract_job(spark, args.tables, args.out, days=days,
-                               channels=args.channels, date_range_days=args.date_range,
-                               sep=args.sep, robotic_sep=args.robotic_sep,
-                               num_files=args.files, compress=args.gzip)
+        options = {"days": days, "channels": args.channels, "date_range_days": args.date_range,
+                   "sep": args.sep, "robotic_sep": args.robotic_sep, "num_files": args.files,
+                   "compress": args.gzip}
+        if args.log:
+            rows = run_extract_job_on_files(spark, args.log, args.feed, args.out,
+                                            max_split_bytes=args.split_bytes, **options)
+        else:
+            rows = run_extract_job(spark, args.tables, args.out, **options)
         print(f"extract: {rows.count()} rows written under {args.out}")
         return 0
     if args.job == "flatten":
@@ -80,7 +94,8 @@ def main(argv: list[str] | None = None) -> int:
         props = {"driver": args.driver} if args.driver else None
         days = [tuple(args.day)] if args.day else None
         loaded = run_table_load_job(spark, args.tables, args.url, args.request_table,
-                                    args.response_table, args.batch_size, props, days)
+                                    args.response_table, args.batch_size, props, days,
+                                    args.response_batch_size)
         print(f"load: {loaded} rows appended to each table")
         return 0
     from shopflat.jobs import run_extract_restart_job

@@ -39,7 +39,7 @@ from shopflat.plans.flatten import (
     request_flatten,
 )
 from shopflat.plans.runs import days_to_rerun
-from shopflat.session import run_dir
+from shopflat.session import ensure_checkpoint_dir, run_dir
 from shopflat.sources.tables import (
     JOB_RUNS,
     LANDED_FILES,
@@ -89,19 +89,41 @@ def response_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_table_load_job(spark: SparkSession, tables_dir: str, url: str, request_table: str,
                        response_table: str, batch_size: int = loads.DEFAULT_BATCH_SIZE,
                        properties: dict[str, str] | None = None,
-                       days: list[tuple[str, str, str]] | None = None) -> int:
+                       days: list[tuple[str, str, str]] | None = None,
+                       response_batch_size: int | None = None) -> int:
     """Append one extract run to the request and response database tables in
-    batches of ``batch_size``; returns the number of extract rows loaded.
+    batches of ``batch_size`` (``response_batch_size`` for the response table, when
+    given); returns the number of extract rows loaded.
 
     The extract is staged once (checkpointed to the shared folder) and both
     tables are written from it. A retried task can append its batch again;
-    :func:`request_table_upsert` rebuilds a table without such repeats."""
+    :func:`run_table_upsert_job` loads without such repeats."""
+    ensure_checkpoint_dir(spark)
     rows = extract_from_tables(spark, tables_dir, days=days).checkpoint()
     loads.append_jdbc(loads.request_rows(rows), url, request_table, batch_size, properties)
-    loads.append_jdbc(loads.response_rows(rows), url, response_table, batch_size, properties)
+    loads.append_jdbc(loads.response_rows(rows), url, response_table,
+                      response_batch_size or batch_size, properties)
     return rows.count()
 
 
+def run_table_upsert_job(spark: SparkSession, tables_dir: str, request_table: str,
+                         response_table: str, out_dir: str,
+                         days: list[tuple[str, str, str]] | None = None) -> None:
+    """Load one extract run into two catalog tables, replacing the rows of its
+    searches; loading a run twice gives the same tables.
+
+    Each table's new version is written whole to ``out_dir``, a new folder, before
+    the table changes over to it in one step.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = extract_from_tables(spark, tables_dir, days=days).checkpoint()
+    for table, new_rows in ((request_table, loads.request_rows(rows)),
+                            (response_table, loads.response_rows(rows))):
+        version = loads.upsert_by_search(spark.table(table), new_rows) \
+            if spark.catalog.tableExists(table) else new_rows
+        loads.replace_table(version, table, f"{out_dir}/{table}")
+
+
 def request_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.upsert_by_search(read_table(spark, tables_dir, REQUEST_LOADED),
                                   request_table_load(spark, tables_dir))

@@ -30,12 +30,14 @@ from shopflat.operators.summary import SUMMARY_COLUMNS, summary_columns
 from shopflat.operators.validate import classify_requests
 from shopflat.schema import DEFAULT_CHANNELS, DEFAULT_DATE_RANGE_DAYS, EXTRACT_COLUMNS
 from shopflat.session import ensure_checkpoint_dir
+from shopflat.sources.avro import read_avro_shop_records
 from shopflat.sources.tables import (
     ROBOTIC_FEED_LINES,
     Day,
     read_shop_records,
     read_table,
 )
+from shopflat.sources.text import read_indicator_files
 
 PARTITION_COLUMNS = ("year", "month", "day")
 
@@ -72,6 +74,22 @@ def carrier_extract(shops: DataFrame, indicators: DataFrame,
     return joined.select(*EXTRACT_COLUMNS, *extra)
 
 
+def compact_records(classified: DataFrame) -> DataFrame:
+    """Each record reduced to its summary, its carrier tally and a few counter
+    inputs: all that the extract's rows and the run's counters need."""
+    from shopflat.plans.audit import record_counts
+    return classified.select(*summary_columns(), *PARTITION_COLUMNS, "reject_reason", "carriers",
+                             *record_counts(classified))
+
+
+def compact_extract(compact: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The extract's rows from :func:`compact_records`."""
+    rows = compact.select(*SUMMARY_COLUMNS, *PARTITION_COLUMNS, F.inline_outer("carriers")) \
+        .where(F.col("carriershare").isNotNull())
+    return attach_indicator(rows, indicators.select("shopid", "roboticshopindicator")) \
+        .select(*EXTRACT_COLUMNS)
+
+
 def extract_line_column(sep: str = "|") -> Column:
     """The written text line of an extract row: no header, quoting or escaping;
     null text empty, but a null carrier or rank printed as ``null``."""
@@ -108,9 +126,11 @@ def extract_from_tables(spark: SparkSession, tables_dir: str,
 
 
 def write_extract_files(rows: DataFrame, out_dir: str, sep: str = "|",
-                        num_files: int | None = None, compress: bool = False) -> None:
+                        num_files: int | None = None, compress: bool = False,
+                        batch_id: int | None = None) -> None:
     """Write the rows as text lines under ``out_dir/REQ``, which must not
-    exist yet (a finished run's output is never written over).
+    exist yet (a finished run's output is never written over). A stream's batch
+    has its own folder there, which a repeated batch writes again.
 
     All rows of one shop id land in the same file, and each file is sorted by
     shop id. The default file count is left to Spark (adaptive coalescing
@@ -119,10 +139,10 @@ def write_extract_files(rows: DataFrame, out_dir: str, sep: str = "|",
     keyed = rows.repartition(num_files, "shopid") if num_files else rows.repartition("shopid")
     writer = (keyed.sortWithinPartitions("shopid")
               .select(extract_line_column(sep).alias("line"))
-              .write.mode("errorifexists"))
+              .write.mode("errorifexists" if batch_id is None else "overwrite"))
     if compress:
         writer = writer.option("compression", "gzip")
-    writer.text(f"{out_dir}/REQ")
+    writer.text(f"{out_dir}/REQ" if batch_id is None else f"{out_dir}/REQ/batch={batch_id}")
 
 
 def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date: str | None = None,
@@ -131,42 +151,61 @@ def run_extract_job(spark: SparkSession, tables_dir: str, out_dir: str, run_date
                     date_range_days: int = DEFAULT_DATE_RANGE_DAYS,
                     sep: str = "|", robotic_sep: str = DEFAULT_ROBOTIC_SEP,
                     num_files: int | None = None, compress: bool = False) -> DataFrame:
-    """Run the daily extract end to end and return its rows.
+    """Run the daily extract over the tables folder; see :func:`run_extract`."""
+    return run_extract(spark, read_shop_records(spark, tables_dir, days),
+                       read_indicator_feed(spark, tables_dir, robotic_sep), tables_dir, out_dir,
+                       run_date, days, channels, date_range_days, sep, num_files, compress)
+
+
+def run_extract_job_on_files(spark: SparkSession, log_path: str, feed_path: str, out_dir: str,
+                             run_date: str | None = None, days: Sequence[Day] | None = None,
+                             channels: Sequence[str] = DEFAULT_CHANNELS,
+                             date_range_days: int = DEFAULT_DATE_RANGE_DAYS,
+                             sep: str = "|", robotic_sep: str = DEFAULT_ROBOTIC_SEP,
+                             num_files: int | None = None, compress: bool = False,
+                             max_split_bytes: int | None = None) -> DataFrame:
+    """Run the daily extract over landed files: Avro search logs under ``log_path``
+    and indicator text files under ``feed_path``; see :func:`run_extract`."""
+    return run_extract(spark, read_avro_shop_records(spark, log_path, days,
+                                                     max_split_bytes=max_split_bytes),
+                       read_indicator_files(spark, feed_path, robotic_sep), log_path, out_dir,
+                       run_date, days, channels, date_range_days, sep, num_files, compress)
+
+
+def run_extract(spark: SparkSession, shops: DataFrame, indicators: DataFrame, source: str,
+                out_dir: str, run_date: str | None = None, days: Sequence[Day] | None = None,
+                channels: Sequence[str] = DEFAULT_CHANNELS,
+                date_range_days: int = DEFAULT_DATE_RANGE_DAYS, sep: str = "|",
+                num_files: int | None = None, compress: bool = False) -> DataFrame:
+    """Run the extract end to end and return its rows.
 
     Records the run as RUNNING, writes the delimited files, stores the run's
     counters beside them, then records SUCCESS (or FAIL and re-raises).
+    ``source`` names the input in the run's record.
     """
-    from shopflat.plans.audit import record_counts, run_audit, write_run_audit
+    from shopflat.plans.audit import run_audit, write_run_audit
     from shopflat.plans.runs import record_status
 
-    shops = read_shop_records(spark, tables_dir, days)
     if run_date is None:
         # Named days give the run date directly; otherwise the log is asked.
         run_date = (max(y + m + d for y, m, d in days) if days
                     else latest_partition_day(shops))
-    record_status(spark, out_dir, run_date, "extract", tables_dir, "RUNNING")
+    record_status(spark, out_dir, run_date, "extract", source, "RUNNING")
     try:
-        # One classification pass: each record is reduced to its summary, its
-        # carrier tally and a few counter inputs, kept for the rows and the audit.
-        classified = classified_records(shops, channels, date_range_days)
-        compact = classified.select(
-            *summary_columns(), *PARTITION_COLUMNS, "reject_reason", "carriers",
-            *record_counts(classified)).persist(StorageLevel.MEMORY_AND_DISK)
-        indicators = read_indicator_feed(spark, tables_dir, robotic_sep)
-        rows = attach_indicator(
-            compact.select(*SUMMARY_COLUMNS, *PARTITION_COLUMNS, F.inline_outer("carriers"))
-            .where(F.col("carriershare").isNotNull()),
-            indicators.select("shopid", "roboticshopindicator")).select(*EXTRACT_COLUMNS)
+        # One classification pass serves the rows and the audit.
+        compact = compact_records(classified_records(shops, channels, date_range_days)) \
+            .persist(StorageLevel.MEMORY_AND_DISK)
+        rows = compact_extract(compact, indicators)
         # Checkpointed, the joined rows serve both the files and the caller.
         ensure_checkpoint_dir(spark)
         rows = rows.checkpoint()
         write_extract_files(rows, out_dir, sep, num_files, compress)
         write_run_audit(run_audit(compact, run_date), out_dir, replace=False)
         compact.unpersist()
-        record_status(spark, out_dir, run_date, "extract", tables_dir, "SUCCESS")
+        record_status(spark, out_dir, run_date, "extract", source, "SUCCESS")
         return rows
     except Exception:
-        record_status(spark, out_dir, run_date, "extract", tables_dir, "FAIL")
+        record_status(spark, out_dir, run_date, "extract", source, "FAIL")
         raise
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflat.schema import REQUEST_TABLE_COLUMNS
+from shopflat.session import ensure_checkpoint_dir
 
 DEFAULT_BATCH_SIZE = 10_000
 
@@ -54,6 +55,7 @@ def upsert_by_search(loaded: DataFrame, new_rows: DataFrame) -> DataFrame:
     broadcast when Spark measures them small) then a union; loading the same
     run twice gives the same table. The new rows are read twice, so they are
     staged once (checkpointed to the shared folder) rather than recomputed."""
+    ensure_checkpoint_dir(new_rows.sparkSession)
     new_rows = new_rows.checkpoint()
     run_ids = new_rows.select("shopid").where(F.col("shopid").isNotNull()).distinct()
     kept = loaded.join(run_ids, "shopid", "left_anti")
@@ -65,6 +67,19 @@ def write_table_version(table: DataFrame, path: str) -> None:
     table.write.mode("errorifexists").parquet(path)
 
 
+def replace_table(table: DataFrame, name: str, path: str) -> None:
+    """Write a table version to the new folder ``path``, then let the catalog table
+    ``name`` point there; readers see the old version or the new one, never a mix."""
+    write_table_version(table, path)
+    spark = table.sparkSession
+    if spark.catalog.tableExists(name):
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.catalog.createTable(name, path, "parquet")
+
+
 def loaded_duplicate_rows(loaded: DataFrame) -> DataFrame:
     """Distinct request-table rows occurring two or more times, with copies."""
     cols = list(REQUEST_TABLE_COLUMNS)

@@ -21,12 +21,9 @@ from pyspark.sql import functions as F
 from shopflat.functions.dates import days_between, epoch_millis_to_instant, signed_long
 from shopflat.operators.summary import passenger_count_column, summary_columns
 from shopflat.plans.extract import PARTITION_COLUMNS, classified_records
-from shopflat.session import run_dir
+from shopflat.session import ensure_checkpoint_dir, run_dir
 from shopflat.sources.tables import read_robotic_shopping, read_shop_records
 
-# Models trained in this process, by tables folder, for scoring to reuse.
-_TRAINED: dict[str, str] = {}
-
 NUMERIC_FEATURES = ["pax", "itineraries", "round_trip", "search_hour", "lead_days",
                     "single_pax"]
 
@@ -99,12 +96,14 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     """
     shops = read_shop_records(spark, tables_dir)
     features = robot_features(classified_records(shops))
-    labelled = features.join(robot_labels(read_robotic_shopping(spark, tables_dir)), "shopid")
+    # Fitting reads the rows many times: the features are kept, not the log reread.
+    ensure_checkpoint_dir(spark)
+    labelled = features.join(robot_labels(read_robotic_shopping(spark, tables_dir)), "shopid") \
+        .checkpoint()
     train, held_out = split_by_day(labelled)
     model = robot_pipeline().fit(train)
     model_path = model_path or os.path.join(run_dir(spark, "robot-model"), "model")
     model.write().save(model_path)
-    _TRAINED[tables_dir] = model_path
     scored = score(model, held_out)
     labels = held_out.select("label").distinct().count()
     auc = (BinaryClassificationEvaluator(rawPredictionCol="robot_probability", labelCol="label")
@@ -131,10 +130,8 @@ def robot_classifier_train(spark: SparkSession, tables_dir: str) -> DataFrame:
 def robot_scoring(spark: SparkSession, tables_dir: str,
                   model_path: str | None = None) -> DataFrame:
     """Valid searches with no verdict row at all, scored by the model saved at
-    ``model_path`` by :func:`train_robot_model` (by default the one this
-    process last trained on the same tables), or by one trained and evaluated the
-    same way now."""
-    model_path = model_path or _TRAINED.get(tables_dir)
+    ``model_path`` by :func:`train_robot_model`, or by one trained and evaluated
+    the same way now."""
     if model_path:
         model = PipelineModel.load(model_path)
     else:

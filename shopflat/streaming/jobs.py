@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +29,10 @@ from shopflat.plans.extract import (
     PARTITION_COLUMNS,
     carrier_extract,
     classified_records,
-    extract_text_lines,
+    compact_extract,
+    compact_records,
     read_indicator_feed,
+    write_extract_files,
 )
 from shopflat.plans.loads import request_rows, upsert_by_search
 from shopflat.schema import ROBOTIC_TABLE_DDL, SHOP_RECORD_NARROW_DDL
@@ -99,13 +102,16 @@ def run_streaming_extract(spark: SparkSession, shops_path: str, indicators: Data
     indicators = indicators.select("shopid", "roboticshopindicator")
 
     def extract_batch(batch: DataFrame, batch_id: int) -> None:
-        classified = classified_records(batch)
-        rows = carrier_extract(batch, indicators)
-        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
-        (extract_text_lines(rows, sep).write.mode("overwrite")
-         .text(f"{out_dir}/REQ/batch={batch_id}"))
-        counter_values(classified).write.mode("overwrite").parquet(
+        # Screened once, for the rows and the counters; the lines come from the rows.
+        compact = compact_records(classified_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        folder = f"{out_dir}/rows/batch={batch_id}"
+        rows = compact_extract(compact, indicators)
+        rows.write.mode("overwrite").parquet(folder)
+        write_extract_files(spark.read.schema(rows.schema).parquet(folder), out_dir, sep,
+                            batch_id=batch_id)
+        counter_values(compact).write.mode("overwrite").parquet(
             f"{out_dir}/counters/batch={batch_id}")
+        compact.unpersist()
 
     query = (shop_record_stream(spark, shops_path, max_files_per_trigger=files_per_batch)
              .writeStream.foreachBatch(extract_batch)

@@ -11,14 +11,19 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from shopflat import jobs
-from shopflat.plans.extract import extract_from_tables, extract_text_lines, run_extract_job
+from shopflat.plans.extract import (
+    extract_from_tables,
+    extract_text_lines,
+    run_extract_job,
+    run_extract_job_on_files,
+)
 from shopflat.plans.flatten import (
     flatten_from_tables,
     flatten_line_column,
     flatten_ordered,
     write_flatten_table,
 )
-from shopflat.plans.loads import append_jdbc, read_jdbc, request_rows
+from shopflat.plans.loads import append_jdbc, read_jdbc, replace_table, request_rows
 from shopflat.schema import RUN_COUNTERS
 from shopflat.sources.avro import read_avro_shop_records, write_avro
 from shopflat.sources.tables import read_shop_records
@@ -212,3 +217,33 @@ def test_table_load_job_fills_both_tables(spark, tables_root, scratch):
     want = jobs.request_table_load(spark, tables)
     assert Counter(map(tuple, requests.select(*want.columns).collect())) == Counter(
         map(tuple, want.collect()))
+
+
+def test_extract_of_landed_files_equals_that_of_tables(spark, tables_root, scratch):
+    tables = os.path.join(tables_root, "sf0.001")
+    log, feed = os.path.join(scratch, "log"), os.path.join(scratch, "feed")
+    write_avro(spark.read.parquet(os.path.join(tables, "shop_records.parquet")), log,
+               partition_by=("year", "month", "day"))
+    spark.read.parquet(os.path.join(tables, "robotic_feed_lines.parquet")).select("line") \
+        .coalesce(1).write.text(feed)
+    days = [("2016", "03", "21"), ("2016", "03", "22")]
+    a, b = os.path.join(scratch, "a"), os.path.join(scratch, "b")
+    run_extract_job(spark, tables, a, days=days)
+    run_extract_job_on_files(spark, log, feed, b, days=days)
+    want, got = (sorted(r.value for r in spark.read.text(f"{d}/REQ").collect()) for d in (a, b))
+    assert want == got and want
+
+
+def test_loading_a_run_twice_gives_the_same_tables(spark, tables_root, scratch):
+    tables = os.path.join(tables_root, "sf0.001")
+    loaded = spark.read.parquet(os.path.join(tables, "request_loaded.parquet"))
+    replace_table(loaded, "upsert_requests", os.path.join(scratch, "v0"))
+    versions = []
+    for version in ("v1", "v2"):
+        jobs.run_table_upsert_job(spark, tables, "upsert_requests", "upsert_responses",
+                                  os.path.join(scratch, version))
+        versions.append([sorted(map(str, spark.table(t).collect()))
+                         for t in ("upsert_requests", "upsert_responses")])
+    assert versions[0] == versions[1]
+    assert versions[0][0] == sorted(map(str, jobs.request_table_upsert(spark, tables).collect()))
+    assert len(versions[0][1]) == jobs.response_table_load(spark, tables).count()

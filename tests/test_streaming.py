@@ -52,6 +52,12 @@ def test_streaming_extract_equals_batch_and_resumes(spark, split_log, scratch):
     again = streaming.run_streaming_extract(spark, os.path.join(folder, "shops"), indicators,
                                             out, files_per_batch=1)
     assert _rows(again.select(*cols)) == _rows(want)
+    lines = spark.read.text(os.path.join(out, "REQ")).select("value", "_metadata.file_path")
+    files: dict[str, list[str]] = {}
+    for value, path in lines.collect():
+        files.setdefault(path, []).append(value.split("|")[0])
+    assert sum(map(len, files.values())) == want.count()
+    assert all(ids == sorted(ids) for ids in files.values())
     total = streaming.accumulated_counters(spark, out).first()
     assert total["RECORDS_NUMBER"] == want.count()
 
