@@ -12,7 +12,7 @@ from shopflat.llm.chat import render_conversations
 from shopflat.llm.decontamination import drop_contaminated, find_passages
 from shopflat.llm.language import document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
-from shopflat.llm.lines import drop_repeated_lines, lane_sums, simhash
+from shopflat.llm.lines import drop_repeated_lines
 from shopflat.llm.neighbours import embedding_neighbours, nearest_neighbours
 from shopflat.llm.pseudonyms import pseudonymise
 
@@ -75,20 +75,23 @@ def test_repeated_lines(spark):
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
-def test_simhash_is_the_majority_for_every_length(spark):
-    rng = np.random.default_rng(5)
-    lengths = (1, 7, 8, 63, 64, 127, 128, 129, 200, 256, 700)
-    hashes = {n: rng.integers(-2**63, 2**63 - 1, (n, 2)) for n in lengths}
-    frame = spark.createDataFrame([(n, int(a), int(b)) for n in lengths for a, b in hashes[n]],
-                                  "n int, a long, b long")
-    sums = frame.groupBy("n").agg(*lane_sums(F.col("a"), F.col("b")))
-    found = {r.n: r.bits for r in sums.select("n", simhash().alias("bits")).collect()}
-    # Bit 6 k + i is bit 8 i + k of the first hash, then 8 i + k - 8 of the second.
-    places = [(k // 8, 8 * i + k % 8) for k in range(10) for i in range(6)]
-    for n, pairs in hashes.items():
-        majority = sum(1 << at for at, (which, bit) in enumerate(places)
-                       if 2 * int((pairs[:, which] >> bit & 1).sum()) >= n)
-        assert found[n] == majority
+def test_lines_with_one_changed_word(spark):
+    rng = np.random.default_rng(3)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    words = ["".join(rng.choice(letters, rng.integers(2, 11))) for _ in range(5000)]
+    rows = []
+    for n in range(450):
+        line = rng.choice(words, (10, 20, 50)[n % 3])
+        changed = line.copy()
+        changed[rng.integers(len(line))] = rng.choice(words)
+        rows += [(2 * n, " ".join(line), 1), (2 * n + 1, " ".join(changed), 1)]
+    docs = spark.createDataFrame(rows, DOC)
+    first = docs.select((F.col("doc_id") + 1).alias("doc_id"), F.col("text").alias("other"))
+    similar = docs.where("doc_id % 2 = 1").join(first, "doc_id") \
+        .where("levenshtein(text, other) <= 0.1 * greatest(length(text), length(other))")
+    near = {r.doc_id for r in similar.collect()}
+    removed = {r.doc_id for r in drop_repeated_lines(docs).where("lines_removed = 1").collect()}
+    assert len(near) > 350 and removed <= near and len(removed) >= 0.97 * len(near)
 
 
 def test_similar_lines_in_odd_documents(spark):
