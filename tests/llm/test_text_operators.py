@@ -71,10 +71,16 @@ def test_repeated_lines(spark):
                  None, "", "short line", "short line")
     rows = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert [rows[i].text for i in range(7)] == [f"{line}\nown a", "own b", rows[2].text, None, "",
-                                                "short line", "short line"]
+                                                "short line", ""]
     assert drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_short_lines_repeat_only_when_equal(spark):
+    docs = texts(spark, "All rights reserved.\n\n}\n12\nStep 1", "all rights reserved\n\n}\n12\nStep 2")
+    rows = {r.doc_id: (r.text, r.lines_removed) for r in drop_repeated_lines(docs).collect()}
+    assert rows == {0: ("All rights reserved.\n\n}\n12\nStep 1", 0), 1: ("\n}\n12\nStep 2", 1)}
+
+
 def test_lines_with_one_changed_word(spark):
     rng = np.random.default_rng(3)
     letters = list("abcdefghijklmnopqrstuvwxyz")
