@@ -100,6 +100,13 @@ def test_lines_with_one_changed_word(spark):
     assert len(near) > 350 and removed <= near and len(removed) >= 0.97 * len(near)
 
 
+def test_long_lines_with_an_insertion(spark):
+    rng = np.random.default_rng(4)
+    line = " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(150))
+    docs = texts(spark, line, f"{line[:7]}some more word {line[7:]}")
+    assert [r.lines_removed for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1]
+
+
 def test_similar_lines_in_odd_documents(spark):
     rng = np.random.default_rng(7)
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne") for b in ("ra", "su", "ti", "vo", "we")]
