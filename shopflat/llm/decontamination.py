@@ -3,16 +3,11 @@
 Both sides are compared in lower case with every run of other characters than
 letters and digits as one space. Then:
 
-1. a window as long as a benchmark item is laid wherever a text shares a short
-   run of characters with the item (a passage within the allowed edits keeps
-   such runs), so that the two line up;
-2. windows and items go through the same random walk (the CGK embedding): at
-   each step it notes the current character, and a random bit drawn from the
-   step and that character decides whether it moves on. Texts a few edits apart
-   fall back into step, so their edit distance becomes a Hamming distance;
-3. hashes of a few sampled places of the walk, repeated often enough for the
-   wanted recall, are joined between windows and items;
-4. the exact edit distance decides.
+1. a text and an item line up wherever they share short runs of characters. A
+   passage within the allowed edits keeps many such runs, and all at nearly the
+   same distance between their places in the text and in the item;
+2. wherever enough of them meet, the exact edit distance between the item and the
+   most similar stretch of text there decides.
 """
 
 from __future__ import annotations
@@ -25,13 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflat.llm.staging import staged
-from shopflat.llm.words import mix
 from shopflat.sources.tables import read_table
 
-SEED = 16                     # characters of an exact run that places a window
-SAMPLES = 6                   # sampled places of the walk per hash
-REPEATS = 40                  # hashes per window
+SEED = 8                      # characters of a shared run
+PER_RUN = 12                  # characters of an item for each shared run asked for
+LEAST_LENGTH = 16             # characters of the shortest item looked for
 ITEMS_PER_PASS = 20_000       # items whose runs are held by a task at once
 _PRIME = np.uint64(0x100000001B3)
 
@@ -57,72 +50,92 @@ def seeds(codes: np.ndarray) -> np.ndarray:
     return total ^ (total >> np.uint64(31))
 
 
-def sampled_walks(windows: list[np.ndarray], seed: int = 5) -> np.ndarray:
-    """``REPEATS`` hashes of each window, from its random walk.
+def letter_places(item: str) -> dict[str, int]:
+    """For each character a number with a bit set for each of its places."""
+    places: dict[str, int] = {}
+    for k, letter in enumerate(item):
+        places[letter] = places.get(letter, 0) | 1 << k
+    return places
 
-    Sampled places depend on nothing but the seed, and lie in the first part of
-    the walk that even the shortest window covers.
+
+def nearest_end(places: dict[str, int], size: int, text: str, anchored: bool = False) -> tuple[int, int]:
+    """The fewest edits between an item and a stretch of ``text``, and where that ends.
+
+    The stretch may start anywhere, or only where the text does if ``anchored``. One
+    step for each character updates a whole column of the edit table, held as the bits
+    of two numbers (Myers' algorithm).
     """
-    if not windows:
-        return np.empty((0, REPEATS), dtype=np.int64)
-    longest = max(w.size for w in windows)
-    text = np.zeros((len(windows), longest + 1), dtype=np.uint64)
-    for row, window in zip(text, windows):
-        row[:window.size] = window
-    reach = np.array([w.size for w in windows])
-    rows, hashes = np.arange(len(windows)), np.zeros((len(windows), REPEATS), dtype=np.uint64)
-    random = np.random.default_rng(seed)
-    places = random.integers(0, 3 * 64, (REPEATS, SAMPLES))
-    for walk in range(2):
-        at = np.zeros(len(windows), dtype=np.int64)
-        own = np.arange(REPEATS) % 2 == walk
-        for step in range(int(places.max()) + 1):
-            here = text[rows, np.minimum(at, reach)]
-            for repeat in np.flatnonzero(own & (places == step).any(axis=1)):
-                hashes[:, repeat] = mix(hashes[:, repeat] * _PRIME + here + np.uint64(1))
-            draw = mix(here * np.uint64(2 * 3 * 64) + np.uint64(2 * step + walk + 1))
-            at += (draw & np.uint64(1)).astype(np.int64)
-    return hashes.view(np.int64)
-
-
-def _windows(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
-    """Windows of ``docs`` (``doc_id``, ``plain``) that may hold one of the items."""
-    codes = [_codes(text) for _, text in items]
-    runs = [seeds(c) for c in codes]
-    keys = np.concatenate(runs) if runs else np.empty(0, dtype=np.uint64)
+    every, top = (1 << size) - 1, 1 << size - 1
+    up, down, edits, best = every, 0, size, (size, 0)
+    for end, letter in enumerate(text, 1):
+        same = places.get(letter, 0)
+        across = ((same & up) + up ^ up) | same
+        more, less = down | every & ~(across | up), up & across
+        edits += bool(more & top) - bool(less & top)
+        more, less = more << 1 | anchored, less << 1
+        same |= down
+        up, down = (less | ~(same | more)) & every, more & same & every
+        if edits < best[0]:
+            best = edits, end
+    return best
+
+
+def _search(docs: DataFrame, items: list[tuple[int, str]], most_edits: float) -> DataFrame:
+    """The best place of each item in each row of ``docs`` (``doc_id``, ``plain``)."""
+    runs = [seeds(_codes(text)) for _, text in items]
+    keys = np.concatenate(runs)
     order = np.argsort(keys, kind="stable")
     keys = keys[order]
     place = np.concatenate([np.arange(r.size) for r in runs])[order]
-    length = np.repeat([c.size for c in codes], [r.size for r in runs])[order]
+    number = np.repeat(np.arange(len(items)), [r.size for r in runs])[order]
+    sizes = np.array([len(text) for _, text in items])
+    allowed = np.floor(sizes * most_edits + 1e-9).astype(np.int64)
     marked = np.zeros(1 << 22, dtype=bool)
     marked[(keys & np.uint64(len(marked) - 1)).astype(np.int64)] = True
 
+    def likely(text: str) -> np.ndarray:
+        """Items and bands of distances, one band as wide as the allowed edits."""
+        own = seeds(_codes(text))
+        at = np.flatnonzero(marked[(own & np.uint64(len(marked) - 1)).astype(np.int64)])
+        low = np.searchsorted(keys, own[at], side="left")
+        many = np.searchsorted(keys, own[at], side="right") - low
+        # Each hit with every item run of the same hash.
+        hit = np.repeat(np.arange(at.size), many)
+        run = np.arange(hit.size) - np.repeat(np.cumsum(many) - many, many) + low[hit]
+        item = number[run]
+        band = (at[hit] - place[run]) // (allowed[item] + 1)
+        # The runs of a passage lie in one band or two neighbours.
+        both = np.concatenate([item, item]) << 32 | np.concatenate([band, band - 1]) + (1 << 31)
+        found, count = np.unique(both, return_counts=True)
+        found = found[count >= np.maximum(sizes[found >> 32] // PER_RUN, 1)]
+        return np.stack([found >> 32, (found & (1 << 32) - 1) - (1 << 31)], axis=1)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters: dict[int, dict[str, int]] = {}
         for batch in batches:
-            ids, starts, texts = [], [], []
+            rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["plain"].to_pylist()):
-                own = seeds(_codes(text or ""))
-                at = np.flatnonzero(marked[(own & np.uint64(len(marked) - 1)).astype(np.int64)])
-                low = np.searchsorted(keys, own[at], side="left")
-                many = np.searchsorted(keys, own[at], side="right") - low
-                if not many.any():
-                    continue
-                # Each hit with every item run of the same hash.
-                hit = np.repeat(np.arange(at.size), many)
-                run = np.arange(hit.size) - np.repeat(np.cumsum(many) - many, many) + low[hit]
-                found = np.unique(np.stack([np.maximum(at[hit] - place[run], 0), length[run]]),
-                                  axis=1)
-                for start, size in found.T.tolist():
-                    ids.append(doc_id), starts.append(start)
-                    texts.append(text[start:start + size])
-            hashes = sampled_walks([_codes(t) for t in texts])
+                best: dict[int, tuple[int, int]] = {}
+                for item, band in likely(text or "").tolist():
+                    item_id, wanted = items[item]
+                    if item not in letters:
+                        letters[item] = letter_places(wanted)
+                    width = int(allowed[item]) + 1
+                    first = max(band * width, 0)
+                    near = text[first:(band + 2) * width + len(wanted)]
+                    edits, end = nearest_end(letters[item], len(wanted), near)
+                    if edits < width:
+                        _, size = nearest_end(letter_places(wanted[::-1]), len(wanted),
+                                              near[:end][::-1], anchored=True)
+                        found = edits, first + end - size
+                        best[item] = min(best.get(item, found), found)
+                rows += [(doc_id, items[item][0], start, edits) for item, (edits, start) in best.items()]
+            columns = list(zip(*rows)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(starts, pa.int64()),
-                 pa.array(texts, pa.string()), pa.array(list(hashes), pa.list_(pa.int64()))],
-                names=["doc_id", "start", "window", "hashes"])
+                [pa.array(c, kind) for c, kind in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.int32()))],
+                names=["doc_id", "item_id", "start", "edits"])
 
-    return docs.mapInArrow(search,
-                           "doc_id long, start long, window string, hashes array<long>")
+    return docs.mapInArrow(search, "doc_id long, item_id long, start long, edits int")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.15) -> DataFrame:
@@ -130,39 +143,21 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, most_edits: float = 0.1
 
     One row per document and item within ``most_edits`` edits per character of
     the item: ``doc_id``, ``item_id``, ``start`` (in the plain text), ``edits``.
-    Null texts, and items of fewer than ``SEED`` plain characters, match nothing;
+    Null texts, and items of fewer than ``LEAST_LENGTH`` plain characters, match nothing;
     repeated rows count once. Items are taken in blocks of ``ITEMS_PER_PASS``,
     with one pass over the documents each.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), plain(F.col("text")).alias("plain"))
     rows = ((r[0], r[1]) for r in benchmark.select("item_id", plain(F.col("text"))).distinct()
-            .toLocalIterator() if r[1] and len(r[1]) >= SEED)
+            .toLocalIterator() if r[1] and len(r[1]) >= LEAST_LENGTH)
     found = None
     while block := list(islice(rows, ITEMS_PER_PASS)):
-        keys = sampled_walks([_codes(text) for _, text in block])
-        items = spark.createDataFrame(
-            [(i, text, row.tolist()) for (i, text), row in zip(block, keys)],
-            "item_id long, item string, hashes array<long>")
-        windows = staged(_windows(texts, block), "benchmark-windows")
-        near = _match(windows, items, most_edits)
+        near = _search(texts, block, most_edits)
         found = near if found is None else found.unionByName(near)
     if found is None:
         return spark.createDataFrame([], "doc_id long, item_id long, start long, edits int")
-    return found
-
-
-def _match(windows: DataFrame, items: DataFrame, most_edits: float) -> DataFrame:
-    left = windows.select("doc_id", "start", "window", F.posexplode("hashes").alias("n", "hash"))
-    right = items.select("item_id", "item", F.posexplode("hashes").alias("n", "hash"))
-    pairs = left.join(right, ["n", "hash"]) \
-        .groupBy("doc_id", "start", F.length("window").alias("size"), "item_id") \
-        .agg(F.first("window").alias("window"), F.first("item").alias("item"))
-    allowed = F.floor(F.length("item") * most_edits).cast("int")
-    return pairs.withColumn("edits", F.levenshtein("window", "item")) \
-        .where(F.col("edits") <= allowed) \
-        .groupBy("doc_id", "item_id") \
-        .agg(F.min(F.struct("edits", "start")).alias("best")) \
+    return found.groupBy("doc_id", "item_id").agg(F.min(F.struct("edits", "start")).alias("best")) \
         .select("doc_id", "item_id", "best.start", "best.edits")
 
 

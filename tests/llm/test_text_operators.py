@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopflat.llm.chat import render_conversations
-from shopflat.llm.decontamination import drop_contaminated, find_passages
+from shopflat.llm.decontamination import drop_contaminated, find_passages, plain
 from shopflat.llm.language import document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
 from shopflat.llm.lines import drop_repeated_lines
@@ -54,6 +54,20 @@ def test_benchmark_passages(spark):
     assert find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_passages_at_the_most_edits(spark, tables_root):
+    # The passages are benchmark items with edits made up for the test.
+    benchmark = spark.read.parquet(os.path.join(tables_root, "sf0.1", "benchmark.parquet"))
+    rng, rows = np.random.default_rng(6), []
+    for item_id, text in benchmark.select("item_id", plain("text")).collect():
+        letters = list(text)
+        for _ in range(int(0.15 * len(text))):
+            at, kind = rng.integers(len(letters)), rng.integers(3)
+            letters[at:at + (kind > 0)] = ["x"] if kind < 2 else []
+        rows.append((item_id, f"Other words before {''.join(letters)} and after it", 1))
+    found = find_passages(spark.createDataFrame(rows, DOC), benchmark).where("doc_id = item_id")
+    assert found.count() >= 0.98 * len(rows)
+
+
 def test_licenses(spark):
     docs = texts(spark, None, "", "Text.\nLicensed under the Apache License, Version 2.0.\nMore",
                  "licensed under the new apache license version 2.0", "under the license of apaches")
