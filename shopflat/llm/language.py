@@ -206,7 +206,7 @@ def identify(docs: DataFrame, model: Model, spans: bool = True) -> DataFrame:
 
 def count_lexicons(texts: DataFrame, size: int) -> dict[str, np.ndarray]:
     """The hashes of the ``size`` most frequent words of each language, counted
-    over all rows (``text``, ``lang``)."""
+    over all rows (``text``, ``lang``); words that occur only once in them are left out."""
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,14 +216,13 @@ def count_lexicons(texts: DataFrame, size: int) -> dict[str, np.ndarray]:
             for language, own in by_language.items():
                 for begin, end in _slices(own):
                     words, many = np.unique(word_features(own[begin:end])[2], return_counts=True)
-                    often = many > 1
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([language] * int(often.sum()), pa.string()),
-                         pa.array(words[often].view(np.int64)), pa.array(many[often])],
+                        [pa.array([language] * len(words), pa.string()),
+                         pa.array(words.view(np.int64)), pa.array(many)],
                         names=["lang", "word", "n"])
 
     totals = texts.mapInArrow(counts, "lang string, word long, n long") \
-        .groupBy("lang", "word").agg(F.sum("n").alias("n"))
+        .groupBy("lang", "word").agg(F.sum("n").alias("n")).where("n > 1")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
     top = totals.withColumn("rank", rank).where(F.col("rank") <= size)
     lexicons: dict[str, list[int]] = {}

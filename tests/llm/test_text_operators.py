@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shopflat.llm.chat import render_conversations
 from shopflat.llm.decontamination import drop_contaminated, find_passages, plain
-from shopflat.llm.language import document_languages, fit_on_rest, identify, keep_identified
+from shopflat.llm.language import count_lexicons, document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
 from shopflat.llm.lines import drop_repeated_lines
 from shopflat.llm.neighbours import embedding_neighbours, nearest_neighbours
@@ -37,6 +37,13 @@ def test_held_out_languages(spark, tables_root):
     assert {r.doc_id for r in keep_identified(odd, model).collect()} >= {3}
 
 
+def test_lexicon_does_not_depend_on_batches(spark):
+    rows = spark.createDataFrame([("one two", "en"), ("two three", "en")], "text string, lang string")
+    together, apart = (count_lexicons(rows.repartition(n), 10)
+                       for n in (1, 2))
+    assert len(together["en"]) == 1 and list(together["en"]) == list(apart["en"])
+
+
 def test_language_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert identify(empty, fit_on_rest(empty)).count() == 0
