@@ -5,6 +5,7 @@
     python -m shopflat flatten --tables DIR --day YYYY MM DD --table NAME --location DIR
     python -m shopflat restart --tables DIR --out DIR
     python -m shopflat load --tables DIR --url JDBC_URL --request-table T --response-table T
+    python -m shopflat replace --tables DIR --out DIR --url JDBC_URL --request-table T --response-table T
 
 Run it with ``spark-submit`` (or plain ``python`` for a local session); the
 session's ``spark.checkpoint.dir`` should name a shared folder on a cluster.
@@ -27,7 +28,8 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--tables", help="folder holding the input tables")
     source.add_argument("--log", help="folder of Avro search logs (needs --feed)")
     extract.add_argument("--feed", help="folder of indicator text files, with --log")
-    extract.add_argument("--split-bytes", type=int, help="largest input split, with --log")
+    extract.add_argument("--split-bytes", type=int, default=1 << 30,
+                         help="largest input split, with --log (default: 1 GiB)")
     extract.add_argument("--out", required=True, help="new output folder")
     extract.add_argument("--day", nargs=3, metavar=("YYYY", "MM", "DD"),
                          help="partition day to read (default: every day)")
@@ -58,6 +60,19 @@ def _parser() -> argparse.ArgumentParser:
                       help="for the response table (default: --batch-size)")
     load.add_argument("--driver", help="JDBC driver class, when the URL does not imply one")
     load.add_argument("--day", nargs=3, metavar=("YYYY", "MM", "DD"))
+
+    replace = jobs.add_parser("replace", help="load an extract run into the database tables, "
+                                              "replacing the rows of its searches")
+    replace.add_argument("--tables", required=True)
+    replace.add_argument("--out", required=True, help="new folder for the table versions")
+    replace.add_argument("--url", required=True, help="JDBC URL of the database")
+    replace.add_argument("--request-table", required=True)
+    replace.add_argument("--response-table", required=True)
+    replace.add_argument("--batch-size", type=int, default=10_000)
+    replace.add_argument("--response-batch-size", type=int,
+                         help="for the response table (default: --batch-size)")
+    replace.add_argument("--driver", help="JDBC driver class, when the URL does not imply one")
+    replace.add_argument("--day", nargs=3, metavar=("YYYY", "MM", "DD"))
     return parser
 
 
@@ -98,6 +113,17 @@ def main(argv: list[str] | None = None) -> int:
                                     args.response_batch_size)
         print(f"load: {loaded} rows appended to each table")
         return 0
+    if args.job == "replace":
+        from shopflat.jobs import run_database_load_job
+        report = run_database_load_job(
+            spark, args.tables, args.out, args.batch_size,
+            args.response_batch_size or args.batch_size, args.url, args.request_table,
+            args.response_table, {"driver": args.driver} if args.driver else None,
+            [tuple(args.day)] if args.day else None)
+        for row in report.collect():
+            print(f"{row.table_name}: {row.rows_before} rows before, {row.rows_replaced} replaced, "
+                  f"{row.rows_loaded} loaded, {row.rows_after} after")
+        return 0
     from shopflat.jobs import run_extract_restart_job
     rows = run_extract_restart_job(spark, args.tables, args.out)
     print(f"restart: {rows.count()} rows written under {args.out}")

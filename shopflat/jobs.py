@@ -124,6 +124,70 @@ def run_table_upsert_job(spark: SparkSession, tables_dir: str, request_table: st
         loads.replace_table(version, table, f"{out_dir}/{table}")
 
 
+def run_database_load_job(spark: SparkSession, tables_dir: str, out_dir: str,
+                          request_batch_size: int = loads.DEFAULT_BATCH_SIZE,
+                          response_batch_size: int = loads.DEFAULT_BATCH_SIZE,
+                          url: str | None = None, request_table: str = "REQUEST",
+                          response_table: str = "RESPONSE",
+                          properties: dict[str, str] | None = None,
+                          days: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Load one extract run into both database tables, replacing the rows of its
+    searches, and report per table how many rows there were, were replaced, were loaded
+    and are there now.
+
+    With a JDBC ``url`` the tables are the database's, filled in batches of the given
+    sizes; otherwise they are ``request_loaded`` and ``response_loaded`` in the tables
+    folder, which stay as they are. Either way each new version is first written whole
+    to ``out_dir``, a new folder, so a stopped database load can be repeated from there.
+    """
+    ensure_checkpoint_dir(spark)
+    rows = extract_from_tables(spark, tables_dir, days=days).checkpoint()
+    reports = []
+    for name, target, source, new_rows, batch_size in (
+            ("request", request_table, REQUEST_LOADED, loads.request_rows(rows),
+             request_batch_size),
+            ("response", response_table, RESPONSE_LOADED, loads.response_rows(rows),
+             response_batch_size)):
+        loaded = loads.read_jdbc(spark, url, target, properties).toDF(*new_rows.columns) if url \
+            else read_table(spark, tables_dir, source)
+        version, report = loads.load_table(loaded, new_rows, f"{out_dir}/{name}")
+        # Counted before the database changes: the report reads the old rows.
+        reports.append(report.select(F.lit(name).alias("table_name"), "*").checkpoint())
+        if url:
+            loads.overwrite_jdbc(version, url, target, batch_size, properties)
+    return reports[0].unionByName(reports[1])
+
+
+def database_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a run of all days into new versions of both database tables."""
+    return run_database_load_job(spark, tables_dir, run_dir(spark, "database-load"))
+
+
+def run_request_response_job(spark: SparkSession, tables_dir: str, out_dir: str, sep: str = "|",
+                             compress: bool = False,
+                             days: list[tuple[str, str, str]] | None = None) -> DataFrame:
+    """Write one extract run as text, in the shape of the two database tables: request
+    lines to ``out_dir/REQ`` and response lines to ``out_dir/RES``, which must not exist
+    yet. Returns all lines with their ``label``."""
+    ensure_checkpoint_dir(spark)
+    rows = extract_from_tables(spark, tables_dir, days=days).checkpoint()
+    labelled = []
+    for label, table in (("REQ", loads.request_rows(rows)), ("RES", loads.response_rows(rows))):
+        lines = table.select(F.lit(label).alias("label"),
+                             loads.table_line_column(table, sep).alias("line"))
+        writer = lines.select("line").write.mode("errorifexists")
+        if compress:
+            writer = writer.option("compression", "gzip")
+        writer.text(f"{out_dir}/{label}")
+        labelled.append(lines)
+    return labelled[0].unionByName(labelled[1])
+
+
+def request_response_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A run of all days as labelled request and response files."""
+    return run_request_response_job(spark, tables_dir, run_dir(spark, "request-response"))
+
+
 def request_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.upsert_by_search(read_table(spark, tables_dir, REQUEST_LOADED),
                                   request_table_load(spark, tables_dir))

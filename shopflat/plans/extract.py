@@ -30,7 +30,7 @@ from shopflat.operators.summary import SUMMARY_COLUMNS, summary_columns
 from shopflat.operators.validate import classify_requests
 from shopflat.schema import DEFAULT_CHANNELS, DEFAULT_DATE_RANGE_DAYS, EXTRACT_COLUMNS
 from shopflat.session import ensure_checkpoint_dir
-from shopflat.sources.avro import read_avro_shop_records
+from shopflat.sources.avro import DEFAULT_MAX_SPLIT_BYTES, read_avro_shop_records
 from shopflat.sources.tables import (
     ROBOTIC_FEED_LINES,
     Day,
@@ -163,7 +163,7 @@ def run_extract_job_on_files(spark: SparkSession, log_path: str, feed_path: str,
                              date_range_days: int = DEFAULT_DATE_RANGE_DAYS,
                              sep: str = "|", robotic_sep: str = DEFAULT_ROBOTIC_SEP,
                              num_files: int | None = None, compress: bool = False,
-                             max_split_bytes: int | None = None) -> DataFrame:
+                             max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES) -> DataFrame:
     """Run the daily extract over landed files: Avro search logs under ``log_path``
     and indicator text files under ``feed_path``; see :func:`run_extract`."""
     return run_extract(spark, read_avro_shop_records(spark, log_path, days,

@@ -8,9 +8,10 @@ re-running a load never duplicates rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopflat.functions.text import delimited_line
 from shopflat.schema import REQUEST_TABLE_COLUMNS
 from shopflat.session import ensure_checkpoint_dir
 
@@ -31,6 +32,15 @@ def response_rows(extract: DataFrame) -> DataFrame:
                           F.col("carriershare").alias("share"))
 
 
+def table_line_column(rows: DataFrame, sep: str = "|") -> Column:
+    """A database row as text: its values joined by ``sep``, without quoting or
+    escaping. A null carrier or rank prints as ``null``, other missing text as nothing."""
+    values = [F.coalesce(F.col(name).cast("string"), F.lit("null"))
+              if name in ("airlinecd", "rank") else F.col(name).cast("string")
+              for name in rows.columns]
+    return delimited_line(values, sep)
+
+
 def append_jdbc(rows: DataFrame, url: str, table: str, batch_size: int = DEFAULT_BATCH_SIZE,
                 properties: dict[str, str] | None = None) -> None:
     """Append rows to a database table in batches of ``batch_size``; each task
@@ -47,6 +57,45 @@ def read_jdbc(spark, url: str, table: str, properties: dict[str, str] | None = N
             .options(**(properties or {})).load())
 
 
+def overwrite_jdbc(version: DataFrame, url: str, table: str,
+                   batch_size: int = DEFAULT_BATCH_SIZE,
+                   properties: dict[str, str] | None = None) -> None:
+    """Let a database table hold exactly the rows of ``version``, which must not be read
+    from that table. The table is emptied, kept as defined, and filled in batches; each
+    task commits what it wrote. A stopped load is repeated from ``version``."""
+    (version.write.format("jdbc")
+     .option("url", url).option("dbtable", table)
+     .option("batchsize", str(batch_size)).option("truncate", "true")
+     .options(**(properties or {}))
+     .mode("overwrite").save())
+
+
+def load_table(loaded: DataFrame, new_rows: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write the table version in which ``new_rows`` replace all rows of their searches
+    to the new folder ``path``.
+
+    Returns that version, read from there, and a report of one row: ``rows_before``,
+    ``rows_replaced``, ``rows_loaded`` and ``rows_after``, each counted on its own.
+    ``new_rows`` are read three times, so pass staged ones."""
+    spark = loaded.sparkSession
+    searches = new_rows.select("shopid").where(F.col("shopid").isNotNull()).distinct()
+    kept = loaded.join(searches, "shopid", "left_anti")
+    write_table_version(kept.select(*loaded.columns).unionByName(new_rows.select(*loaded.columns)),
+                        path)
+    version = spark.read.parquet(path)
+    marked = loaded.join(searches.withColumn("_replaced", F.lit(True)), "shopid", "left")
+    names = ("rows_before", "rows_replaced", "rows_loaded", "rows_after")
+
+    def counted(rows: DataFrame, **counts: Column) -> DataFrame:
+        return rows.agg(*[counts.get(n, F.lit(0)).cast("long").alias(n) for n in names])
+
+    every = F.count(F.lit(1))
+    report = counted(marked, rows_before=every, rows_replaced=F.count("_replaced")) \
+        .unionByName(counted(new_rows, rows_loaded=every)) \
+        .unionByName(counted(version, rows_after=every)).agg(*[F.sum(n).alias(n) for n in names])
+    return version, report
+
+
 def upsert_by_search(loaded: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The table after loading ``new_rows``: loaded rows of other searches,
     unchanged with their repeats, plus every new row.

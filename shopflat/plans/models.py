@@ -79,11 +79,11 @@ def evaluation_days(rows: DataFrame, last: int = 2) -> DataFrame:
     return days.withColumn("_r", rank).where(F.col("_r") <= last).drop("_r")
 
 
-def split_by_day(labelled: DataFrame, last: int = 2) -> tuple[DataFrame, DataFrame]:
-    held_out = F.broadcast(evaluation_days(labelled, last))
+def split_by_day(rows: DataFrame, shops: DataFrame, last: int = 2) -> tuple[DataFrame, DataFrame]:
+    """``rows`` of all but the ``last`` partition days of the log, and of those days."""
+    held_out = F.broadcast(evaluation_days(shops, last))
     keys = list(PARTITION_COLUMNS)
-    return (labelled.join(held_out, keys, "left_anti"),
-            labelled.join(held_out, keys, "left_semi"))
+    return rows.join(held_out, keys, "left_anti"), rows.join(held_out, keys, "left_semi")
 
 
 def train_robot_model(spark: SparkSession, tables_dir: str,
@@ -100,7 +100,7 @@ def train_robot_model(spark: SparkSession, tables_dir: str,
     ensure_checkpoint_dir(spark)
     labelled = features.join(robot_labels(read_robotic_shopping(spark, tables_dir)), "shopid") \
         .checkpoint()
-    train, held_out = split_by_day(labelled)
+    train, held_out = split_by_day(labelled, shops)
     model = robot_pipeline().fit(train)
     model_path = model_path or os.path.join(run_dir(spark, "robot-model"), "model")
     model.write().save(model_path)

@@ -90,6 +90,12 @@ responseitineraries array<struct<
 year string, month string, day string
 """
 
+# The same with the fares and flying times of the offers.
+SHOP_RECORD_FARES_DDL = SHOP_RECORD_NARROW_DDL.replace(
+    "itineraryseqnbr:int,",
+    "itineraryseqnbr:int, totalfare:array<struct<amount:double, currencycode:string>>,",
+).replace("flights:array<struct<", "flights:array<struct<elapsedtimemin:int, ")
+
 ROBOTIC_TABLE_DDL = "shopid string, roboticshopindicator string, year int, month int, day int"
 
 EXTRACT_COLUMNS = (

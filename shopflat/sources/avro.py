@@ -21,18 +21,27 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 DEFAULT_MAX_SPLIT_BYTES = 1 << 30
 
 
+def _with_splits(spark: SparkSession, max_split_bytes: int) -> SparkSession:
+    """A session of the same application and settings that packs files into splits of up
+    to ``max_split_bytes``. File scans keep the settings of the session that made them."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
+    return own
+
+
 def read_avro_shop_records(spark: SparkSession, path: str, days: Sequence[Day] | None = None,
                            schema: str = SHOP_RECORD_NARROW_DDL,
-                           max_split_bytes: int | None = None) -> DataFrame:
+                           max_split_bytes: int = DEFAULT_MAX_SPLIT_BYTES) -> DataFrame:
     """Search records from Avro files under ``path`` (day folders
     ``year=/month=/day=`` become partition columns and are pruned by ``days``).
 
-    ``max_split_bytes`` (for example ``DEFAULT_MAX_SPLIT_BYTES``, 1 GiB) sets the
-    session's ``spark.sql.files.maxPartitionBytes``, the largest split small
-    files are packed into; left alone when not given."""
-    if max_split_bytes is not None:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", str(max_split_bytes))
-    shops = spark.read.format(AVRO_FORMAT).schema(schema).load(path)
+    Small files are packed into splits of up to ``max_split_bytes``, by default 1 GiB;
+    other reads of the session keep their own split size."""
+    reader = _with_splits(spark, max_split_bytes).read
+    shops = reader.format(AVRO_FORMAT).schema(schema).load(path)
     cond = day_filter(days)
     return shops if cond is None else shops.where(cond)
 

@@ -73,15 +73,16 @@ def day_filter(days: Iterable[Day] | None, year: str = "year", month: str = "mon
 
 
 def read_shop_records(spark: SparkSession, tables_dir: str,
-                      days: Sequence[Day] | None = None, narrow: bool = True) -> DataFrame:
+                      days: Sequence[Day] | None = None, narrow: bool = True,
+                      schema: str = SHOP_RECORD_NARROW_DDL) -> DataFrame:
     """Search records, optionally only some partition days.
 
-    ``narrow`` reads just the fields the extract and flatten need; pass False
-    for jobs that compare or copy whole records.
+    ``narrow`` reads just the fields of ``schema``, by default those that the
+    extract and flatten need; pass False for jobs that compare or copy whole records.
     """
     reader = spark.read
     if narrow:
-        reader = reader.schema(SHOP_RECORD_NARROW_DDL)
+        reader = reader.schema(schema)
     shops = reader.parquet(table_path(tables_dir, SHOP_RECORDS))
     cond = day_filter(days)
     return shops if cond is None else shops.where(cond)
