@@ -40,19 +40,22 @@ def _powers(count: int) -> np.ndarray:
     return np.cumprod(np.full(count, _PRIME, dtype=np.uint64))
 
 
-def word_hashes(text: str | None) -> np.ndarray:
-    """One hash per word of the text, in order; empty for null or blank text."""
-    if not text:
-        return np.empty(0, dtype=np.uint64)
-    data = np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8)
+def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the hash of every word in an array of bytes."""
     places = np.flatnonzero(~_SPACES[data])
     if not places.size:
-        return np.empty(0, dtype=np.uint64)
+        return places, np.empty(0, dtype=np.uint64)
     starts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
     lengths = np.diff(np.append(starts, places.size))
     inside = np.arange(places.size) - np.repeat(starts, lengths)
     values = _LETTERS[data[places]] * _powers(int(lengths.max()))[inside]
-    return mix(np.add.reduceat(values, starts) + lengths.astype(np.uint64))
+    return places[starts], mix(np.add.reduceat(values, starts) + lengths.astype(np.uint64))
+
+
+def word_hashes(text: str | None) -> np.ndarray:
+    """One hash per word of the text, in order; empty for null or blank text."""
+    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
+    return hash_words(data)[1]
 
 
 def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
