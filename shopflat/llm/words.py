@@ -6,6 +6,8 @@ Words are the runs of bytes other than space and the five ASCII control spaces
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -40,9 +42,10 @@ def _powers(count: int) -> np.ndarray:
     return np.cumprod(np.full(count, _PRIME, dtype=np.uint64))
 
 
-def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first place and the hash of every word in an array of bytes."""
-    places = np.flatnonzero(~_SPACES[data])
+def hash_words(data: np.ndarray, breaks: np.ndarray = _SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """The first place and the hash of every word in an array of bytes. ``breaks`` says
+    for each byte value whether it stands between words."""
+    places = np.flatnonzero(~breaks[data])
     if not places.size:
         return places, np.empty(0, dtype=np.uint64)
     starts = np.flatnonzero(np.diff(places, prepend=-2) > 1)
@@ -52,6 +55,42 @@ def hash_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places[starts], mix(np.add.reduceat(values, starts) + lengths.astype(np.uint64))
 
 
+def hash_texts(texts: list[str | None], breaks: np.ndarray = _SPACES,
+               piece_bytes: int = 2 << 20) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The hashes of all words of ``texts`` and the place of each one's text in the list.
+
+    Short texts are taken together and long ones apart, between words, so memory stays
+    bounded by ``piece_bytes`` or the longest word."""
+    pause = int(np.flatnonzero(breaks)[0]).to_bytes()
+    parts: list[bytes] = []
+    owners: list[int] = []
+
+    def hashed() -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.array([len(part) + 1 for part in parts])
+        places, hashes = hash_words(np.frombuffer(pause.join(parts), dtype=np.uint8), breaks)
+        return hashes, np.array(owners)[np.searchsorted(np.cumsum(lengths), places, side="right")]
+
+    size = 0
+    for owner, text in enumerate(texts):
+        data, at = (text or "").encode("utf-8", "surrogatepass"), 0
+        while at < len(data):
+            to = min(len(data), at + piece_bytes)
+            while to < len(data):  # cut at the last break, or read on to the next one
+                stops = np.flatnonzero(breaks[np.frombuffer(data, np.uint8, to - at, at)])
+                if stops.size:
+                    to = at + int(stops[-1]) + 1
+                    break
+                to = min(len(data), to + piece_bytes)
+            parts.append(data[at:to])
+            owners.append(owner)
+            size, at = size + to - at, to
+            if size >= piece_bytes:
+                yield hashed()
+                parts, owners, size = [], [], 0
+    if parts:
+        yield hashed()
+
+
 def word_hashes(text: str | None) -> np.ndarray:
     """One hash per word of the text, in order; empty for null or blank text."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
