@@ -69,10 +69,9 @@ def test_empty_tables(spark):
 
 
 def test_sums_are_shared_between_items():
-    items = [Counter({t: 1 for t in (0, 1, 2, 3, 10 + i)}) for i in range(20)]
-    sums = s.SharedSums(items)
-    # Four common terms need three additions in all, not three for every item.
-    assert sum(level.shape[1] for level in sums.levels) == 3
+    items = [Counter({t: 1 for t in (*range(s.GROUP), 100 + i)}) for i in range(20)]
+    # The common terms are added up once for all items.
+    assert sum(level.shape[1] for level in s.SharedSums(items).levels) == s.GROUP - 1
 
 
 def test_whole_tables(spark, tables_root):
