@@ -11,7 +11,7 @@ them and an end symbol.
 The trie holds every context of the training texts, so it grows with them and no task
 ever has all of it:
 
-1. documents are dealt into blocks of bounded size, and each block counts its
+1. documents are compressed and dealt into blocks of bounded size, and each block counts its
    different byte runs (a context and the byte after it) and words;
 2. the counts are summed over all blocks. Symbols that followed a context also
    followed all shorter ones, so what exclusion takes away is one sum per context.
@@ -34,7 +34,7 @@ from shopflat.llm.words import hash_words
 from shopflat.sources.tables import read_table
 
 ORDER = 5                  # bytes of context; six bytes a run fit a whole number
-BLOCK_BYTES = 48 << 20     # text that one task scores at a time
+BLOCK_BYTES = 96 << 20     # text that one task scores at a time, compressed
 PIECE_BYTES = 2 << 20      # of it, what is held as numbers at a time
 SYMBOLS = 257              # all bytes and the end
 ESCAPE = 0.35              # of one count, for every different symbol of a context
@@ -54,16 +54,40 @@ def _words_only(text: str | None) -> bytes:
     return data
 
 
-def _pieces(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The block's keys, of byte runs and words, each with its document's place in
-    ``texts``. A piece ends between words, so no word or run is lost or counted twice."""
-    lead = START * ORDER
-    stream = b"".join(part for text in texts for part in (lead, _words_only(text), END))
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by its words, compressed, and their ``size`` in bytes."""
+    for batch in batches:
+        words = [_words_only(text) for text in batch["text"].to_pylist()]
+        packed = [pa.compress(w, codec="zstd", asbytes=True) for w in words]
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], batch["held_out"], batch["block"],
+             pa.array([len(w) for w in words], pa.int64()), pa.array(packed, pa.binary())],
+            names=["doc_id", "held_out", "block", "size", "words"])
+
+
+def _keys(docs: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of byte runs and words in packed documents, each with its document's
+    place in the table. Only a few documents are unpacked at a time."""
+    held: list[bytes] = []
+    size = first = 0
+    for i, (length, words) in enumerate(zip(docs["size"].to_numpy(), docs["words"])):
+        held.append(pa.decompress(words.as_buffer(), int(length), "zstd", asbytes=True))
+        size += length
+        if size >= PIECE_BYTES or i == len(docs) - 1:
+            for keys, owner in _pieces(held):
+                yield keys, owner + first
+            held, size, first = [], 0, i + 1
+
+
+def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The keys of texts, each with its text's place in the list. A piece of a long text
+    ends between words, so no word or run is lost or counted twice."""
+    stream = b"".join(part for text in texts for part in (START * ORDER, text, END))
     data = np.frombuffer(stream, dtype=np.uint8)
     ends = np.flatnonzero(data == END[0])
     at = 0
     while at < len(data):
-        to = at + PIECE_BYTES
+        to = at + 2 * PIECE_BYTES
         if to < len(data):
             to = max(stream.rfind(b" ", at, to), stream.rfind(END, at, to)) + 1
             if to == 0:  # one word longer than a piece
@@ -93,7 +117,7 @@ def _count_block(block: tuple, docs: pa.Table) -> pa.Table:
     """Every different key of the block with its number in training documents."""
     training = ~docs["held_out"].to_numpy()
     found: list[pa.Table] = []
-    for keys, owner in _pieces(docs["text"].to_pylist()):
+    for keys, owner in _keys(docs):
         coded = pa.array(keys).dictionary_encode()
         counts = np.bincount(coded.indices.to_numpy(), weights=training[owner],
                              minlength=len(coded.dictionary))
@@ -167,10 +191,12 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     """
     size = F.octet_length(F.col("text").cast("string"))
     total = docs.agg(F.sum(size)).first()[0] or 0
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     dealt = docs.select(
         F.col("doc_id"), F.col("text").cast("string").alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
-        F.pmod(F.xxhash64("doc_id", size), F.lit(total // block_bytes + 1)).alias("block"))
+        F.pmod(F.xxhash64("doc_id", size), F.lit(total // block_bytes + 1)).alias("block")) \
+        .mapInArrow(_packed, f"doc_id {id_type}, held_out boolean, block long, size long, words binary")
     keys = staged(dealt.groupBy("block").applyInArrow(
         _count_block, "block long, key long, n long"), "block-keys")
     counts = staged(keys.groupBy("key").agg(F.sum("n").alias("n")), "key-counts")
@@ -180,13 +206,12 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     values = _run_scores(counts.where("key >= 0")) \
         .unionByName(words.select("key", F.col("n").cast("double").alias("value")))
     slices = keys.select("block", "key").join(values, "key")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
         value = values["value"].to_numpy()
         known_keys = values["key"].combine_chunks()
         sums = np.zeros((4, len(docs)))
-        for keys, owner in _pieces(docs["text"].to_pylist()):
+        for keys, owner in _keys(docs):
             found = value[pc.index_in(pa.array(keys), known_keys).to_numpy()]
             word = keys < 0
             base = np.log10((found[word] + 0.5) / (tokens + 0.5 * (different + 1)))

@@ -85,7 +85,8 @@ def made_up(chance):
 
 def test_pieces_lose_and_repeat_nothing(monkeypatch):
     chance = random.Random(4)
-    texts = [made_up(chance) for _ in range(30)] + [None, "", "y" * 300, "z"]
+    texts = [lm._words_only(t) for t in
+             [made_up(chance) for _ in range(30)] + [None, "", "y" * 300, "z"]]
 
     def found():
         return Counter(pair for keys, owner in lm._pieces(texts)
