@@ -24,8 +24,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +35,8 @@ from shopflat.sources.tables import read_table
 
 ORDER = 5                  # bytes of context; six bytes a run fit a whole number
 BLOCK_BYTES = 96 << 20     # text that one task scores at a time, compressed
-PIECE_BYTES = 2 << 20      # of it, what is held as numbers at a time
+PIECE_BYTES = 1 << 19      # of it, what is held as numbers at a time
+SORTED_KEYS = 2 << 20      # keys gathered before equal ones are summed up
 SYMBOLS = 257              # all bytes and the end
 ESCAPE = 0.35              # of one count, for every different symbol of a context
 START, END = b"\xff", b"\xfe"   # bytes that no UTF-8 text has
@@ -87,7 +88,7 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ends = np.flatnonzero(data == END[0])
     at = 0
     while at < len(data):
-        to = at + 2 * PIECE_BYTES
+        to = at + PIECE_BYTES
         if to < len(data):
             to = max(stream.rfind(b" ", at, to), stream.rfind(END, at, to)) + 1
             if to == 0:  # one word longer than a piece
@@ -108,24 +109,27 @@ def _pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         at = to
 
 
-def _merged(tables: list[pa.Table]) -> pa.Table:
-    return pa.concat_tables(tables).group_by("key").aggregate([("n", "sum")]) \
-        .rename_columns(["key", "n"])
+def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys, sorted, with the sums of their numbers."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], np.add.reduceat(n[order], first)
 
 
 def _count_block(block: tuple, docs: pa.Table) -> pa.Table:
     """Every different key of the block with its number in training documents."""
     training = ~docs["held_out"].to_numpy()
-    found: list[pa.Table] = []
+    counts: list[tuple[np.ndarray, np.ndarray]] = []  # of different keys
+    fresh = SORTED_KEYS
     for keys, owner in _keys(docs):
-        coded = pa.array(keys).dictionary_encode()
-        counts = np.bincount(coded.indices.to_numpy(), weights=training[owner],
-                             minlength=len(coded.dictionary))
-        found.append(pa.table({"key": coded.dictionary, "n": counts.astype(np.int64)}))
-        if len(found) > 7:
-            found = [_merged(found)]
-    total = _merged(found)
-    return total.add_column(0, "block", pa.array(np.full(len(total), block[0].as_py())))
+        counts.append(_summed(keys, training[owner].astype(np.int64)))
+        fresh -= len(counts[-1][0])
+        if fresh < 0:  # sum up when as much is new as there was, so rarely
+            counts = [_summed(*map(np.concatenate, zip(*counts)))]
+            fresh = max(SORTED_KEYS, len(counts[0][0]))
+    keys, n = _summed(*map(np.concatenate, zip(*counts)))
+    return pa.table({"block": np.full(len(keys), block[0].as_py()), "key": keys, "n": n})
 
 
 def _run_scores(counted: DataFrame) -> DataFrame:
@@ -208,11 +212,10 @@ def score_documents(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_
     slices = keys.select("block", "key").join(values, "key")
 
     def score_block(docs: pa.Table, values: pa.Table) -> pa.Table:
-        value = values["value"].to_numpy()
-        known_keys = values["key"].combine_chunks()
+        value, place = values["value"].to_numpy(), pd.Index(values["key"].to_numpy())
         sums = np.zeros((4, len(docs)))
         for keys, owner in _keys(docs):
-            found = value[pc.index_in(pa.array(keys), known_keys).to_numpy()]
+            found = value[place.get_indexer(keys)]
             word = keys < 0
             base = np.log10((found[word] + 0.5) / (tokens + 0.5 * (different + 1)))
             for row, (of, weights) in enumerate((
