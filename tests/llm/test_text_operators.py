@@ -102,6 +102,14 @@ def test_short_lines_repeat_only_when_equal(spark):
     assert rows == {0: ("All rights reserved.\n\n}\n12\nStep 1", 0), 1: ("\n}\n12\nStep 2", 1)}
 
 
+def test_numbers_are_no_repeats_of_other_numbers(spark):
+    report = "in the year {} the whole region sold {} tons of apples and pears to its neighbours"
+    lines = ["1 2 3 4 5 6 7 8 9", "90 81 72 63 54 45 36 27 18", "1 2 3 4 5 6 7 8 9",
+             report.format(2011, 40), report.format(2012, 75), report.format(2011, 40) + " again"]
+    got = drop_repeated_lines(texts(spark, *lines)).orderBy("doc_id").collect()
+    assert [r.lines_removed for r in got] == [0, 0, 0, 0, 0, 1]
+
+
 def test_lines_with_one_changed_word(spark):
     rng = np.random.default_rng(3)
     letters = list("abcdefghijklmnopqrstuvwxyz")
