@@ -39,6 +39,8 @@ from shopflat.operators.numbering import number_in_order
 from shopflat.sources.tables import read_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Text that the vocabulary takes as one id of its own.
+SPECIAL_IDS = {"<|endoftext|>": 50256}
 # How the byte-level vocabulary splits text into words before merging bytes.
 WORD_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                 r"""|\s+(?!\S)|\s+""")
@@ -53,7 +55,24 @@ def load_encoding(path: str):
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding("ranks", pat_str=WORD_PATTERN, mergeable_ranks=ranks,
-                             special_tokens={})
+                             special_tokens=SPECIAL_IDS)
+
+
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    """The same vocabulary from the JSON file beside the rank file: slower, but without
+    a limit on runs of white space."""
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def encode(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text."""
+    try:
+        return load_encoding(vocabulary).encode_to_numpy(text, allowed_special="all")
+    except ValueError:  # raised for a run of about a million spaces
+        return np.array(load_tokenizer(vocabulary).encode(text, add_special_tokens=False).ids,
+                        dtype=np.uint32)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -69,11 +88,10 @@ def tokenised_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048,
     is one piece holding just the end id."""
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(vocabulary)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = np.append(encoding.encode_to_numpy(text or ""), end_id).astype("<u4")
+                ids = np.append(encode(text or "", vocabulary), end_id).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(ids), capacity)):
                     rows.append((doc_id, piece, start, length,
                                  zlib.crc32(ids[start:start + length].tobytes())))

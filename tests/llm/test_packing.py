@@ -12,14 +12,13 @@ import pytest
 from shopflat.llm.packing import best_fit_rounds, cut, pack_documents, packed_documents
 
 TEXTS = ["", None, "one", "one", "Zwei Wörter, été!  \n\n\ttabs", "it's 42 <|endoftext|> now", "x" * 500,
-         "word " * 9000, "日本語 🙂"]
+         "word " * 9000, "日本語 🙂", " " * 1_500_000 + "a<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
 def ids_of():
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [0]
 
 
