@@ -26,6 +26,8 @@ from shopflat.plans.extract import (
     PARTITION_COLUMNS,
     carrier_extract,
     classified_records,
+    compact_extract,
+    compact_records,
     extract_from_tables,
     read_indicator_feed,
     run_extract_job,
@@ -37,8 +39,10 @@ from shopflat.plans.flatten import (
     flatten_ordered,
     passenger_sum_by_shopid,
     request_flatten,
+    write_flatten_table,
 )
 from shopflat.plans.runs import days_to_rerun
+from shopflat.schema import EXTRACT_COLUMNS, ROBOTIC_TABLE_DDL
 from shopflat.session import ensure_checkpoint_dir, run_dir
 from shopflat.sources.tables import (
     JOB_RUNS,
@@ -188,14 +192,20 @@ def request_response_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_request_response_job(spark, tables_dir, run_dir(spark, "request-response"))
 
 
+def _upserted(spark: SparkSession, tables_dir: str, table: str, new_rows: DataFrame) -> DataFrame:
+    """The table after loading ``new_rows``, written whole in one commit to a new folder."""
+    folder = run_dir(spark, f"{table}-upsert")
+    loads.write_table_version(
+        loads.upsert_by_search(read_table(spark, tables_dir, table), new_rows), folder)
+    return spark.read.parquet(folder)
+
+
 def request_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.upsert_by_search(read_table(spark, tables_dir, REQUEST_LOADED),
-                                  request_table_load(spark, tables_dir))
+    return _upserted(spark, tables_dir, REQUEST_LOADED, request_table_load(spark, tables_dir))
 
 
 def response_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loads.upsert_by_search(read_table(spark, tables_dir, RESPONSE_LOADED),
-                                  response_table_load(spark, tables_dir))
+    return _upserted(spark, tables_dir, RESPONSE_LOADED, response_table_load(spark, tables_dir))
 
 
 def request_load_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,8 +254,12 @@ def request_flatten_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def itinerary_flatten_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The flatten of every partition day, each day on its own."""
-    return flatten_from_tables(spark, tables_dir)
+    """The flatten of every partition day, each day on its own, written as the whole
+    content of the pipe-delimited table ``itinerary_flatten``."""
+    ensure_checkpoint_dir(spark)
+    rows = flatten_from_tables(spark, tables_dir).checkpoint()
+    write_flatten_table(spark, rows, "itinerary_flatten", run_dir(spark, "itinerary-flatten"))
+    return rows
 
 
 def flatten_latest_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -340,8 +354,13 @@ def write_robotic_table(rows: DataFrame, path: str) -> None:
 
 
 def robotic_feed_load_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parsed verdict lines dated by the year, month and day of their file's folder."""
-    return dated_verdicts(parse_indicator_lines(read_table(spark, tables_dir, ROBOTIC_FEED_LINES)))
+    """Parsed verdict lines dated by the year, month and day of their file's folder, from
+    the partitioned table that they are written to."""
+    folder = run_dir(spark, "robotic-feed")
+    write_robotic_table(
+        dated_verdicts(parse_indicator_lines(read_table(spark, tables_dir, ROBOTIC_FEED_LINES))),
+        folder)
+    return spark.read.schema(ROBOTIC_TABLE_DDL).parquet(folder)
 
 
 # --- the classified log -------------------------------------------------------
@@ -443,10 +462,11 @@ def route_top_carriers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_extract_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
-    shops = read_shop_records(spark, tables_dir)
-    classified = classified_records(shops)
-    rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
-    return reports.daily_extract_overview(classified, rows)
+    # One screening pass serves the counts of records and of extract rows.
+    ensure_checkpoint_dir(spark)
+    compact = compact_records(_classified(spark, tables_dir)).checkpoint()
+    rows = compact_extract(compact, read_indicator_feed(spark, tables_dir), PARTITION_COLUMNS)
+    return reports.daily_extract_overview(compact, rows)
 
 
 # --- log hygiene --------------------------------------------------------------
@@ -491,16 +511,8 @@ def write_restarted_days(rows: DataFrame, run_dates: list[str], out_dir: str,
 
 
 def extract_day_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Extract rows of every day whose last extract attempt did not succeed,
-    with that day's run date. The days come from the run history, a handful
-    of rows, so joining them to the extract rows is a broadcast."""
-    days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS))
-    # Keep only the days to rerun before any per-record work.
-    shops = read_shop_records(spark, tables_dir).join(
-        F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
-    rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
-    return (rows.join(F.broadcast(days), list(PARTITION_COLUMNS))
-            .select("run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS]))
+    """Run the extract again for every day whose last attempt did not succeed."""
+    return run_extract_restart_job(spark, tables_dir, run_dir(spark, "extract-restart"))
 
 
 def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
@@ -517,8 +529,9 @@ def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str)
 
     days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS)) \
         .join(finished_days(spark, out_dir), "run_date", "left_anti")
-    run_dates = [r.run_date for r in days.select("run_date").collect()]
-    days = days.where(F.col("run_date").isin(run_dates))
+    # The run history has a handful of days; only theirs are read from the log.
+    due = sorted(tuple(r) for r in days.select("run_date", *PARTITION_COLUMNS).collect())
+    run_dates = [run_date for run_date, *_ in due]
     attempt = uuid.uuid4().hex
 
     def record(status: str) -> None:
@@ -526,20 +539,22 @@ def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str)
             record_status(spark, out_dir, run_date, "extract", tables_dir, status,
                           f"extract-{run_date}-{attempt}")
 
-    shops = read_shop_records(spark, tables_dir).join(
-        F.broadcast(days), list(PARTITION_COLUMNS), "left_semi")
-    rows = carrier_extract(shops, read_indicator_feed(spark, tables_dir), keep_partition=True)
-    rows = rows.join(F.broadcast(days), list(PARTITION_COLUMNS)).select(
-        "run_date", *[c for c in rows.columns if c not in PARTITION_COLUMNS])
-    if not run_dates:
-        return rows
+    shops = read_shop_records(spark, tables_dir, [tuple(day) for _, *day in due])
+    ensure_checkpoint_dir(spark)
+    # Every record is screened once, for all days, for the rows and the counters.
+    compact = compact_records(classified_records(shops)).persist(StorageLevel.MEMORY_AND_DISK)
     record("RUNNING")
     try:
+        rows = compact_extract(compact, read_indicator_feed(spark, tables_dir), PARTITION_COLUMNS) \
+            .select(F.concat(*PARTITION_COLUMNS).alias("run_date"), *EXTRACT_COLUMNS).checkpoint()
         write_restarted_days(rows, run_dates, f"{out_dir}/lines")
-        write_run_audit(run_audit_by_day(classified_records(shops)), out_dir)
+        if run_dates:
+            write_run_audit(run_audit_by_day(compact), out_dir)
     except Exception:
         record("FAIL")
         raise
+    finally:
+        compact.unpersist()
     record("SUCCESS")
     return rows
 

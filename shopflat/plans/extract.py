@@ -82,12 +82,13 @@ def compact_records(classified: DataFrame) -> DataFrame:
                              *record_counts(classified))
 
 
-def compact_extract(compact: DataFrame, indicators: DataFrame) -> DataFrame:
-    """The extract's rows from :func:`compact_records`."""
+def compact_extract(compact: DataFrame, indicators: DataFrame,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """The extract's rows from :func:`compact_records`, with the partition columns in ``keep``."""
     rows = compact.select(*SUMMARY_COLUMNS, *PARTITION_COLUMNS, F.inline_outer("carriers")) \
         .where(F.col("carriershare").isNotNull())
     return attach_indicator(rows, indicators.select("shopid", "roboticshopindicator")) \
-        .select(*EXTRACT_COLUMNS)
+        .select(*EXTRACT_COLUMNS, *keep)
 
 
 def extract_line_column(sep: str = "|") -> Column:

@@ -41,6 +41,7 @@ from shopflat.sources.tables import (
     REQUEST_LOADED,
     ROBOTIC_SHOPPING,
     SHOP_RECORDS,
+    day_filter,
     read_table,
     stream_path,
     table_path,
@@ -67,11 +68,14 @@ def shop_record_stream(spark: SparkSession, path: str,
     return reader.schema(schema).parquet(path)
 
 
-def _read_output(spark: SparkSession, path: str, empty_schema: str) -> DataFrame:
+def _read_output(spark: SparkSession, path: str, empty_schema: str,
+                 in_day_folders: bool = False) -> DataFrame:
     """What a query wrote under ``path``; an empty frame of ``empty_schema``
-    when no batch ran (no input had landed)."""
+    when no batch ran (no input had landed). Days of folder names are numbers unless the
+    schema is given for reading too."""
     try:
-        return spark.read.parquet(path)
+        reader = spark.read.schema(empty_schema) if in_day_folders else spark.read
+        return reader.parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" not in str(error) and "UNABLE_TO_INFER_SCHEMA" not in str(error):
             raise
@@ -245,14 +249,16 @@ def run_streaming_verdict_join(spark: SparkSession, shops_path: str, verdicts_pa
             utc_date(F.col("v.ts")).alias("verdict_date"), F.col("v.roboticshopindicator"))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/seen/batch={batch_id}")
-        seen = spark.read.schema(f"{stored}, batch int").parquet(f"{out_dir}/seen")
+        batch.withColumn("date", utc_date(F.col("ts"))).write.mode("overwrite") \
+            .partitionBy("date").parquet(f"{out_dir}/seen/batch={batch_id}")
+        seen = spark.read.schema(f"{stored}, date date, batch int").parquet(f"{out_dir}/seen")
         new = seen.where(F.col("batch") == batch_id)
-        span = new.agg(F.min("ts"), F.max("ts")).first()
+        span = new.agg(F.min("date"), F.max("date")).first()
         day = dt.timedelta(days=1)
         old = seen.where(F.col("batch") < batch_id)
         if span[0] is not None:
-            old = old.where(F.col("ts").between(span[0] - day, span[1] + day))
+            # Days lie in folders of their own, so earlier ones aren't opened.
+            old = old.where(F.col("date").between(span[0] - day, span[1] + day))
         pairs(new, new.unionByName(old)).unionByName(pairs(old, new)) \
             .write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
 
@@ -279,7 +285,8 @@ def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
 
     Each batch keeps one of its own copies and leaves out rows that other batches
     have written for the same days. Rows are compared by a SHA-256 of their full
-    JSON text (every column and nested value, nulls written out).
+    JSON text (every column and nested value, nulls written out). They lie in one folder
+    a day, so a batch reads only those of its own days.
     """
     records = shop_record_stream(spark, shops_path, schema=None,
                                  max_files_per_trigger=files_per_batch)
@@ -289,12 +296,12 @@ def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
     def keep_new(batch: DataFrame, batch_id: int) -> None:
         own = batch.withColumn("_row_key", F.sha2(row_text, 256)).dropDuplicates(["_row_key"])
         if batch_id:
-            days = batch.select(*PARTITION_COLUMNS).distinct()
+            days = [tuple(r) for r in own.select(*PARTITION_COLUMNS).distinct().collect()]
             written = (spark.read.schema(keys).parquet(f"{out_dir}/log")
-                       .where(F.col("batch") < batch_id)
-                       .join(days, list(PARTITION_COLUMNS), "left_semi").select("_row_key"))
+                       .where((F.col("batch") < batch_id) & day_filter(days)).select("_row_key"))
             own = own.join(written, "_row_key", "left_anti")
-        own.write.mode("overwrite").parquet(f"{out_dir}/log/batch={batch_id}")
+        own.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS) \
+            .parquet(f"{out_dir}/log/batch={batch_id}")
 
     query = (records.writeStream.foreachBatch(keep_new)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
@@ -302,7 +309,7 @@ def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
     _await(query)
     return _read_output(
         spark, f"{out_dir}/log",
-        "shopid string, year string, month string, day string").select(
+        "shopid string, year string, month string, day string", in_day_folders=True).select(
             "shopid", *PARTITION_COLUMNS)
 
 

@@ -125,3 +125,22 @@ def test_streaming_request_upsert(spark, split_log, scratch):
     want = upsert_by_search(loaded, request_rows(
         carrier_extract(read_shop_records(spark, tables), indicators)))
     assert _rows(got.select(*want.columns)) == _rows(want)
+
+
+def test_a_batch_reads_only_its_own_days(spark, tables_root, scratch):
+    """Ten days are stored and their files damaged; a batch of a new day still works."""
+    import glob
+
+    log = spark.read.parquet(os.path.join(tables_root, "sf0.001", "shop_records.parquet")) \
+        .limit(3).withColumn("year", F.lit("2016")).withColumn("month", F.lit("01"))
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    for day in range(1, 11):
+        log.withColumn("day", F.lit(f"{day:02}")).coalesce(1).write.mode("append").parquet(source)
+    assert streaming.run_streaming_dedupe(spark, source, out).count() == 30
+    for path in glob.glob(f"{out}/log/**/*.parquet", recursive=True):
+        with open(path, "wb") as file:
+            file.write(b"deliberately damaged for this test")
+    again = log.withColumn("day", F.lit("20"))
+    again.unionByName(again).coalesce(1).write.mode("append").parquet(source)
+    rows = streaming.run_streaming_dedupe(spark, source, out)
+    assert rows.where("day = '20'").count() == 3
