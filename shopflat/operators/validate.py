@@ -51,16 +51,13 @@ def _leg(i: int) -> Column:
     return F.get(F.col("request.origdest"), i)
 
 
-def reject_reason_column(channels: Sequence[str] = DEFAULT_CHANNELS,
-                         date_range_days: int = DEFAULT_DATE_RANGE_DAYS,
-                         shop_ts: Column | None = None,
-                         out_dep: Column | None = None,
-                         in_dep: Column | None = None) -> Column:
-    """The first request rule a record breaks, or null for a valid record.
-
-    Each condition can assume the earlier ones passed (the ``when`` chain stops
-    at the first hit), so none of them meets a null it would silently skip.
-    """
+def request_rules(channels: Sequence[str] = DEFAULT_CHANNELS,
+                  date_range_days: int = DEFAULT_DATE_RANGE_DAYS,
+                  shop_ts: Column | None = None,
+                  out_dep: Column | None = None,
+                  in_dep: Column | None = None) -> list[tuple[str, Column]]:
+    """Each request rule, in order, with the condition that breaks it, given that the
+    rules before it hold."""
     days = check_date_range(date_range_days)
     request = F.col("request")
     itineraries = F.col("responseitineraries")
@@ -78,7 +75,7 @@ def reject_reason_column(channels: Sequence[str] = DEFAULT_CHANNELS,
                                     text_or_empty(leg0["destairportcode"]))
                  & equals_ignore_case(text_or_empty(leg1["destairportcode"]),
                                       text_or_empty(leg0["origairportcode"])))
-    rules: list[tuple[str, Column]] = [
+    return [
         ("NULL_SHOP_ID", F.col("shopid").isNull()),
         ("EMPTY_REQUEST", request.isNull()),
         ("EMPTY_ITINERARIES", itineraries.isNull() | (F.size(itineraries) == 0)),
@@ -97,8 +94,20 @@ def reject_reason_column(channels: Sequence[str] = DEFAULT_CHANNELS,
         ("IN_DEP_DATE_NOT_IN_RANGE", has_return & ~in_day_window(in_dep, shop_ts, days)),
         ("NO_LIFE_FLIGHT", has_return & (in_dep < out_dep)),
     ]
+
+
+def reject_reason_column(channels: Sequence[str] = DEFAULT_CHANNELS,
+                         date_range_days: int = DEFAULT_DATE_RANGE_DAYS,
+                         shop_ts: Column | None = None,
+                         out_dep: Column | None = None,
+                         in_dep: Column | None = None) -> Column:
+    """The first request rule a record breaks, or null for a valid record.
+
+    Each condition can assume the earlier ones passed (the ``when`` chain stops
+    at the first hit), so none of them meets a null it would silently skip.
+    """
     chain = None
-    for name, condition in rules:
+    for name, condition in request_rules(channels, date_range_days, shop_ts, out_dep, in_dep):
         label = F.lit(name)
         chain = F.when(condition, label) if chain is None else chain.when(condition, label)
     return chain
