@@ -15,7 +15,6 @@ sample, with runs of different languages joined so that switches are learned.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -29,7 +28,6 @@ from shopflat.llm.words import mix
 from shopflat.sources.tables import read_table
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 CHAIN = 256          # words per chain; longer texts are read as several chains
 SLICE = 1 << 20      # characters whose features are held at once
 BUCKETS = 1 << 18    # hashed features
@@ -49,6 +47,11 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), dtype=bool, count=0x110000)
 
 
+def split_words(text: str) -> list[str]:
+    """The words of a text: runs of letters."""
+    return "".join(c if c.isalpha() else " " for c in text).split()
+
+
 def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Letter-group features of all words of the texts.
 
@@ -106,9 +109,12 @@ def emissions(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
 
 
 def forward_backward(scores: np.ndarray, lengths: np.ndarray,
-                     transitions: np.ndarray) -> np.ndarray:
-    """Probability of each language for each word; the chains, of ``lengths``
-    words, lie one after another and are walked side by side."""
+                     transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each language for each word, given its whole chain and
+    given the chain up to the word.
+
+    The chains, of ``lengths`` words, lie one after another and are walked side by side.
+    """
     order = np.argsort(-lengths, kind="stable")
     start = (np.cumsum(lengths) - lengths)[order]
     active = [int(n) for n in np.searchsorted(-lengths[order], -np.arange(1, lengths.max() + 1),
@@ -131,7 +137,17 @@ def forward_backward(scores: np.ndarray, lengths: np.ndarray,
         result[rows] = joint / joint.sum(axis=1, keepdims=True)
         message = (back[:n] * local[rows]) @ step.T
         back[:n] = message / message.sum(axis=1, keepdims=True)
-    return result
+    return result, ahead
+
+
+def step_probabilities(found: np.ndarray, ahead: np.ndarray, after: np.ndarray,
+                       transitions: np.ndarray) -> np.ndarray:
+    """Probability of each pair of languages for the words ``after`` and those before them.
+
+    Given a word's language, the one before depends only on the chain up to it.
+    """
+    joint = ahead[after - 1][:, :, None] * np.exp(transitions - transitions.max())
+    return joint / joint.sum(axis=1, keepdims=True) * found[after][:, None, :]
 
 
 def word_probabilities(texts: list[str], model: Model) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +158,7 @@ def word_probabilities(texts: list[str], model: Model) -> tuple[np.ndarray, np.n
     chains = np.concatenate([np.full(n // CHAIN + 1, CHAIN) for n in counts])
     ends = np.cumsum(counts // CHAIN + 1)
     chains[ends - 1] = counts % CHAIN
-    return forward_backward(scores, chains[chains > 0], model.transitions), counts
+    return forward_backward(scores, chains[chains > 0], model.transitions)[0], counts
 
 
 def _slices(texts: list[str | None]) -> Iterator[tuple[int, int]]:
@@ -176,8 +192,8 @@ def identify(docs: DataFrame, model: Model, spans: bool = True) -> DataFrame:
                 part = [t or "" for t in texts[begin:end]]
                 words, counts = word_probabilities(part, model)
                 at = 0
-                for text, n in zip(part, counts):
-                    if not n or not LETTER.search(text):
+                for n in counts:
+                    if not n:
                         languages.append(UNKNOWN), shares.append(0.0), runs.append([])
                         continue
                     own = words[at:at + n]
@@ -223,8 +239,11 @@ def count_lexicons(texts: DataFrame, size: int) -> dict[str, np.ndarray]:
 
     totals = texts.mapInArrow(counts, "lang string, word long, n long") \
         .groupBy("lang", "word").agg(F.sum("n").alias("n")).where("n > 1")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
-    top = totals.withColumn("rank", rank).where(F.col("rank") <= size)
+    # First the leading words of each part of a language, so that no task ranks all its words.
+    top = totals.withColumn("part", F.pmod("word", F.lit(256)))
+    for keys in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("n"), "word"))
+        top = top.withColumn("rank", rank).where(F.col("rank") <= size)
     lexicons: dict[str, list[int]] = {}
     for row in top.select("lang", "word").toLocalIterator():
         lexicons.setdefault(row["lang"], []).append(row["word"])
@@ -233,7 +252,7 @@ def count_lexicons(texts: DataFrame, size: int) -> dict[str, np.ndarray]:
 
 def _sequences(samples: dict[int, list[str]], length: int, random: np.random.Generator):
     """Runs of words, half of them joined from two languages, and their labels."""
-    words = {k: [re.findall(r"[^\W\d_]+", t) for t in texts] for k, texts in samples.items()}
+    words = {k: [split_words(t) for t in texts] for k, texts in samples.items()}
     texts, labels = [], []
     for label, own in words.items():
         for text in own:
@@ -310,10 +329,10 @@ def _step(model: Model, texts: list[str], labels: list[list[int]], seen: list[np
     """One gradient step on the likelihood of the labels (updates the model)."""
     features, first, hashes, counts = word_features(texts)
     truth = np.concatenate([np.array(m) for m in labels])
-    if not first.size or first.size != truth.size:
+    if not first.size:
         return
     scores, _ = emissions(texts, model)
-    found = forward_backward(scores, counts[counts > 0], model.transitions)
+    found, ahead = forward_backward(scores, counts[counts > 0], model.transitions)
     error = -found
     error[np.arange(truth.size), truth] += 1
     owner = np.repeat(np.arange(first.size), np.diff(np.append(first, features.size)))
@@ -327,9 +346,7 @@ def _step(model: Model, texts: list[str], labels: list[list[int]], seen: list[np
     after = np.flatnonzero(follows)
     steps = np.zeros_like(model.transitions)
     np.add.at(steps, (truth[after - 1], truth[after]), 1)
-    # Expected steps: the joint probability of neighbouring labels.
-    pair = found[after - 1][:, :, None] * np.exp(model.transitions) * found[after][:, None, :]
-    steps -= (pair / pair.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
+    steps -= step_probabilities(found, ahead, after, model.transitions).sum(axis=0)
     for parameter, slope, total in ((model.weights, gradient, seen[0]),
                                     (model.transitions, steps, seen[1])):
         total += slope * slope
