@@ -11,6 +11,8 @@ under the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,7 @@ from shopflat.operators.sampling import sample_per_group
 from shopflat.operators.sessions import gap_sessions
 from shopflat.operators.summary import request_summary
 from shopflat.plans import graph, landing, loads, logs, reports, robots
+from shopflat.plans.audit import run_audit_by_day, write_run_audit
 from shopflat.plans.extract import (
     PARTITION_COLUMNS,
     carrier_extract,
@@ -41,7 +44,7 @@ from shopflat.plans.flatten import (
     request_flatten,
     write_flatten_table,
 )
-from shopflat.plans.runs import days_to_rerun
+from shopflat.plans.runs import days_to_rerun, finished_days, record_status
 from shopflat.schema import EXTRACT_COLUMNS, ROBOTIC_TABLE_DDL
 from shopflat.session import ensure_checkpoint_dir, run_dir
 from shopflat.sources.tables import (
@@ -524,41 +527,90 @@ def run_extract_restart_job(spark: SparkSession, tables_dir: str, out_dir: str)
     Lines go to ``out_dir/lines/run_date=<day>`` and counters to
     ``out_dir/COUNTERS/run_date=<day>``. Returns the restarted rows.
     """
-    from shopflat.plans.audit import run_audit_by_day, write_run_audit
-    from shopflat.plans.runs import finished_days, record_status
-
     days = landing.extract_days_to_rerun(read_table(spark, tables_dir, JOB_RUNS)) \
         .join(finished_days(spark, out_dir), "run_date", "left_anti")
     # The run history has a handful of days; only theirs are read from the log.
     due = sorted(tuple(r) for r in days.select("run_date", *PARTITION_COLUMNS).collect())
-    run_dates = [run_date for run_date, *_ in due]
+    with recorded_attempts(spark, out_dir, [run_date for run_date, *_ in due], tables_dir):
+        return _extract_days(spark, tables_dir, out_dir, due)
+
+
+@contextmanager
+def recorded_attempts(spark: SparkSession, out_dir: str, run_dates: list[str],
+                      source: str) -> Iterator[None]:
+    """Record a new extract attempt of every day as RUNNING, then as SUCCESS or FAIL."""
     attempt = uuid.uuid4().hex
 
     def record(status: str) -> None:
         for run_date in run_dates:
-            record_status(spark, out_dir, run_date, "extract", tables_dir, status,
+            record_status(spark, out_dir, run_date, "extract", source, status,
                           f"extract-{run_date}-{attempt}")
 
+    record("RUNNING")
+    try:
+        yield
+    except Exception:
+        record("FAIL")
+        raise
+    record("SUCCESS")
+
+
+def _extract_days(spark: SparkSession, tables_dir: str, out_dir: str,
+                  due: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Extract the ``due`` days (run date, year, month, day), replacing each one's lines and
+    counters; returns their rows with ``run_date``."""
     shops = read_shop_records(spark, tables_dir, [tuple(day) for _, *day in due])
     ensure_checkpoint_dir(spark)
     # Every record is screened once, for all days, for the rows and the counters.
     compact = compact_records(classified_records(shops)).persist(StorageLevel.MEMORY_AND_DISK)
-    record("RUNNING")
     try:
         rows = compact_extract(compact, read_indicator_feed(spark, tables_dir), PARTITION_COLUMNS) \
             .select(F.concat(*PARTITION_COLUMNS).alias("run_date"), *EXTRACT_COLUMNS).checkpoint()
-        write_restarted_days(rows, run_dates, f"{out_dir}/lines")
-        if run_dates:
+        write_restarted_days(rows, [run_date for run_date, *_ in due], f"{out_dir}/lines")
+        if due:
             write_run_audit(run_audit_by_day(compact), out_dir)
-    except Exception:
-        record("FAIL")
-        raise
     finally:
         compact.unpersist()
-    record("SUCCESS")
     return rows
 
 
+def run_catch_up_job(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+    """Run the extract for every day that failed, never ran or received new files, and load
+    all their rows into new versions of both database tables.
+
+    Lines and counters go where :func:`run_extract_restart_job` puts them, the table
+    versions to a new folder under ``out_dir/tables``. A day counts as done once both
+    tables are written. Returns one row per day: why it was due, its records and extract
+    rows, and how many loaded rows its searches replaced.
+    """
+    ensure_checkpoint_dir(spark)
+    days = landing.with_day_columns(landing.due_days(
+        read_table(spark, tables_dir, LANDED_FILES),
+        read_table(spark, tables_dir, JOB_RUNS))).checkpoint()
+    due = sorted(tuple(r) for r in days.select("run_date", *PARTITION_COLUMNS).collect())
+    version = f"{out_dir}/tables/{uuid.uuid4().hex}"
+    with recorded_attempts(spark, out_dir, [run_date for run_date, *_ in due], tables_dir):
+        rows = _extract_days(spark, tables_dir, out_dir, due)
+        records = read_shop_records(spark, tables_dir, [tuple(day) for _, *day in due]) \
+            .groupBy(*PARTITION_COLUMNS).agg(F.count(F.lit(1)).alias("records"))
+        report = days.join(records, list(PARTITION_COLUMNS), "left").join(
+            rows.groupBy("run_date").agg(F.count(F.lit(1)).alias("extract_rows")), "run_date", "left")
+        for name, table, new_rows in (
+                ("request_replaced", REQUEST_LOADED, loads.request_rows(rows)),
+                ("response_replaced", RESPONSE_LOADED, loads.response_rows(rows))):
+            loaded = read_table(spark, tables_dir, table)
+            loads.write_table_version(loads.upsert_by_search(loaded, new_rows), f"{version}/{table}")
+            report = report.join(loads.replaced_by_day(loaded, rows, name), "run_date", "left")
+    counts = ("records", "extract_rows", "request_replaced", "response_replaced")
+    return report.select("run_date", "new_files", "last_status",
+                         *[F.coalesce(c, F.lit(0)).alias(c) for c in counts])
+
+
+def catch_up_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catch up on all days that are due, in a new run folder."""
+    return run_catch_up_job(spark, tables_dir, run_dir(spark, "catch-up"))
+
+
 # --- airport graph ------------------------------------------------------------
 
 def airport_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:

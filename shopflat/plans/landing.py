@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopflat.functions.paths import partition_date, path_run_date
-from shopflat.plans.runs import days_to_rerun
+from shopflat.plans.runs import days_to_rerun, latest_attempts
 
 
 def landed_file_dates(files: DataFrame, default_date: str | None = None) -> DataFrame:
@@ -47,16 +47,35 @@ def unprocessed_landed_files(files: DataFrame, job_runs: DataFrame) -> DataFrame
             .select("file_path", "feed", "date", "landed_at"))
 
 
-def extract_days_to_rerun(job_runs: DataFrame) -> DataFrame:
-    """Extract days to run again, as text partition values plus run date."""
-    days = days_to_rerun(job_runs).where(F.col("pipeline") == "extract")
+def with_day_columns(days: DataFrame) -> DataFrame:
+    """Add the text partition values of each ``run_date``."""
     return days.select(
-        "run_date",
+        "*",
         F.substring("run_date", 1, 4).alias("year"),
         F.substring("run_date", 5, 2).alias("month"),
         F.substring("run_date", 7, 2).alias("day"))
 
 
+def extract_days_to_rerun(job_runs: DataFrame) -> DataFrame:
+    """Extract days to run again, as text partition values plus run date."""
+    return with_day_columns(
+        days_to_rerun(job_runs).where(F.col("pipeline") == "extract").select("run_date"))
+
+
+def due_days(files: DataFrame, job_runs: DataFrame) -> DataFrame:
+    """Every day that an extract has to be run for, with the reason: ``new_files`` that no
+    successful extract has read, and the ``last_status`` of its latest extract (null if none)."""
+    new_files = unprocessed_landed_files(files, job_runs) \
+        .groupBy(F.date_format("date", "yyyyMMdd").alias("run_date")) \
+        .agg(F.count_distinct("file_path").alias("new_files"))
+    latest = latest_attempts(job_runs).where(F.col("pipeline") == "extract") \
+        .select("run_date", F.col("status").alias("last_status"), F.lit(True).alias("was_run"))
+    failed = F.col("was_run") & ~F.col("last_status").eqNullSafe("SUCCESS")
+    return new_files.join(latest, "run_date", "full") \
+        .where(F.col("new_files").isNotNull() | failed) \
+        .select("run_date", F.coalesce("new_files", F.lit(0)).alias("new_files"), "last_status")
+
+
 # Reference SQL: run date text read from each landed path.
 LANDED_FILE_DATES_SQL = """
 SELECT file_path,

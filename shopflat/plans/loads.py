@@ -96,6 +96,13 @@ def load_table(loaded: DataFrame, new_rows: DataFrame, path: str) -> tuple[DataF
     return version, report
 
 
+def replaced_by_day(loaded: DataFrame, new_rows: DataFrame, name: str) -> DataFrame:
+    """Per ``run_date`` of ``new_rows``, how many ``loaded`` rows belong to its searches."""
+    searches = new_rows.select("run_date", "shopid").distinct()
+    rows = loaded.groupBy("shopid").agg(F.count(F.lit(1)).alias("n"))
+    return searches.join(rows, "shopid").groupBy("run_date").agg(F.sum("n").alias(name))
+
+
 def upsert_by_search(loaded: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The table after loading ``new_rows``: loaded rows of other searches,
     unchanged with their repeats, plus every new row.

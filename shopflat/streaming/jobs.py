@@ -17,11 +17,12 @@ import datetime as dt
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopflat.functions.dates import epoch_millis_to_instant, utc_date, utc_midnight
+from shopflat.operators.fares import with_offer_fares
 from shopflat.operators.indicators import DEFAULT_ROBOTIC_SEP
 from shopflat.operators.validate import classify_requests
 from shopflat.plans.audit import counter_values
@@ -34,8 +35,9 @@ from shopflat.plans.extract import (
     read_indicator_feed,
     write_extract_files,
 )
+from shopflat.plans.fares import lowest_fares
 from shopflat.plans.loads import request_rows, upsert_by_search
-from shopflat.schema import ROBOTIC_TABLE_DDL, SHOP_RECORD_NARROW_DDL
+from shopflat.schema import ROBOTIC_TABLE_DDL, SHOP_RECORD_FARES_DDL, SHOP_RECORD_NARROW_DDL
 from shopflat.session import run_dir
 from shopflat.sources.tables import (
     REQUEST_LOADED,
@@ -50,6 +52,10 @@ from shopflat.sources.tables import (
 
 FILES_PER_BATCH = 1000
 
+# What travellers compare fares for.
+TRIP_COLUMNS = ("origairportcd", "destairportcd", "outdepdate", "indepdate", "totalpaxcount",
+                "currencycode")
+
 # Column types of the extract's rows, for an empty result.
 EXTRACT_DDL = ("shopid string, pospcc string, shopdate date, origairportcd string, "
                "destairportcd string, outdepdate string, indepdate string, totalpaxcount int, "
@@ -348,3 +354,51 @@ def streaming_request_table_upsert(spark: SparkSession, tables_dir: str) -> Data
         spark, stream_path(tables_dir, SHOP_RECORDS), read_indicator_feed(spark, tables_dir),
         read_table(spark, tables_dir, REQUEST_LOADED), run_dir(spark, "streaming-upsert"))
 
+
+# --- fares --------------------------------------------------------------------
+
+def run_streaming_fare_drops(spark: SparkSession, shops_path: str, out_dir: str,
+                             files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Each trip's record of ever lower fares, kept as partition days stream in, in order.
+
+    A trip has a row for its first day with a fare and for every later day whose lowest
+    fare is below those of all earlier days. A batch writes the rows that it adds or
+    lowers, so a price drop is known with the batch that brings it. All that a later batch
+    needs of earlier ones is these rows.
+    """
+    schema = (f"{', '.join(f'{c} string' for c in TRIP_COLUMNS)}, year string, month string, "
+              "day string, lowest_fare double, earlier_fare double, batch int") \
+        .replace("totalpaxcount string", "totalpaxcount int")
+    trip_day = [*TRIP_COLUMNS, *PARTITION_COLUMNS]
+    order = [F.col(c).cast("int") for c in PARTITION_COLUMNS]
+    before = Window.partitionBy(*TRIP_COLUMNS).orderBy(*order) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+
+    def note_drops(batch: DataFrame, batch_id: int) -> None:
+        new = lowest_fares(with_offer_fares(classified_records(batch))).groupBy(*trip_day) \
+            .agg(F.min("lowest_fare").alias("new_fare"))
+        old = _read_output(spark, f"{out_dir}/rows", schema).where(F.col("batch") < batch_id) \
+            .groupBy(*trip_day).agg(F.min("lowest_fare").alias("old_fare"))
+        known = old.join(new.select(*TRIP_COLUMNS).distinct(), list(TRIP_COLUMNS), "left_semi")
+        # One row per trip and day that set a record, so windows stay short.
+        days = new.join(known, trip_day, "full") \
+            .withColumn("lowest_fare", F.least("new_fare", "old_fare")) \
+            .withColumn("earlier_fare", F.min("lowest_fare").over(before))
+        lowered = F.col("old_fare").isNull() | (F.col("new_fare") < F.col("old_fare"))
+        drop = F.col("earlier_fare").isNull() | (F.col("lowest_fare") < F.col("earlier_fare"))
+        days.where(lowered & drop).select(*trip_day, "lowest_fare", "earlier_fare") \
+            .write.mode("overwrite").parquet(f"{out_dir}/rows/batch={batch_id}")
+
+    query = (shop_record_stream(spark, shops_path, SHOP_RECORD_FARES_DDL, files_per_batch)
+             .writeStream.foreachBatch(note_drops)
+             .option("checkpointLocation", f"{out_dir}/_checkpoint")
+             .trigger(availableNow=True).start())
+    _await(query)
+    return _read_output(spark, f"{out_dir}/rows", schema).groupBy(*trip_day).agg(
+        F.min("lowest_fare").alias("lowest_fare"), F.min("earlier_fare").alias("earlier_fare")) \
+        .withColumn("fare_drop", 1 - F.col("lowest_fare") / F.col("earlier_fare"))
+
+
+def streaming_fare_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return run_streaming_fare_drops(spark, stream_path(tables_dir, SHOP_RECORDS),
+                                    run_dir(spark, "streaming-fare-drops"))

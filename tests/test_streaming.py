@@ -7,12 +7,15 @@ import os
 from collections import Counter
 
 import pytest
+from builders import base_record
 from pyspark.sql import functions as F
 
 from shopflat.functions.dates import epoch_millis_to_instant
 from shopflat.operators.validate import classify_requests
 from shopflat.plans.extract import carrier_extract, read_indicator_feed
+from shopflat.plans.fares import lowest_fares, priced_records
 from shopflat.plans.loads import request_rows, upsert_by_search
+from shopflat.schema import SHOP_RECORD_FARES_DDL
 from shopflat.sources.tables import read_robotic_shopping, read_shop_records, read_table
 from shopflat.streaming import jobs as streaming
 
@@ -144,3 +147,55 @@ def test_a_batch_reads_only_its_own_days(spark, tables_root, scratch):
     again.unionByName(again).coalesce(1).write.mode("append").parquet(source)
     rows = streaming.run_streaming_dedupe(spark, source, out)
     assert rows.where("day = '20'").count() == 3
+
+
+def _fare_drops(priced):
+    """The record of ever lower fares, from a plain walk over the days of each trip."""
+    days = {}
+    for r in lowest_fares(priced).collect():
+        trip = tuple(r[c] for c in streaming.TRIP_COLUMNS)
+        day = (r.year, r.month, r.day)
+        fares = days.setdefault(trip, {})
+        fares[day] = min(r.lowest_fare, fares.get(day, r.lowest_fare))
+    rows = Counter()
+    for trip, fares in days.items():
+        earlier = None
+        for day in sorted(fares):
+            if earlier is None or fares[day] < earlier:
+                drop = None if earlier is None else 1 - fares[day] / earlier
+                rows[(*trip, *day, fares[day], earlier, drop)] += 1
+                earlier = fares[day]
+    return rows
+
+
+def test_fare_drops_over_days_and_batches(spark, scratch):
+    # The same trip on four days; the second day comes in two batches, the third is no cheaper.
+    shops = os.path.join(scratch, "shops")
+    out = os.path.join(scratch, "out")
+
+    def land(day, amount):
+        record = base_record()
+        record["day"] = day
+        for offer in record["responseitineraries"]:
+            offer["totalfare"] = [{"amount": amount, "currencycode": "USD"},
+                                  {"amount": float("nan"), "currencycode": "USD"}, None]
+        spark.createDataFrame([record, record], SHOP_RECORD_FARES_DDL).coalesce(1) \
+            .write.mode("append").parquet(shops)
+
+    def found():
+        rows = streaming.run_streaming_fare_drops(spark, shops, out, files_per_batch=1)
+        return sorted((r.day, r.lowest_fare, r.earlier_fare, r.fare_drop) for r in rows.collect())
+
+    land("11", 200.0), land("12", 180.0)
+    assert found() == [("11", 200.0, None, None), ("12", 180.0, 200.0, pytest.approx(0.1))]
+    # A later run goes on from the checkpoint.
+    land("12", 150.0), land("13", 150.0), land("14", 75.0)
+    assert found() == [("11", 200.0, None, None), ("12", 150.0, 200.0, 0.25), ("14", 75.0, 150.0, 0.5)]
+    assert spark.read.parquet(f"{out}/rows").where("batch = 3").count() == 0
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_fare_drops_equal_a_walk_over_the_whole_log(spark, tables_root, tables):
+    folder = os.path.join(tables_root, tables)
+    assert _rows(streaming.streaming_fare_drops(spark, folder)) == _fare_drops(
+        priced_records(spark, folder))
