@@ -13,7 +13,9 @@ Everything is a DataFrame expression; no Python runs on the executors.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,11 +27,18 @@ FIRST_DATE, YEARS_A, YEARS_B = "1900-01-01", 250, 292   # 73,000 days, up to 209
 
 EMAIL = r"[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-DATE = r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)"
+DATES = {
+    "yyyy-MM-dd": r"(?<!\d)(?:19|20)\d\d-\d\d-\d\d(?!\d)",
+    "yyyy/MM/dd": r"(?<![\d/])(?:19|20)\d\d/\d\d/\d\d(?![\d/])",
+    "dd.MM.yyyy": r"(?<![\d.])\d\d\.\d\d\.(?:19|20)\d\d(?!\d|\.\d)",
+}
 TOKEN = r"(?<![A-Za-z0-9])(?=[0-9]{0,39}[A-Fa-f])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![A-Za-z0-9])"
-NUMBER = r"(?<![A-Za-z0-9])\d{13,19}(?![A-Za-z0-9])"
-PHONE = r"(?<![A-Za-z0-9])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
-ANY = "|".join((EMAIL, TOKEN, DATE, ADDRESS, PHONE, NUMBER))
+# Card numbers, also in groups. The shorter ones have known first digits.
+NUMBER = (r"(?<![A-Za-z0-9])(?:\d{16,19}|4\d{12}|3\d{13,14}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}"
+          r"|3\d{3} \d{6} \d{5}|3\d{3}-\d{6}-\d{5})(?![A-Za-z0-9])")
+PHONE = (r"(?<![A-Za-z0-9])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}"
+         r"|\(\d{2,5}\) ?\d{3,4}[ -]\d{3,4}|\d{3}-\d{3}-\d{4})(?![\d-])")
+ANY = "|".join((EMAIL, TOKEN, *DATES.values(), ADDRESS, PHONE, NUMBER))
 
 
 def _keyed(key: str, *parts: Column) -> Column:
@@ -72,18 +81,29 @@ def permute_digits(digits: Column, key: str, back: bool = False) -> Column:
     return F.concat(F.lpad(high.cast("string"), front, "0"), F.lpad(low.cast("string"), rest, "0"))
 
 
-def _number(value: Column, key: str, back: bool) -> Column:
-    """Numbers with a right Luhn check digit get one again, others never do."""
-    body = permute_digits(F.left(value, F.length(value) - 1), key, back)
+def _with_digits(value: Column, digits: Column) -> Column:
+    """``value`` with its digits replaced in turn by ``digits``; all else stays in place."""
+
+    def put(state: Column, letter: Column) -> Column:
+        is_digit = letter.between("0", "9")
+        return F.struct(
+            F.concat(state["text"], F.when(is_digit, F.substr(digits, state["n"], F.lit(1)))
+                     .otherwise(letter)).alias("text"),
+            (state["n"] + is_digit.cast("int")).alias("n"))
+
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("n"))
+    return F.aggregate(F.split(value, ""), start, put)["text"]
 
-    def check(first: Column) -> Column:
-        digits = F.array(*(F.lit(str(d)) for d in range(10)))
-        return F.array_position(F.transform(digits, lambda d: F.call_function(
-            "luhn_check", F.concat(first, d))), F.lit(True)).cast("int") - 1
 
-    # How far the last digit is from the right one stays as it is.
-    off = F.right(value, F.lit(1)).cast("int") - check(F.left(value, F.length(value) - 1)) + 10
-    return F.concat(body, ((check(body) + off) % 10).cast("string"))
+def _number(value: Column, key: str, back: bool) -> Column:
+    """Numbers with a right Luhn check digit get one again; others are no card numbers
+    and stay. The first digit, which names the kind of card, stays too."""
+    digits = F.regexp_replace(value, r"\D", "")
+    body = F.concat(F.left(digits, F.lit(1)), permute_digits(
+        F.substr(digits, F.lit(2), F.length(digits) - 2), key, back))
+    endings = F.transform(F.array(*(F.lit(str(d)) for d in range(10))), lambda d: F.concat(body, d))
+    changed = F.get(F.filter(endings, lambda n: F.call_function("luhn_check", n)), 0)
+    return F.when(F.call_function("luhn_check", digits), _with_digits(value, changed)).otherwise(value)
 
 
 def _address(value: Column, key: str, back: bool) -> Column:
@@ -96,30 +116,21 @@ def _address(value: Column, key: str, back: bool) -> Column:
     return F.when(valid, changed).otherwise(value)
 
 
-def _date(value: Column, key: str, back: bool) -> Column:
+def _date(value: Column, key: str, back: bool, form: str) -> Column:
     first = F.lit(FIRST_DATE).cast("date")
-    day = F.datediff(F.try_to_timestamp(value, F.lit("yyyy-MM-dd")).cast("date"), first)
+    day = F.datediff(F.try_to_timestamp(value, F.lit(form)).cast("date"), first)
     high, low = feistel(F.floor(day / YEARS_B), (day % YEARS_B).cast("long"),
                         F.lit(YEARS_A).cast("long"), F.lit(YEARS_B).cast("long"), key, back)
-    changed = F.date_format(F.date_add(first, (high * YEARS_B + low).cast("int")), "yyyy-MM-dd")
-    return F.when(day < YEARS_A * YEARS_B, changed).otherwise(value)
+    changed = F.date_format(F.date_add(first, (high * YEARS_B + low).cast("int")), form)
+    return F.coalesce(F.when(day < YEARS_A * YEARS_B, changed), value)
 
 
 def _phone(value: Column, key: str, back: bool) -> Column:
-    """The digits after the country code change; punctuation stays in place."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}", 0)
+    """The digits after the country code, if there is one, change."""
+    code = F.regexp_extract(value, r"^(?:\+\d{1,3})?", 0)
     rest = F.substr(value, F.length(code) + 1)
-    digits = permute_digits(F.regexp_replace(rest, r"\D", ""), key, back)
-
-    def put(state: Column, letter: Column) -> Column:
-        is_digit = letter.between("0", "9")
-        return F.struct(
-            F.concat(state["text"], F.when(is_digit, F.substr(digits, state["n"], F.lit(1)))
-                     .otherwise(letter)).alias("text"),
-            (state["n"] + is_digit.cast("int")).alias("n"))
-
-    start = F.struct(code.alias("text"), F.lit(1).alias("n"))
-    return F.aggregate(F.split(rest, ""), start, put)["text"]
+    return F.concat(code, _with_digits(
+        rest, permute_digits(F.regexp_replace(rest, r"\D", ""), key, back)))
 
 
 def _hashed(value: Column, key: str, back: bool) -> Column:
@@ -133,10 +144,10 @@ def _hashed(value: Column, key: str, back: bool) -> Column:
 
 KINDS: list[tuple[str, Callable[[Column, str, bool], Column]]] = [
     (f"^(?:{EMAIL}|{TOKEN})$", _hashed),
-    (f"^{DATE}$", lambda v, key, back: F.coalesce(_date(v, key, back), v)),
+    *((f"^{pattern}$", partial(_date, form=form)) for form, pattern in DATES.items()),
     (f"^{ADDRESS}$", _address),
-    (r"^\+", _phone),
-    (r"^\d+$", _number),
+    (f"^{PHONE}$", _phone),
+    (f"^{NUMBER}$", _number),
 ]
 
 
@@ -161,8 +172,11 @@ def pseudonymise(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
 
     ``back`` restores numbers, dates and addresses. Null texts stay null. Text
     that only looks like one of the formats (an impossible date, an address part
-    over 255) stays as it is.
+    over 255, a long number whose check digit is wrong) stays as it is. An empty
+    ``key`` is refused, since anyone could undo its pseudonyms.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     return docs.select(*(replace_personal(F.col(c), key, back).alias(c) if c == "text" else F.col(c)
                          for c in docs.columns))
 
@@ -170,8 +184,9 @@ def pseudonymise(docs: DataFrame, key: str, back: bool = False) -> DataFrame:
 def documents_with_pseudonyms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents with their personal values replaced.
 
-    The key is read from the session setting ``shopflat.pseudonym.key``, which a
-    production run sets to a secret; without it a fixed key is used.
+    The secret key is the session setting ``shopflat.pseudonym.key``. Without it the run
+    draws a key of its own: equal values stay linked within its result, but no later run
+    gives the same pseudonyms and nobody can turn them back.
     """
-    key = spark.conf.get("shopflat.pseudonym.key", "no secret")
+    key = spark.conf.get("shopflat.pseudonym.key", None) or secrets.token_hex(32)
     return pseudonymise(read_table(spark, tables_dir, "documents").select("doc_id", "text"), key)

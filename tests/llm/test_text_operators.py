@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -14,7 +15,7 @@ from shopflat.llm.language import count_lexicons, document_languages, fit_on_res
 from shopflat.llm.licenses import find_licenses
 from shopflat.llm.lines import drop_repeated_lines
 from shopflat.llm.neighbours import embedding_neighbours, nearest_neighbours
-from shopflat.llm.pseudonyms import pseudonymise
+from shopflat.llm.pseudonyms import permute_digits, pseudonymise
 
 DOC = "doc_id long, text string, n int"
 PASSAGE = "The quick brown fox jumps over the lazy dog near the old river bank every single morning"
@@ -163,6 +164,32 @@ def test_pseudonyms_keep_format_and_come_back(spark):
     assert back[0].text == text
 
 
+def test_more_formats_of_personal_values(spark):
+    # All values are made up for the test. The last ones are no personal values.
+    values = ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "(017) 555-0100",
+              "017-555-0100", "29.02.2016", "2016/02/29", "4222222222222", "1441972800000",
+              "4111 1111 1111 1112", "1234567890123456", "31.02.2016", "1.2.3", "10/12/2016", "12-34-5678"]
+    hidden = pseudonymise(texts(spark, *values, *(f"x {v}, {v}." for v in values)), "key")
+    got = [r.text for r in hidden.orderBy("doc_id").collect()]
+    assert [a != b for a, b in zip(values, got)] == [True] * 8 + [False] * 7
+    for value, new, twice in zip(values, got, got[len(values):]):
+        assert twice == f"x {new}, {new}."
+        assert re.sub(r"\d", "9", value) == re.sub(r"\d", "9", new)
+    assert got[0].replace(" ", "") == got[1].replace("-", "")
+    back = [r.text for r in pseudonymise(hidden, "key", back=True).orderBy("doc_id").collect()]
+    assert back[:len(values)] == values
+    assert pseudonymise(hidden.limit(0), "key").count() == 0
+    with pytest.raises(ValueError):
+        pseudonymise(hidden, "")
+
+
+def test_pseudonyms_are_a_permutation(spark):
+    numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("digits"))
+    changed = numbers.select("digits", permute_digits(F.col("digits"), "key").alias("new"))
+    assert changed.select("new").distinct().count() == 10_000
+    assert changed.where(permute_digits(F.col("new"), "key", back=True) != F.col("digits")).count() == 0
+
+
 def test_snapshots_collapse(spark):
     # Made-up turns: 2 continues 1, 3 repeats 2, 4 differs in its first turn.
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "<|im_end|>"),
