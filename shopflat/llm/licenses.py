@@ -10,6 +10,7 @@ the template's words that the text really has, in order.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflat.llm.decontamination import plain
+from shopflat.llm.license_texts import LICENSE_TEXTS
 from shopflat.llm.words import run_hashes, word_hashes
 from shopflat.sources.tables import read_table
 
@@ -27,34 +29,6 @@ RUN, WINDOW = 3, 3         # words per run; runs per window
 BAND = 8                   # words that an alignment may drift
 TEMPLATES_PER_PASS = 5_000
 
-# Usual notices by which a text states its license.
-NOTICES = {
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this "
-        "file except in compliance with the License. You may obtain a copy of the License at",
-    ],
-    "MIT": [
-        "Released under the MIT License.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        "software and associated documentation files (the \"Software\"), to deal in the Software "
-        "without restriction",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms "
-        "of the GNU General Public License as published by the Free Software Foundation, either "
-        "version 3 of the License, or (at your option) any later version.",
-    ],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["This work is licensed under a Creative Commons Attribution 4.0 International "
-                  "License."],
-}
-
 
 def winnow(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The kept run hashes and their places (word numbers)."""
@@ -87,6 +61,19 @@ def align(template: list[int], words: list[int], start: int) -> tuple[int, int,
     return count, first, -last
 
 
+def best_per_place(found: list[tuple[str, int, int, int, float]]) -> list[tuple]:
+    """Of the matches (license, first word, end, words matched, coverage) that overlap, the
+    one that matches most words and most of its template."""
+    starts: list[int] = []
+    kept: list[tuple] = []
+    for match in sorted(found, key=lambda m: (-m[3] * m[4], m)):
+        at = bisect_left(starts, match[1])
+        if (at == 0 or kept[at - 1][2] <= match[1]) and (at == len(kept) or kept[at][1] >= match[2]):
+            starts.insert(at, match[1])
+            kept.insert(at, match)
+    return kept
+
+
 def _scan(docs: DataFrame, templates: list[tuple[str, str]], coverage: float) -> DataFrame:
     words_of = [word_hashes(text) for _, text in templates]
     index: dict[int, list[tuple[int, int]]] = defaultdict(list)
@@ -102,7 +89,7 @@ def _scan(docs: DataFrame, templates: list[tuple[str, str]], coverage: float) ->
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["plain"].to_pylist()):
                 words = word_hashes(text)
                 runs, places = winnow(words)
-                tried, found = set(), {}
+                tried, found = set(), set()
                 for hit in np.flatnonzero(np.isin(runs, known)):
                     for number, place in index[int(runs[hit])]:
                         start = int(places[hit]) - place
@@ -114,11 +101,9 @@ def _scan(docs: DataFrame, templates: list[tuple[str, str]], coverage: float) ->
                         count, first, last = align(as_lists[number], near, start - low)
                         share = count / len(as_lists[number])
                         if share >= coverage:
-                            key = (templates[number][0], low + last)
-                            found[key] = max(found.get(key, (0, 0, 0.0)),
-                                             (count, low + first, share))
-                rows += [(doc_id, name, first, last + 1, count, share)
-                         for (name, last), (count, first, share) in found.items()]
+                            found.add((templates[number][0], low + first, low + last + 1,
+                                       count, share))
+                rows += [(doc_id, *match) for match in best_per_place(list(found))]
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (
@@ -134,7 +119,8 @@ def find_licenses(docs: DataFrame, templates: DataFrame, coverage: float = 0.8)
 
     One row per place: the license, the words of the text it spans (from
     ``first_word``, before ``end_word``), how many of them match and which part
-    of the template that covers, at least ``coverage``. Null and empty texts and
+    of the template that covers, at least ``coverage``. Where several templates match,
+    the best one is reported. Null and empty texts and
     templates match nothing; repeated rows are each reported. Templates are taken
     in blocks of ``TEMPLATES_PER_PASS``, with one pass over the documents each.
     """
@@ -150,6 +136,6 @@ def find_licenses(docs: DataFrame, templates: DataFrame, coverage: float = 0.8)
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usual license notice in the documents."""
-    templates = spark.createDataFrame([(k, t) for k, v in NOTICES.items() for t in v],
+    templates = spark.createDataFrame([(k, t) for k, v in LICENSE_TEXTS.items() for t in v],
                                       "license string, text string")
     return find_licenses(read_table(spark, tables_dir, "documents"), templates)
