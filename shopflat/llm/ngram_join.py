@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflat.llm.components import link_by_keys
-from shopflat.llm.staging import narrowed, staged
+from shopflat.llm.staging import cut_by_text, narrowed, staged
 from shopflat.llm.words import mix, shingles
 from shopflat.sources.tables import read_table
 
@@ -98,7 +98,7 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["is_run", "doc_id", "key", "n"]
-        for batch in batches:
+        for batch in cut_by_text(batches, 16 << 20):
             sets = [shingles(t, size) for t in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([False] * len(sets), pa.bool_()), batch["doc_id"],
@@ -122,7 +122,7 @@ def _prefixes(docs: DataFrame, size: int, common: CommonRuns) -> DataFrame:
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in batches:
+        for batch in cut_by_text(batches):
             heads, ids = [np.empty(0, np.uint64)], [0]
             for text in batch["text"].to_pylist():
                 runs = shingles(text, size)
@@ -163,7 +163,7 @@ def _whole_sets(docs: DataFrame, size: int, shape: Callable[[np.ndarray], np.nda
     """``set_id`` and ``value``: what ``shape`` makes of each document's set."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in cut_by_text(batches):
             sets = [s for s in (shingles(t, size) for t in batch["text"].to_pylist()) if s.size]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_id(s) for s in sets], pa.int64()),
@@ -227,8 +227,10 @@ def link_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     described = staged(_described(docs, size), "shingle-sets")
     common = common_runs(described.where("is_run"))
     known = described.where("not is_run").selectExpr("doc_id", "key AS set_id", "n AS n_shingles")
-    # One exchange by run serves both finding the shared ones and selecting them.
-    prefixes = _prefixes(docs.where("doc_id is not null"), size, common).repartition("key")
+    # One exchange by run serves both finding the shared ones and selecting them. It is the
+    # same for both only if neither gets a filter of its own, so the nulls of joins go first.
+    prefixes = _prefixes(docs.where("doc_id is not null"), size, common) \
+        .where("key is not null and id is not null").repartition("key")
     shared = prefixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high").select("key")
     sizes = known.select(F.col("set_id").alias("id"), F.col("n_shingles").alias("size")).distinct()

@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +47,17 @@ def narrowed(frame: DataFrame, wanted: DataFrame, key: str, bits: int = 24) -> D
     likely = frame.where(F.col(key).isNotNull()).withColumn("_place", place) \
         .mapInArrow(select, frame.schema)
     return likely.join(wanted.select(key).distinct(), key, "left_semi")
+
+
+def cut_by_text(batches: Iterator[pa.RecordBatch],
+                most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` has at most ``most_bytes`` together, or of one
+    row, so that what a task makes of a batch stays small."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        begin = 0
+        while begin < batch.num_rows:
+            done = ends[begin - 1] if begin else 0
+            end = max(begin + 1, int(np.searchsorted(ends, done + most_bytes, side="right")))
+            yield batch.slice(begin, end - begin)
+            begin = end
