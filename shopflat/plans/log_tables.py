@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from shopflat.operators.numbering import number_in_order
 from shopflat.plans.extract import PARTITION_COLUMNS
-from shopflat.session import run_dir
+from shopflat.session import run_dir, write_in_folders
 from shopflat.sources.tables import SHOP_RECORDS, table_path
 
 # For each table, the lists that lead to its rows and the names of the places in them.
@@ -95,7 +95,7 @@ def write_log_tables(spark: SparkSession, path: str, out_dir: str) -> dict[str,
     tables = {}
     for name in LISTS:
         rows = log_table(spark, path, name, files)
-        rows.write.mode("errorifexists").partitionBy(*PARTITION_COLUMNS).parquet(f"{out_dir}/{name}")
+        write_in_folders(rows, PARTITION_COLUMNS, f"{out_dir}/{name}", "errorifexists")
         tables[name] = spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}")
     return tables
 
