@@ -38,7 +38,7 @@ from shopflat.plans.extract import (
 from shopflat.plans.fares import lowest_fares
 from shopflat.plans.loads import request_rows, upsert_by_search
 from shopflat.schema import ROBOTIC_TABLE_DDL, SHOP_RECORD_FARES_DDL, SHOP_RECORD_NARROW_DDL
-from shopflat.session import run_dir
+from shopflat.session import run_dir, write_in_folders
 from shopflat.sources.tables import (
     REQUEST_LOADED,
     ROBOTIC_SHOPPING,
@@ -292,24 +292,30 @@ def run_streaming_dedupe(spark: SparkSession, shops_path: str, out_dir: str,
     Each batch keeps one of its own copies and leaves out rows that other batches
     have written for the same days. Rows are compared by a SHA-256 of their full
     JSON text (every column and nested value, nulls written out). They lie in one folder
-    a day, so a batch reads only those of its own days.
+    a day, so a batch reads only those of its own days. Only hashes and the places of
+    rows in their files are grouped and sorted, never whole rows.
     """
     records = shop_record_stream(spark, shops_path, schema=None,
                                  max_files_per_trigger=files_per_batch)
     row_text = F.to_json(F.struct(*records.columns), {"ignoreNullFields": "false"})
+    placed = records.select("*", F.col("_metadata.file_path").alias("_file"),
+                            F.col("_metadata.row_index").alias("_row"))
     keys = "_row_key string, year string, month string, day string, batch int"
 
     def keep_new(batch: DataFrame, batch_id: int) -> None:
-        own = batch.withColumn("_row_key", F.sha2(row_text, 256)).dropDuplicates(["_row_key"])
+        hashed = batch.select(F.sha2(row_text, 256).alias("_row_key"), "_file", "_row")
+        own = hashed.groupBy("_row_key").agg(F.min(F.struct("_file", "_row")).alias("at")) \
+            .select("_row_key", "at.*")
         if batch_id:
-            days = [tuple(r) for r in own.select(*PARTITION_COLUMNS).distinct().collect()]
+            days = [tuple(r) for r in batch.select(*PARTITION_COLUMNS).distinct().collect()]
             written = (spark.read.schema(keys).parquet(f"{out_dir}/log")
                        .where((F.col("batch") < batch_id) & day_filter(days)).select("_row_key"))
             own = own.join(written, "_row_key", "left_anti")
-        own.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS) \
-            .parquet(f"{out_dir}/log/batch={batch_id}")
+        # Hashing the few columns of ``own`` spares sorting the whole rows.
+        new = batch.join(own.hint("shuffle_hash"), ["_file", "_row"]).drop("_file", "_row")
+        write_in_folders(new, PARTITION_COLUMNS, f"{out_dir}/log/batch={batch_id}", "overwrite")
 
-    query = (records.writeStream.foreachBatch(keep_new)
+    query = (placed.writeStream.foreachBatch(keep_new)
              .option("checkpointLocation", f"{out_dir}/_checkpoint")
              .trigger(availableNow=True).start())
     _await(query)

@@ -46,3 +46,8 @@ def _most_memory(scratch: str, job: str) -> int:
 def test_flat_tables_are_written_unsorted(scratch):
     job = 'assert write_log_tables(spark, folder + "/log", folder + "/out")["flights"].count() == 1200000'
     assert _most_memory(scratch, job) < 40 << 20
+
+
+def test_streamed_records_are_compared_by_hash(scratch):
+    job = 'assert run_streaming_dedupe(spark, folder + "/log", folder + "/out").count() == 20000'
+    assert _most_memory(scratch, job) < 40 << 20
