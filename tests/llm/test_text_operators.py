@@ -13,7 +13,7 @@ from shopflat.llm.chat import render_conversations
 from shopflat.llm.decontamination import drop_contaminated, find_passages, plain
 from shopflat.llm.language import count_lexicons, document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
-from shopflat.llm.lines import drop_repeated_lines
+from shopflat.llm.lines import drop_repeated_lines, edits_by_words, within_edits
 from shopflat.llm.neighbours import embedding_neighbours, nearest_neighbours
 from shopflat.llm.pseudonyms import permute_digits, pseudonymise
 
@@ -137,6 +137,28 @@ def test_long_lines_with_an_insertion(spark):
     assert [r.lines_removed for r in drop_repeated_lines(docs).orderBy("doc_id").collect()] == [0, 1]
 
 
+def test_edits_by_words(spark):
+    rng = np.random.default_rng(5)
+    rows = [("", "", 0), ("a", "", 1), ("", "a b", 2), ("one two", "two", 1)]
+    for n in range(300):
+        x = ["".join(rng.choice(list("abé"), rng.integers(1, 7))) for _ in range(rng.integers(5, 80))]
+        y = list(x)
+        for _ in range(n % 7):
+            at = int(rng.integers(len(y)))
+            y[at:at + int(rng.integers(0, 3))] = rng.choice(x, rng.integers(0, 3)).tolist()
+            y = y or ["a"]
+        rows.append((" ".join(x), " ".join(y), len(" ".join(x)) // 10))
+    x, y, most = F.col("x"), F.col("y"), F.col("most")
+    got = spark.createDataFrame(rows, "x string, y string, most int").select(
+        "most", F.levenshtein(x, y).alias("edits"), edits_by_words(x, y, most).alias("by_words"),
+        within_edits(x, y, most).alias("within")).collect()
+    assert all(r.within == (r.edits <= r.most) for r in got)
+    # Never too few, and mostly enough to know that lines are similar.
+    assert all(r.by_words >= r.edits or r.by_words > r.most for r in got)
+    similar = [r.by_words <= r.most for r in got if r.edits <= r.most]
+    assert sum(similar) > 0.8 * len(similar) > 100
+
+
 def test_similar_lines_in_odd_documents(spark):
     rng = np.random.default_rng(7)
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "ne") for b in ("ra", "su", "ti", "vo", "we")]
