@@ -6,9 +6,11 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from shopflat.llm import decontamination
 from shopflat.llm.chat import render_conversations
 from shopflat.llm.decontamination import drop_contaminated, find_passages, plain
 from shopflat.llm.language import count_lexicons, document_languages, fit_on_rest, identify, keep_identified
@@ -62,6 +64,24 @@ def test_benchmark_passages(spark):
     assert find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_text_near_an_item_is_read_once(monkeypatch):
+    class Here:
+        """Rows that the search reads in this process."""
+        def mapInArrow(self, search, schema):
+            batch = pa.RecordBatch.from_pydict({"doc_id": [1], "plain": [text]})
+            return [row for found in search(iter([batch])) for row in found.to_pylist()]
+
+    read, nearest_end = [], decontamination.nearest_end
+    monkeypatch.setattr(decontamination, "nearest_end",
+                        lambda places, size, near, anchored=False:
+                        read.append(0 if anchored else len(near)) or nearest_end(places, size, near, anchored))
+    item = PASSAGE.lower()
+    text = f"some other words come first {item} and others follow it until the end"
+    assert decontamination._search(Here(), [(7, item)], 0.15) == [
+        {"doc_id": 1, "item_id": 7, "start": 28, "edits": 0}]
+    assert sum(read) <= len(text)
+
+
 def test_benchmark_passages_at_the_most_edits(spark, tables_root):
     # The passages are benchmark items with edits made up for the test.
     benchmark = spark.read.parquet(os.path.join(tables_root, "sf0.1", "benchmark.parquet"))
