@@ -117,13 +117,26 @@ def _summed(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n[order], first)
 
 
+def _tallied(keys: np.ndarray, training: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different keys where ``training`` holds with their number, then the different
+    others with 0, so a key may come twice.
+
+    Sorting keys alone takes a fraction of the time of sorting their places."""
+    tallies = []
+    for part, each in ((keys[training], 1), (keys[~training], 0)):
+        part.sort()
+        first = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])[:len(part)])
+        tallies.append((part[first], np.diff(first, append=len(part)) * each))
+    return tuple(map(np.concatenate, zip(*tallies)))
+
+
 def _count_block(block: tuple, docs: pa.Table) -> pa.Table:
     """Every different key of the block with its number in training documents."""
     training = ~docs["held_out"].to_numpy()
     counts: list[tuple[np.ndarray, np.ndarray]] = []  # of different keys
     fresh = SORTED_KEYS
     for keys, owner in _keys(docs):
-        counts.append(_summed(keys, training[owner].astype(np.int64)))
+        counts.append(_tallied(keys, training[owner]))
         fresh -= len(counts[-1][0])
         if fresh < 0:  # sum up when as much is new as there was, so rarely
             counts = [_summed(*map(np.concatenate, zip(*counts)))]

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -98,6 +99,19 @@ def test_pieces_lose_and_repeat_nothing(monkeypatch):
     assert sum(k == lm.END_WORD for k, _ in whole.elements()) == len(texts)
 
 
+@pytest.mark.parametrize("share", [0, 0.7, 1])
+def test_keys_are_tallied_in_training_texts(share):
+    rng = np.random.default_rng(3)
+    keys, training = rng.integers(-40, 40, 500), rng.random(500) < share
+    different, n = lm._tallied(keys, training)
+    inside, outside = set(keys[training].tolist()), set(keys[~training].tolist())
+    assert len(different) == len(n) == len(inside) + len(outside)
+    found = Counter()
+    for key, many in zip(different.tolist(), n.tolist()):
+        found[key] += many
+    assert found == Counter(keys[training].tolist()) and set(found) == inside | outside
+
+
 def test_scores_match_the_trie_across_blocks(spark):
     chance = random.Random(3)
     docs = [(i, made_up(chance), i % 4 == 0) for i in range(60)]
