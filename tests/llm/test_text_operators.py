@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shopflat.llm import decontamination
+from shopflat.llm import decontamination, lines
 from shopflat.llm.chat import render_conversations
+from shopflat.llm.components import link_by_keys
 from shopflat.llm.decontamination import drop_contaminated, find_passages, plain
 from shopflat.llm.language import count_lexicons, document_languages, fit_on_rest, identify, keep_identified
 from shopflat.llm.licenses import find_licenses
@@ -150,6 +151,26 @@ def test_lines_with_one_changed_word(spark):
     assert len(near) > 350 and removed <= near and len(removed) >= 0.97 * len(near)
 
 
+def test_lines_with_a_common_phrase_are_not_all_compared(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    words = np.array(["".join(rng.choice(list("abcdefghij"), 7)) for _ in range(5000)])
+    phrase = " ".join(words[:9])
+    rows = [f"{phrase} {' '.join(rng.choice(words, 9))}" for _ in range(300)]
+    rows += [f"{row[:-1]}x" for row in rows[:20]]
+    compared = []
+
+    def counted(postings, ratio, verified, **options):
+        def count(pairs):
+            compared.append(pairs.count())
+            return verified(pairs)
+        return link_by_keys(postings, ratio, count, **options)
+
+    monkeypatch.setattr(lines, "link_by_keys", counted)
+    removed = drop_repeated_lines(texts(spark, *rows)).where("lines_removed = 1").collect()
+    assert {r.doc_id for r in removed} == set(range(300, 320))
+    assert sum(compared) < 10 * len(rows)
+
+
 def test_long_lines_with_an_insertion(spark):
     rng = np.random.default_rng(4)
     line = " ".join("".join(rng.choice(list("abcdefghij"), 6)) for _ in range(150))
