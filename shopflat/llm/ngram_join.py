@@ -9,6 +9,8 @@ without comparing all:
    prefixes (about a fifth of each set) must share a run. That holds for every
    global order, so a candidate pair has to share a prefix run under several
    orders, which differ in how they rank the runs, before it is verified.
+   Where two sets first share a run, all else that they share comes later in the
+   order. So a pair is left out if either set has too few runs from there on.
 2. Documents with the same set are one class from the start.
 3. Documents are compared with one leader per shared run first, and with others
    only while their components differ (see :func:`link_by_keys`), so a large
@@ -21,11 +23,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopflat.llm.components import link_by_keys
-from shopflat.llm.staging import cut_by_text, narrowed, staged
+from shopflat.llm.staging import SMALL_BATCH, cut_by_text, narrowed, staged
 from shopflat.llm.words import mix, shingles
 from shopflat.sources.tables import read_table
 
@@ -57,12 +59,13 @@ class CommonRuns:
         return result
 
     def prefix(self, runs: np.ndarray, order: int) -> np.ndarray:
-        """The first runs of the set under one of the global orders: by frequency,
-        then by a hash that differs from order to order."""
+        """The first runs of the set under one of the global orders, in that order: by
+        frequency, then by a hash that differs from order to order."""
         ranks = mix(runs ^ np.uint64(order * 0x9E3779B97F4A7C15 % 2**64)) >> np.uint64(20)
         places = (self.frequency(runs) << np.uint64(44)) | ranks
         length = prefix_length(runs.size)
-        return runs[np.argpartition(places, length - 1)[:length]]
+        first = np.argpartition(places, length - 1)[:length]
+        return runs[first[np.argsort(places[first])]]
 
 
 def common_runs(counts: DataFrame) -> CommonRuns:
@@ -115,7 +118,8 @@ def _described(docs: DataFrame, size: int) -> DataFrame:
 
 
 def _prefixes(docs: DataFrame, size: int, common: CommonRuns) -> DataFrame:
-    """(key, id): every run in a set's prefix under the first order, and the set.
+    """(key, id, place): every run in a set's prefix under the first order, the set, and
+    how many of its runs come before.
 
     A set that a task has seen before is not repeated.
     """
@@ -132,10 +136,17 @@ def _prefixes(docs: DataFrame, size: int, common: CommonRuns) -> DataFrame:
                     ids.append(own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(heads).view(np.int64)),
-                 pa.array(np.repeat(np.array(ids, dtype=np.int64), [h.size for h in heads]))],
-                names=["key", "id"])
+                 pa.array(np.repeat(np.array(ids, dtype=np.int64), [h.size for h in heads])),
+                 pa.array(np.concatenate([np.arange(h.size, dtype=np.int32) for h in heads]))],
+                names=["key", "id", "place"])
 
-    return docs.select("text").mapInArrow(prefixes, "key long, id long")
+    return docs.select("text").mapInArrow(prefixes, "key long, id long, place int")
+
+
+def may_first_share(size: Column, rest: Column, other_size: Column, other_rest: Column) -> Column:
+    """Whether two sets can be similar if the first run that they share is one with so many
+    runs (``rest``) of either set from there on."""
+    return (100 + PERCENT) * F.least(rest, other_rest) >= PERCENT * (size + other_size)
 
 
 def sketch(runs: np.ndarray) -> np.ndarray:
@@ -202,7 +213,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, owners: DataFrame, sketches: Da
         return all(np.intersect1d(common.prefix(x, k), common.prefix(y, k), True).size
                    for k in range(1, ORDERS)) and _similar(x, y)
 
-    near = staged(_paired(pairs, sketches, np.uint16, may_be_similar), "near-pairs")
+    near = staged(_paired(pairs, sketches, np.uint16, may_be_similar), "near-pairs", SMALL_BATCH)
     ids = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     texts = narrowed(docs, staged(owners.join(ids, "set_id"), "near-documents"), "doc_id")
     return _paired(near, _whole_sets(texts, size, lambda s: s), np.uint64, similar)
@@ -234,14 +245,15 @@ def link_documents(docs: DataFrame, size: int = 5) -> DataFrame:
     shared = prefixes.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")) \
         .where("low < high").select("key")
     sizes = known.select(F.col("set_id").alias("id"), F.col("n_shingles").alias("size")).distinct()
-    postings = staged(prefixes.join(shared, "key").distinct().join(sizes, "id"),
+    postings = staged(prefixes.join(shared, "key").distinct().join(sizes, "id")
+                      .select("key", "id", "size", (F.col("size") - F.col("place")).alias("rest")),
                       "shared-prefix-runs")
     owners = staged(known.join(postings.select(F.col("id").alias("set_id")).distinct(), "set_id",
                                "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
                     "set-owners")
     sketches = staged(_whole_sets(narrowed(docs, owners, "doc_id"), size, sketch), "sketches")
     groups = link_by_keys(postings, PERCENT / 100, lambda pairs: _verified(
-        pairs, docs, owners, sketches, size, common))
+        pairs, docs, owners, sketches, size, common), may_first_share=may_first_share)
     grouped = known.where("doc_id is not null and n_shingles > 0") \
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .select("doc_id", "n_shingles", F.coalesce("component", "set_id").alias("component"))
