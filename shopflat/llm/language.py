@@ -24,12 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shopflat.llm.staging import SMALL_BATCH, staged
 from shopflat.llm.words import mix
 from shopflat.sources.tables import read_table
 
 UNKNOWN = "und"
 CHAIN = 256          # words per chain; longer texts are read as several chains
-SLICE = 1 << 20      # characters whose features are held at once
+SLICE = 1 << 18      # characters whose features are held at once
 BUCKETS = 1 << 18    # hashed features
 
 
@@ -373,8 +374,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: Model, least_share: float = 0.4) -> DataFrame:
     """The rows of ``docs``, all columns, whose text has a language: one that
-    holds at least ``least_share`` of its words. Rows without ``doc_id`` go."""
-    found = identify(docs, model, spans=False) \
-        .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)) \
-        .select("doc_id").distinct()
+    holds at least ``least_share`` of its words. Rows without ``doc_id`` go.
+
+    The ids are written first, so that no task reads languages while others move whole texts."""
+    found = staged(identify(docs, model, spans=False)
+                   .where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share))
+                   .select("doc_id").distinct(), "identified", SMALL_BATCH)
     return docs.join(found, docs["doc_id"] == found["doc_id"], "left_semi")

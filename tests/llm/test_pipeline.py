@@ -4,7 +4,21 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+
 import corpus_pipeline
+from shopflat.llm.staging import staged
+
+
+def test_python_gets_small_batches_where_asked(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], names=["n"])
+
+    counted = spark.range(0, 2000, 1, 1).mapInArrow(sizes, "n long")
+    small = [r.n for r in staged(counted, "batch-sizes", 300).collect()]
+    assert max(small) <= 300 and sum(small) == 2000
+    assert [r.n for r in staged(counted, "batch-sizes").collect()] == [2000]
 
 
 def test_stages_keep_columns_and_pack_what_is_left(spark, tables_root):
